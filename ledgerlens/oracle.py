@@ -1,0 +1,9 @@
+"""Reference SQL of the queries whose results can be stated in plain SQL.
+
+Each statement runs in DuckDB over the source tables registered as views under
+their own names; the tests compare it with the Spark job of the same name.
+"""
+
+from ledgerlens.sql import load_sql
+
+ORACLE_SQL: dict[str, str] = {}

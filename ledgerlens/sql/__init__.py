@@ -1,0 +1,9 @@
+"""SQL statements that restate what a query returns, for testing the Spark jobs."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_sql(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
