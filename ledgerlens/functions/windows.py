@@ -117,3 +117,42 @@ def _plain(order: Sequence[Column]) -> list[Column]:
     """Ordering columns as plain values for the tail pick (ascending, NULLs first,
     which is also how structs compare)."""
     return list(order)
+
+
+def last_matching(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    is_source: Column,
+    carry: Sequence[str],
+    bucket: Column,
+    prefix: str = "src_",
+) -> DataFrame:
+    """As-of lookup: ``prefix + c`` = column ``c`` of the last row with
+    ``is_source`` true at or before each row in ``order`` within ``keys`` (the row
+    itself included).  Source rows that should win ties must sort later.
+
+    Within a (key, bucket) this is ``last(..., ignorenulls)`` over a running
+    frame; the last source row of each earlier bucket comes from a small
+    per-bucket table carried forward over the buckets.
+    """
+    d = _with_keys(df, keys, bucket).withColumn("_is_src", F.coalesce(is_source, F.lit(False)))
+    src = F.when(F.col("_is_src"), F.struct(*carry))
+    w = Window.partitionBy(GK, BK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_in_bucket", F.last(src, ignorenulls=True).over(w))
+    order_struct = F.struct(*order)
+    tails = (
+        d.filter("_is_src")
+        .groupBy(GK, BK)
+        .agg(F.max_by(F.struct(*carry), order_struct).alias("_tail"))
+    )
+    # Every bucket that holds rows needs the tail of the latest earlier source bucket.
+    buckets = d.select(GK, BK).distinct().join(tails, [GK, BK], "left")
+    wb = Window.partitionBy(GK).orderBy(BK).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(GK, BK, F.last("_tail", ignorenulls=True).over(wb).alias("_carried"))
+    d = d.join(buckets, [GK, BK], "left")
+    found = F.coalesce(F.col("_in_bucket"), F.col("_carried"))
+    d = d.withColumn("_found", found)
+    for c in carry:
+        d = d.withColumn(prefix + c, F.col("_found")[c])
+    return d.drop(GK, BK, "_is_src", "_in_bucket", "_carried", "_found")

@@ -182,3 +182,471 @@ def supplier_discrepancy_trace_job(spark: SparkSession, data_dir: str) -> DataFr
 
     t = _tables(spark, data_dir)
     return supplier_discrepancy_trace(_silver(t), t.dim_product, t.dim_supplier)
+
+
+# ---------------------------------------------------------------- bronze-layer reports
+
+def _bronze_with_cohorts(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
+    return br.with_cohorts(_bronze(t, params).events, t.dim_scanner, t.dim_product, t.dim_supplier, params)
+
+
+def node_flag_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node type: delivered rows, flagged rows, corrupt cities, orphaned parents."""
+    from ledgerlens.operators.profiles import node_flag_summary
+
+    t = _tables(spark, data_dir)
+    return node_flag_summary(nd.bronze_nodes(t.node_feed, t.dim_node))
+
+
+def city_repair_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrupt delivered cities beside the trusted city."""
+    from ledgerlens.operators.profiles import city_repair_detail
+
+    t = _tables(spark, data_dir)
+    return city_repair_detail(nd.bronze_nodes(t.node_feed, t.dim_node))
+
+
+def correction_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per timestamp correction label."""
+    from ledgerlens.operators.profiles import correction_summary
+
+    return correction_summary(_silver(_tables(spark, data_dir)))
+
+
+def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows and time span per quarantine state."""
+    from ledgerlens.operators.profiles import quarantine_summary
+
+    return quarantine_summary(_silver(_tables(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- profiles of the delivered feed
+
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_events(_tables(spark, data_dir).scan_events)
+
+
+def dataset_checks_job(spark: SparkSession, data_dir: str, baseline: int | None = None) -> DataFrame:
+    """Health counts of the delivered event table."""
+    from ledgerlens.operators.profiles import dataset_checks
+
+    return dataset_checks(_typed(spark, data_dir), baseline)
+
+
+def null_profile_job(spark: SparkSession, data_dir: str, table: str = "scan_events") -> DataFrame:
+    """NULL counts and shares per column of a delivered table."""
+    from ledgerlens.operators.profiles import null_profile
+
+    return null_profile(_tables(spark, data_dir).read(table))
+
+
+def value_frequencies_job(spark: SparkSession, data_dir: str, table: str = "scan_events", column: str = "event_type") -> DataFrame:
+    """Frequency table of one column of a delivered table."""
+    from ledgerlens.operators.profiles import value_frequencies
+
+    return value_frequencies(_tables(spark, data_dir).read(table), column)
+
+
+def cast_failure_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-numeric delivered quantity and lag texts."""
+    from ledgerlens.operators.profiles import cast_failure_profile
+
+    return cast_failure_profile(_tables(spark, data_dir).scan_events)
+
+
+def time_bounds_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events outside the observation window."""
+    from ledgerlens.operators.profiles import time_bounds_profile
+
+    return time_bounds_profile(_typed(spark, data_dir))
+
+
+def hourly_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and sales per hour of the delivered time."""
+    from ledgerlens.operators.profiles import hourly_profile
+
+    return hourly_profile(_typed(spark, data_dir))
+
+
+def lag_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each kind of damaged processing lag."""
+    from ledgerlens.operators.profiles import lag_profile
+
+    return lag_profile(_typed(spark, data_dir))
+
+
+def lag_histogram_job(spark: SparkSession, data_dir: str, bins: int = 80, cap: float = 200.0) -> DataFrame:
+    """Equal-width histogram of capped processing lags."""
+    from ledgerlens.operators.profiles import histogram
+
+    return histogram(_typed(spark, data_dir), "processing_lag_hours", bins, cap)
+
+
+def describe_numeric_job(spark: SparkSession, data_dir: str, event_type: str = "inbound_transfer", column: str = "units_transferred") -> DataFrame:
+    """Summary statistics of one quantity for one event type."""
+    from ledgerlens.operators.profiles import describe_numeric
+
+    return describe_numeric(_typed(spark, data_dir), event_type, column)
+
+
+def sales_outlier_profile_job(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """High percentiles of sale quantities and the outlier threshold."""
+    from ledgerlens.operators.profiles import sales_outlier_profile
+
+    return sales_outlier_profile(_typed(spark, data_dir), k)
+
+
+def cohort_median_ratio_job(spark: SparkSession, data_dir: str, cohort: str = "sftp_xml") -> DataFrame:
+    """Median sale inside and outside a product cohort."""
+    from ledgerlens.operators.profiles import cohort_median_ratio
+
+    t = _tables(spark, data_dir)
+    return cohort_median_ratio(typed_events(t.scan_events), t.dim_product, t.dim_supplier, cohort)
+
+
+SKU_IDS = ["PROD_001", "PROD_001_OLD_SKU"]
+
+
+def sku_lifespan_job(spark: SparkSession, data_dir: str, ids: list[str] | None = None) -> DataFrame:
+    """Event count and first and last date of each listed product id."""
+    from ledgerlens.operators.profiles import sku_lifespan
+
+    return sku_lifespan(_typed(spark, data_dir), ids or SKU_IDS)
+
+
+def weekly_sku_pivot_job(spark: SparkSession, data_dir: str, ids: list[str] | None = None) -> DataFrame:
+    """Weekly events per listed product id, one column per id."""
+    from ledgerlens.operators.profiles import weekly_sku_pivot
+
+    return weekly_sku_pivot(_typed(spark, data_dir), ids or SKU_IDS)
+
+
+def spike_day_comparison_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Sales on demand-spike dates against the month's average day."""
+    from ledgerlens.operators.profiles import spike_day_comparison
+
+    t = _tables(spark, data_dir)
+    return spike_day_comparison(typed_events(t.scan_events), t.demand_calendar, params)
+
+
+def approx_sale_medians_job(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Sketched median sale per store and product."""
+    from ledgerlens.operators.profiles import approx_sale_medians
+
+    kept, _ = split_rejects(_typed(spark, data_dir))
+    return approx_sale_medians(kept, accuracy)
+
+
+# ---------------------------------------------------------------- repairs
+
+def double_conversion_repair_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Old-firmware events moved back by the double-conversion offset."""
+    from ledgerlens.operators.repairs import double_conversion_repair
+
+    t = _tables(spark, data_dir)
+    s = br.with_cohorts(_silver(t, params), t.dim_scanner, t.dim_product, t.dim_supplier, params)
+    return double_conversion_repair(s, params)
+
+
+def rto_reason_imputation_job(spark: SparkSession, data_dir: str, how: str = "unknown") -> DataFrame:
+    """Missing return reasons filled."""
+    from ledgerlens.operators.repairs import rto_reason_imputation
+
+    t = _tables(spark, data_dir)
+    return rto_reason_imputation(_bronze(t).events, t.dim_product, how)
+
+
+def case_to_units_job(spark: SparkSession, data_dir: str, case_size: int = 24) -> DataFrame:
+    """Case-counted inbound quantities turned back into units."""
+    from ledgerlens.operators.repairs import convert_cases_to_units
+
+    return convert_cases_to_units(_bronze(_tables(spark, data_dir)).events, case_size)
+
+
+def exact_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per store, product, quantity and time."""
+    from ledgerlens.operators.repairs import exact_dedupe
+
+    return exact_dedupe(_bronze(_tables(spark, data_dir)).events)
+
+
+def near_dedupe_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Bronze rows without sub-second repeats."""
+    from ledgerlens.operators.repairs import near_dedupe
+
+    return near_dedupe(_bronze(_tables(spark, data_dir), params).events, params)
+
+
+def gap_fill_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Inferred rows for store-days without events."""
+    from ledgerlens.operators.repairs import fill_gaps
+
+    t = _tables(spark, data_dir)
+    return fill_gaps(_silver(t, params), t.dim_node, params)
+
+
+def gst_deflation_job(spark: SparkSession, data_dir: str, rate: float = 1.18) -> DataFrame:
+    """Tax removed from flagged sale quantities."""
+    from ledgerlens.operators.repairs import deflate_gst
+
+    return deflate_gst(_bronze(_tables(spark, data_dir)).events, rate)
+
+
+def sku_canonicalize_job(spark: SparkSession, data_dir: str, aliases: dict | None = None) -> DataFrame:
+    """Retired product ids replaced by their current id."""
+    from ledgerlens.operators.repairs import canonicalize_sku
+
+    return canonicalize_sku(_bronze(_tables(spark, data_dir)).events, aliases)
+
+
+def sku_history_job(spark: SparkSession, data_dir: str, aliases: dict | None = None) -> DataFrame:
+    """Validity periods of each product id."""
+    from ledgerlens.operators.repairs import sku_history
+
+    return sku_history(_typed(spark, data_dir), aliases)
+
+
+def outlier_capping_job(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """Sale quantities capped at mean + k deviations."""
+    from ledgerlens.operators.repairs import cap_outliers
+
+    return cap_outliers(_bronze(_tables(spark, data_dir)).events, k)
+
+
+def stock_floor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative stock set to zero and marked."""
+    from ledgerlens.operators.repairs import floor_stock
+
+    return floor_stock(_bronze(_tables(spark, data_dir)).events)
+
+
+def precision_rounding_job(spark: SparkSession, data_dir: str, column: str = "processing_lag_hours", places: int = 2) -> DataFrame:
+    """Values with too many decimals rounded."""
+    from ledgerlens.operators.repairs import round_precision
+
+    return round_precision(_bronze(_tables(spark, data_dir)).events, column, places)
+
+
+def event_resequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions by event time and by recording order."""
+    from ledgerlens.operators.repairs import resequence
+
+    return resequence(_bronze(_tables(spark, data_dir)).events)
+
+
+# ---------------------------------------------------------------- detectors
+
+def missing_node_days_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Store-days with no events."""
+    from ledgerlens.operators.detectors import missing_node_days
+
+    t = _tables(spark, data_dir)
+    return missing_node_days(_silver(t, params), t.dim_node, params)
+
+
+def dead_hour_events_job(spark: SparkSession, data_dir: str, cohort: str = "old_firmware", until: str = "06:00") -> DataFrame:
+    """Cohort events in the hours their clock fault shows."""
+    from ledgerlens.operators.detectors import dead_hour_events
+
+    return dead_hour_events(_bronze_with_cohorts(_tables(spark, data_dir)), cohort, until)
+
+
+def session_date_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions spanning several calendar dates."""
+    from ledgerlens.operators.detectors import session_date_span
+
+    return session_date_span(_bronze(_tables(spark, data_dir)).events)
+
+
+def timestamp_bursts_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Instants with more events from one scanner than it could record."""
+    from ledgerlens.operators.detectors import timestamp_bursts
+
+    return timestamp_bursts(_bronze(_tables(spark, data_dir)).events, n)
+
+
+def case_multiple_transfers_job(spark: SparkSession, data_dir: str, case_size: int = 24) -> DataFrame:
+    """Per supplier, transfers that are exact case multiples."""
+    from ledgerlens.operators.detectors import case_multiple_transfers
+
+    t = _tables(spark, data_dir)
+    return case_multiple_transfers(_bronze(t).events, t.dim_product, t.dim_supplier, case_size)
+
+
+def ghost_with_context_job(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """Ghost sales with the latest inbound transfer before them."""
+    from ledgerlens.operators.detectors import ghost_with_context
+
+    return ghost_with_context(_bronze(_tables(spark, data_dir)).events, k)
+
+
+def return_balance_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns that the stock does not reflect."""
+    from ledgerlens.operators.detectors import return_balance_check
+
+    return return_balance_check(_bronze(_tables(spark, data_dir)).events)
+
+
+def phantom_replenishment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound transfers missing from the next stock count."""
+    from ledgerlens.operators.detectors import phantom_replenishment
+
+    return phantom_replenishment(_silver(_tables(spark, data_dir)))
+
+
+def unmatched_transfers_job(spark: SparkSession, data_dir: str, window_hours: int = 48) -> DataFrame:
+    """Receipts without a matching dispatch."""
+    from ledgerlens.operators.detectors import unmatched_transfers
+
+    t = _tables(spark, data_dir)
+    return unmatched_transfers(_silver(t), t.dispatch_log, window_hours)
+
+
+def sku_succession_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Likely product-id renames."""
+    from ledgerlens.operators.detectors import sku_succession
+
+    return sku_succession(_typed(spark, data_dir), params)
+
+
+def zscore_outliers_job(spark: SparkSession, data_dir: str, z: float = 4.0, share: float = 3.0) -> DataFrame:
+    """Sales far from their store-category norm or above capacity."""
+    from ledgerlens.operators.detectors import zscore_outliers
+
+    t = _tables(spark, data_dir)
+    return zscore_outliers(_bronze(t).events, t.dim_product, t.dim_node, z, share)
+
+
+def peer_demand_divergence_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Store-weeks falling while their hub peers rise."""
+    from ledgerlens.operators.detectors import peer_demand_divergence
+
+    t = _tables(spark, data_dir)
+    return peer_demand_divergence(_silver(t, params), t.dim_node, params)
+
+
+def as_known_at_job(spark: SparkSession, data_dir: str, cutoff=None, params: Params = DEFAULTS) -> DataFrame:
+    """Daily sales as known at a cutoff against the final totals."""
+    from ledgerlens.operators.detectors import as_known_at
+
+    return as_known_at(_silver(_tables(spark, data_dir), params), cutoff, params)
+
+
+# ---------------------------------------------------------------- contracts
+
+def product_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken rules of the product master."""
+    from ledgerlens.operators.contracts import product_contract
+
+    return product_contract(_tables(spark, data_dir).dim_product)
+
+
+def supplier_contract_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Broken rules of the supplier master."""
+    from ledgerlens.operators.contracts import supplier_contract
+
+    return supplier_contract(_tables(spark, data_dir).dim_supplier, params)
+
+
+def node_contract_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Broken rules of the normalized node feed."""
+    from ledgerlens.operators.contracts import node_contract
+
+    t = _tables(spark, data_dir)
+    return node_contract(nd.bronze_nodes(t.node_feed, t.dim_node, params), params)
+
+
+def scanner_contract_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Broken rules of the scanner table."""
+    from ledgerlens.operators.contracts import scanner_contract
+
+    return scanner_contract(_tables(spark, data_dir).dim_scanner, params)
+
+
+def hierarchy_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken rules of the flattened store hierarchy."""
+    from ledgerlens.operators.contracts import hierarchy_contract
+    from ledgerlens.operators.inventory import store_hierarchy
+
+    return hierarchy_contract(store_hierarchy(_tables(spark, data_dir).dim_node))
+
+
+def calendar_contract_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Broken rules of the demand calendar."""
+    from ledgerlens.operators.contracts import calendar_contract
+
+    t = _tables(spark, data_dir)
+    return calendar_contract(t.demand_calendar, t.dim_node, params)
+
+
+def key_integrity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys and dangling references."""
+    from ledgerlens.operators.contracts import key_integrity
+
+    t = _tables(spark, data_dir)
+    return key_integrity(t.dim_product, t.dim_supplier, t.dim_node, t.dim_scanner, t.scan_events)
+
+
+# ---------------------------------------------------------------- inventory
+
+def stock_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running stock per node and product from signed legs."""
+    from ledgerlens.operators.inventory import stock_ledger
+
+    return stock_ledger(_silver(_tables(spark, data_dir)))
+
+
+def scheduled_snapshots_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Ledger stock of each store at its scheduled count times."""
+    from ledgerlens.operators.inventory import scheduled_snapshots, stock_ledger
+
+    t = _tables(spark, data_dir)
+    silver = _silver(t, params)
+    return scheduled_snapshots(stock_ledger(silver, params, with_opening=True), t.dim_node, silver, params)
+
+
+def expected_demand_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, uplift: bool = False) -> DataFrame:
+    """Expected daily units per store and product."""
+    from ledgerlens.operators.inventory import expected_demand
+
+    t = _tables(spark, data_dir)
+    return expected_demand(t.dim_node, t.dim_product, t.demand_calendar, params, uplift)
+
+
+def demand_multiplier_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Calendar multiplier per store, category and day."""
+    from ledgerlens.operators.inventory import demand_multiplier
+
+    t = _tables(spark, data_dir)
+    return demand_multiplier(t.demand_calendar, t.dim_node, params)
+
+
+def return_rate_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return rate per category against its expected rate."""
+    from ledgerlens.operators.inventory import return_rate_check
+
+    t = _tables(spark, data_dir)
+    return return_rate_check(_bronze(t).events, t.dim_product)
+
+
+def lateral_rebalance_job(spark: SparkSession, data_dir: str, min_surplus: int = 20, share: float = 0.5) -> DataFrame:
+    """Surplus moves between sibling stores."""
+    from ledgerlens.operators.inventory import lateral_rebalance
+
+    t = _tables(spark, data_dir)
+    return lateral_rebalance(_silver(t), t.dim_node, t.dim_product, min_surplus, share)
+
+
+def replenishment_plan_job(spark: SparkSession, data_dir: str, top_up: float = 0.8) -> DataFrame:
+    """Top-up orders for stores below their reorder point."""
+    from ledgerlens.operators.inventory import replenishment_plan
+
+    t = _tables(spark, data_dir)
+    return replenishment_plan(_silver(t), t.dim_node, t.dim_product, top_up)
+
+
+def store_hierarchy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dark stores with their regional and mother hubs."""
+    from ledgerlens.operators.inventory import store_hierarchy
+
+    return store_hierarchy(_tables(spark, data_dir).dim_node)

@@ -36,18 +36,18 @@ def quarantine_timestamps(ev: DataFrame) -> DataFrame:
 def impute_lag(ev: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Smeared lags become the node's median over trustworthy lags, else the fallback.
 
-    The medians table has one row per node and is built with partial
-    aggregation; only smeared rows are joined to it.
+    The medians table has one row per node (bounded by the node master) and is
+    built with partial aggregation, so adaptive execution broadcasts it.
     """
     trusted = ~F.col("flag_extreme_lag") & ~F.col("flag_lag_smear") & F.col("processing_lag_hours").isNotNull()
     medians = ev.filter(trusted).groupBy(group_key(["node_id"]).alias("_nk")).agg(
         F.median("processing_lag_hours").alias("_node_lag")
     )
-    smeared = ev.filter("flag_lag_smear").withColumn("_nk", group_key(["node_id"])).join(medians, "_nk", "left")
-    smeared = smeared.withColumn(
-        "processing_lag_hours", F.coalesce(F.col("_node_lag"), F.lit(params.lag_fallback))
-    ).drop("_nk", "_node_lag")
-    return smeared.unionByName(ev.filter(~F.col("flag_lag_smear")))
+    d = ev.withColumn("_nk", group_key(["node_id"])).join(medians, "_nk", "left")
+    lag = F.when(F.col("flag_lag_smear"), F.coalesce(F.col("_node_lag"), F.lit(params.lag_fallback))).otherwise(
+        F.col("processing_lag_hours")
+    )
+    return d.withColumn("processing_lag_hours", lag).drop("_nk", "_node_lag")
 
 
 def silver_events(bronze: DataFrame, params: Params = DEFAULTS) -> DataFrame:
