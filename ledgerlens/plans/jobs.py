@@ -650,3 +650,53 @@ def store_hierarchy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.operators.inventory import store_hierarchy
 
     return store_hierarchy(_tables(spark, data_dir).dim_node)
+
+
+# ---------------------------------------------------------------- streaming and layers
+
+def stream_flag_events_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Row-local flags of the event feed read as a file stream; returns the flagged sink."""
+    from ledgerlens.streaming import jobs as st
+
+    t = _tables(spark, data_dir)
+    ws = workspace or st.stream_workspace(spark, "stream_flag_events")
+    flagged, _ = st.run_flag_stream(spark, data_dir, t.dim_scanner, t.dim_product, t.dim_supplier, ws, "scan_events.parquet")
+    return spark.read.parquet(flagged).select(*st.FLAG_OUTPUT)
+
+
+def stream_dedupe_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """The event feed read as a file stream without repeated submissions."""
+    from ledgerlens.streaming import jobs as st
+
+    ws = workspace or st.stream_workspace(spark, "stream_dedupe")
+    return spark.read.parquet(st.run_dedupe_stream(spark, data_dir, ws, "scan_events.parquet")).select(*st.DEDUPE_OUTPUT)
+
+
+def stream_daily_totals_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Daily sales totals kept up to date from the event feed read as a stream."""
+    from ledgerlens.streaming import jobs as st
+
+    t = _tables(spark, data_dir)
+    ws = workspace or st.stream_workspace(spark, "stream_daily_totals")
+    updates = st.run_daily_totals_stream(spark, data_dir, t.dim_scanner, t.dim_product, t.dim_supplier, ws, "scan_events.parquet")
+    return st.latest_totals(spark, updates)
+
+
+def _layer_root(spark: SparkSession) -> str:
+    import os
+
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "ledgerlens")
+
+
+def raw_landing_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land the eight source tables unchanged in the raw layer; rows per table."""
+    from ledgerlens.plans.layers import raw_landing
+
+    return raw_landing(spark, data_dir, root or _layer_root(spark))
+
+
+def layered_run_job(spark: SparkSession, data_dir: str, root: str | None = None, layers: list[str] | None = None) -> DataFrame:
+    """Build raw, bronze and silver in order; rows written per table."""
+    from ledgerlens.plans.layers import LayeredRun
+
+    return LayeredRun(spark, data_dir, root or _layer_root(spark)).run(layers)
