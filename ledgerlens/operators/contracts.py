@@ -44,7 +44,7 @@ def product_contract(products: DataFrame) -> DataFrame:
         .when(c("category").isin(CATEGORIES), F.lit("dry"))
     )
     rules = [
-        ("product_id_format", ~c("product_id").rlike(r"^PROD_[0-9]{3}$")),
+        ("product_id_format", ~c("product_id").rlike(r"^PROD_[0-9]{3}\z")),
         ("name_blank", F.regexp_replace(c("name"), r"\s", "") == ""),
         ("category_enum", ~c("category").isin(CATEGORIES)),
         ("uom_enum", ~c("unit_of_measure").isin(UNITS_OF_MEASURE)),
@@ -64,7 +64,7 @@ def product_contract(products: DataFrame) -> DataFrame:
 def supplier_contract(suppliers: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     score = c("data_quality_score")
     rules = [
-        ("supplier_id_format", ~c("supplier_id").rlike(r"^SUP_[0-9]{3}$")),
+        ("supplier_id_format", ~c("supplier_id").rlike(r"^SUP_[0-9]{3}\z")),
         ("edi_format_enum", ~c("edi_format").isin(EDI_FORMATS)),
         ("score_range", ~score.between(0.0, 1.0)),
         ("onboarded_after_start", c("onboarded_date") > date_lit(params.start)),
@@ -110,7 +110,7 @@ def scanner_contract(scanners: DataFrame, params: Params = DEFAULTS) -> DataFram
         ("latency_range", (lat <= 0) | (lat > 2000)),
         ("failures_negative", c("failure_count_30d") < 0),
         ("degraded_latency_mismatch", c("is_degraded") != (lat >= 400)),
-        ("affinity_zone_mismatch", c("chaos_affinity") != F.element_at(expected_affinity, c("scanner_zone"))),
+        ("affinity_zone_mismatch", c("chaos_affinity") != F.try_element_at(expected_affinity, c("scanner_zone"))),
         ("calibrated_after_start", c("last_calibrated") > date_lit(params.start)),
         ("degraded_without_failure", c("is_degraded") & (c("failure_count_30d") == 0)),
     ]
@@ -135,7 +135,7 @@ def calendar_contract(calendar: DataFrame, nodes: DataFrame, params: Params = DE
     """
     start, end = date_lit(params.start), date_lit(params.end)
     rng = c("date_range")
-    lo, hi = rng[0], rng[1]
+    lo, hi = F.get(rng, 0), F.get(rng, 1)
     outside_date = ~c("date").between(start, end)
     outside_range = (~lo.between(start, end)) | (~hi.between(start, end))
     good_shape = (F.size(rng) == 2) & lo.isNotNull() & hi.isNotNull() & (lo < hi)

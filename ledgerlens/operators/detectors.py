@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import clock_seconds, date_lit, false_if_null, ntz, seconds_of_day
-from ledgerlens.functions.windows import day_bucket, last_matching, previous_row, running_total
+from ledgerlens.functions.windows import day_bucket, group_key, last_matching, previous_row, running_total
 from ledgerlens.params import DEFAULTS, INBOUND, LATERAL, RETURN, SALE, SNAPSHOT, Params
 
 
@@ -103,8 +103,8 @@ def ghost_with_context(bronze: DataFrame, k: float = 3.0) -> DataFrame:
     the latest inbound transfer of the same store and product at or before it."""
     keys = ["node_id", "product_id"]
     sales = bronze.filter((F.col("event_type") == SALE) & F.col("units_sold").isNotNull())
-    std = sales.groupBy(*keys).agg(F.stddev_samp("units_sold").alias("std"))
-    cand = sales.join(std, keys, "inner").filter(
+    std = sales.groupBy(group_key(keys).alias("_gk")).agg(F.stddev_samp("units_sold").alias("std"))
+    cand = sales.withColumn("_gk", group_key(keys)).join(std, "_gk", "inner").filter(
         F.col("stock_on_hand").isNotNull() & F.col("std").isNotNull()
         & (F.col("units_sold") > F.col("stock_on_hand") + F.lit(k) * F.col("std"))
     )
@@ -161,7 +161,8 @@ def phantom_replenishment(silver: DataFrame) -> DataFrame:
     (bucketed by day), segment movements are summed with a group aggregation,
     and the count gap ``s1 + movement - s2`` is compared with each receipt.
     """
-    ev = silver.filter(F.col("event_timestamp").isNotNull())
+    # A row without a node has no timeline to place it in.
+    ev = silver.filter(F.col("event_timestamp").isNotNull() & F.col("node_id").isNotNull())
     t = F.col("event_type")
     own_delta = (
         F.when(t == SNAPSHOT, F.lit(0))
@@ -276,9 +277,10 @@ def zscore_outliers(bronze: DataFrame, products: DataFrame, nodes: DataFrame, z:
     """Sales far from their (store, category) norm, or above a share of store capacity."""
     cat = products.select("product_id", "category").dropDuplicates(["product_id"])
     sales = bronze.filter((F.col("event_type") == SALE) & F.col("units_sold").isNotNull()).join(cat, "product_id", "inner")
-    stats = sales.groupBy("node_id", "category").agg(F.avg("units_sold").alias("_mean"), F.stddev_samp("units_sold").alias("_std"))
+    sales = sales.withColumn("_gk", group_key(["node_id", "category"]))
+    stats = sales.groupBy("_gk").agg(F.avg("units_sold").alias("_mean"), F.stddev_samp("units_sold").alias("_std"))
     cap = nodes.select("node_id", "capacity_units").dropDuplicates(["node_id"])
-    d = sales.join(stats, ["node_id", "category"], "left").join(cap, "node_id", "left")
+    d = sales.join(stats, "_gk", "left").join(cap, "node_id", "left")
     zs = F.when(F.col("_std").isNull() | (F.col("_std") == 0), F.lit(None).cast("double")).otherwise(
         (F.col("units_sold") - F.col("_mean")) / F.col("_std")
     )
@@ -297,7 +299,12 @@ def peer_demand_divergence(silver: DataFrame, nodes: DataFrame, params: Params =
 
     first_monday = F.trunc(date_lit(params.start), "week")
     last_monday = F.trunc(date_lit(params.end), "week")
-    stores = nodes.filter(F.col("node_type") == "darkstore").select("node_id", F.col("parent_node_id").alias("hub_id")).dropDuplicates(["node_id"])
+    # Stores without a hub have no peers.
+    stores = (
+        nodes.filter((F.col("node_type") == "darkstore") & F.col("parent_node_id").isNotNull())
+        .select("node_id", F.col("parent_node_id").alias("hub_id"))
+        .dropDuplicates(["node_id"])
+    )
     weeks = silver.sparkSession.range(1).select(
         F.explode(F.sequence(first_monday, last_monday, F.expr("INTERVAL 7 DAYS"))).alias("week_start")
     )

@@ -224,7 +224,7 @@ def dataset_checks(typed: DataFrame, baseline: int | None = None, params: Params
         F.count_if(c("stock_on_hand") < 0).alias("negative_stock"),
         F.count_if((c("event_type") == "rto_return") & c("rto_reason").isNull()).alias("missing_reasons"),
         F.count_if((c("event_type") == SALE) & (c("units_sold") > c("stock_on_hand") + ghost_buffer)).alias("ghost_rows"),
-        F.count_if(c("units_sold_raw").isNotNull() & ~c("units_sold_raw").rlike("^[0-9]+$")).alias("poisoned_rows"),
+        F.count_if(c("units_sold_raw").isNotNull() & ~c("units_sold_raw").rlike(r"^[0-9]+\z")).alias("poisoned_rows"),
         F.count_if(c("event_timestamp") > ntz(params.end)).alias("future_rows"),
         F.count_if(c("processing_lag_hours") > params.extreme_lag_hours).alias("extreme_lag_rows"),
         F.count_if(c("product_id") == "PROD_001_OLD_SKU").alias("old_sku_rows"),

@@ -166,7 +166,7 @@ def canonicalize_sku(bronze: DataFrame, aliases: dict | None = None) -> DataFram
     """Retired product ids become their current id; ``sku_migrated`` marks them."""
     aliases = DEFAULTS.sku_aliases if aliases is None else aliases
     pid = F.col("product_id")
-    current = F.element_at(_alias_map(aliases), pid) if aliases else F.lit(None).cast("string")
+    current = F.try_element_at(_alias_map(aliases), pid) if aliases else F.lit(None).cast("string")
     migrated = false_if_null(pid.isin(list(aliases))) if aliases else F.lit(False)
     return bronze.select(
         "event_id", pid.alias("product_id_raw"), F.when(migrated, current).otherwise(pid).alias("product_id"),

@@ -315,6 +315,365 @@ sp AS (SELECT s.*, p.supplier_id FROM silver s JOIN (SELECT DISTINCT product_id,
 ))
 
 
+# ---------------------------------------------------------------- node and silver reports
+
+NODE_FLAG_SUMMARY = _with(NODES, """
+SELECT node_type, count(*) AS node_count, count(*) FILTER (WHERE any_flag) AS flagged,
+  count(*) FILTER (WHERE flag_city_corrupt) AS city_corrupt, count(*) FILTER (WHERE flag_orphaned_node) AS orphaned
+FROM bronze_nodes GROUP BY node_type""")
+
+CITY_REPAIR_DETAIL = _with(NODES, """
+SELECT node_id, city AS city_chaotic, city_clean AS city_from_dim_node, node_type, tier FROM bronze_nodes WHERE flag_city_corrupt""")
+
+CORRECTION_SUMMARY = _with(SILVER, "SELECT ts_correction_applied, count(*) AS row_count FROM silver GROUP BY 1")
+
+QUARANTINE_SUMMARY = _with(SILVER, """
+SELECT ts_quarantined, count(*) AS row_count, min(event_timestamp) AS min_ts, max(event_timestamp) AS max_ts FROM silver GROUP BY 1""")
+
+# ---------------------------------------------------------------- profiles of the delivered feed
+
+DATASET_CHECKS = _with(TYPED, r"""
+SELECT count(*) AS total_rows, min(event_timestamp) AS earliest_timestamp, max(event_timestamp) AS latest_timestamp,
+  count(DISTINCT node_id) AS distinct_nodes, NULL::BIGINT AS row_delta,
+  count(*) FILTER (WHERE stock_on_hand IS NULL) AS null_stock,
+  count(*) FILTER (WHERE stock_on_hand < 0) AS negative_stock,
+  count(*) FILTER (WHERE event_type = 'rto_return' AND rto_reason IS NULL) AS missing_reasons,
+  count(*) FILTER (WHERE event_type = 'customer_fulfillment' AND units_sold > stock_on_hand + 0) AS ghost_rows,
+  count(*) FILTER (WHERE units_sold_raw IS NOT NULL AND NOT regexp_full_match(units_sold_raw, '[0-9]+')) AS poisoned_rows,
+  count(*) FILTER (WHERE event_timestamp > TIMESTAMP '2026-06-30 23:59:59') AS future_rows,
+  count(*) FILTER (WHERE processing_lag_hours > 24) AS extreme_lag_rows,
+  count(*) FILTER (WHERE product_id = 'PROD_001_OLD_SKU') AS old_sku_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM scan_events)) AS surplus_duplicates
+FROM typed""")
+
+SCAN_EVENT_COLUMNS = [
+    "event_id", "event_type", "event_timestamp", "node_id", "device_id", "product_id", "units_sold", "units_rto",
+    "units_transferred", "source_node", "destination_node", "stock_on_hand", "rto_reason", "processing_lag_hours",
+    "session_id",
+]
+NULL_PROFILE = "\n UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"round(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 2)::DOUBLE AS null_pct FROM scan_events"
+    for c in SCAN_EVENT_COLUMNS
+)
+NULL_PROFILE = f"SELECT * FROM ({NULL_PROFILE}) WHERE null_count > 0"
+
+VALUE_FREQUENCIES = """
+SELECT event_type AS value, count(*) AS frequency, count(*) / (SELECT count(*) FROM scan_events) AS share
+FROM scan_events GROUP BY event_type"""
+
+CAST_FAILURE_PROFILE = r"""
+WITH f AS (
+  SELECT 'units_sold' AS column_name, units_sold AS text FROM scan_events
+  WHERE units_sold IS NOT NULL AND TRY_CAST(units_sold AS DOUBLE) IS NULL
+  UNION ALL
+  SELECT 'processing_lag_hours', processing_lag_hours FROM scan_events
+  WHERE processing_lag_hours IS NOT NULL AND TRY_CAST(processing_lag_hours AS DOUBLE) IS NULL),
+c AS (SELECT * FROM (VALUES ('units_sold'), ('processing_lag_hours')) v(column_name))
+SELECT c.column_name,
+  (SELECT count(*) FROM f WHERE f.column_name = c.column_name) AS failure_count,
+  (SELECT count(DISTINCT text) FROM f WHERE f.column_name = c.column_name) AS distinct_failures,
+  COALESCE((SELECT list(t ORDER BY t) FROM (SELECT DISTINCT text AS t FROM f WHERE f.column_name = c.column_name ORDER BY t LIMIT 10)), []::VARCHAR[]) AS samples
+FROM c"""
+
+TIME_BOUNDS_PROFILE = _with(TYPED, """
+SELECT count(*) FILTER (WHERE event_timestamp < TIMESTAMP '2025-12-01 00:00:00') AS rows_before_start,
+  count(*) FILTER (WHERE event_timestamp > TIMESTAMP '2026-06-30 23:59:59') AS rows_after_end,
+  count(*) FILTER (WHERE event_timestamp IS NULL) AS null_times,
+  min(event_timestamp) AS earliest, max(event_timestamp) AS latest
+FROM typed""")
+
+HOURLY_PROFILE = _with(TYPED, """
+SELECT h.hour::INTEGER AS hour,
+  (SELECT count(*) FROM typed t WHERE t.event_timestamp IS NOT NULL AND hour(t.event_timestamp) = h.hour) AS events,
+  (SELECT count(*) FROM typed t WHERE t.event_timestamp IS NOT NULL AND hour(t.event_timestamp) = h.hour
+     AND t.event_type = 'customer_fulfillment') AS sales
+FROM range(24) h(hour)""")
+
+LAG_PROFILE = _with(TYPED, """
+SELECT count(*) FILTER (WHERE processing_lag_hours_raw IS NULL) AS null_rows,
+  count(*) FILTER (WHERE processing_lag_hours_raw IS NOT NULL AND processing_lag_hours IS NULL) AS unparseable_rows,
+  count(*) FILTER (WHERE processing_lag_hours_raw LIKE '%,%') AS comma_rows,
+  count(*) FILTER (WHERE processing_lag_hours > 24) AS extreme_rows,
+  count(*) FILTER (WHERE processing_lag_hours = 155.5) AS smear_rows,
+  count(*) FILTER (WHERE processing_lag_hours BETWEEN 48 AND 72) AS late_window_rows
+FROM typed""")
+
+LAG_HISTOGRAM = _with(TYPED, """,
+v AS (SELECT least(processing_lag_hours, 200.0::DOUBLE) AS v FROM typed WHERE processing_lag_hours IS NOT NULL AND NOT isnan(processing_lag_hours)),
+s AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 80 AS w FROM v),
+b AS (SELECT g.bin, s.lo + (g.bin - 1) * s.w AS lower, s.lo + g.bin * s.w AS upper, s.lo, s.hi FROM s, range(1, 81) g(bin))
+SELECT b.bin::INTEGER AS bin, b.lower, b.upper,
+  (SELECT count(*) FROM v WHERE (b.hi = b.lo AND b.bin = 1)
+     OR (b.hi > b.lo AND v.v >= b.lower AND (v.v < b.upper OR (b.bin = 80 AND v.v = b.hi)))) AS count
+FROM b""")
+
+DESCRIBE_NUMERIC = _with(TYPED, """
+SELECT count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS q25,
+  quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (SELECT units_transferred::DOUBLE AS v FROM typed WHERE event_type = 'inbound_transfer' AND units_transferred IS NOT NULL)""")
+
+SALES_OUTLIER_PROFILE = _with(TYPED, """,
+v AS (SELECT units_sold::DOUBLE AS v FROM typed WHERE event_type = 'customer_fulfillment' AND units_sold IS NOT NULL),
+s AS (SELECT count(*) AS n, quantile_cont(v, 0.99) AS p99, quantile_cont(v, 0.999) AS p999, avg(v) AS mean,
+        stddev_samp(v) AS std FROM v)
+SELECT n, p99, p999, mean, std, mean + 3 * std AS threshold, (SELECT count(*) FROM v WHERE v.v > s.mean + 3 * s.std) AS rows_above
+FROM s""")
+
+COHORT_MEDIAN_RATIO = _with(TYPED + "," + COHORTS, """,
+s AS (
+  SELECT t.units_sold, COALESCE(p.sftp_xml, false) AS inside FROM typed t LEFT JOIN prodc p ON t.product_id = p.product_id
+  WHERE t.event_type = 'customer_fulfillment' AND t.units_sold IS NOT NULL),
+g AS (
+  SELECT count(*) FILTER (WHERE inside) AS inside_rows, count(*) FILTER (WHERE NOT inside) AS outside_rows,
+    quantile_cont(units_sold, 0.5) FILTER (WHERE inside) AS inside_median,
+    quantile_cont(units_sold, 0.5) FILTER (WHERE NOT inside) AS outside_median FROM s)
+SELECT 'sftp_xml' AS cohort, inside_rows, outside_rows, inside_median, outside_median,
+  inside_median / NULLIF(outside_median, 0) AS ratio
+FROM g""")
+
+SKU_LIFESPAN = _with(TYPED, """
+SELECT ids.product_id, count(t.product_id) AS event_count, CAST(min(t.event_timestamp) AS DATE) AS first_date,
+  CAST(max(t.event_timestamp) AS DATE) AS last_date
+FROM (VALUES ('PROD_001'), ('PROD_001_OLD_SKU')) ids(product_id) LEFT JOIN typed t ON t.product_id = ids.product_id
+GROUP BY ids.product_id""")
+
+WEEKLY_SKU_PIVOT = _with(TYPED, """
+SELECT CAST(date_trunc('week', event_timestamp) AS DATE) AS week_start,
+  count(*) FILTER (WHERE product_id = 'PROD_001') AS "PROD_001",
+  count(*) FILTER (WHERE product_id = 'PROD_001_OLD_SKU') AS "PROD_001_OLD_SKU"
+FROM typed WHERE event_timestamp IS NOT NULL AND product_id IN ('PROD_001', 'PROD_001_OLD_SKU')
+GROUP BY 1""")
+
+SPIKE_DAY_COMPARISON = _with(TYPED, """,
+sp AS (SELECT DISTINCT date AS spike_date FROM demand_calendar WHERE scope = 'national' AND date BETWEEN DATE '2025-12-01' AND DATE '2026-06-30'),
+daily AS (SELECT CAST(event_timestamp AS DATE) AS d, count(*) AS sales FROM typed
+          WHERE event_type = 'customer_fulfillment' AND event_timestamp IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT sp.spike_date, COALESCE((SELECT sales FROM daily WHERE d = sp.spike_date), 0) AS spike_sales,
+    (SELECT avg(sales) FROM daily WHERE date_trunc('month', d) = date_trunc('month', sp.spike_date)) AS month_avg
+  FROM sp)
+SELECT spike_date, spike_sales, month_avg, spike_sales / month_avg AS ratio, COALESCE(spike_sales / month_avg < 0.7, false) AS masked
+FROM r""")
+
+APPROX_SALE_MEDIAN_COUNTS = _with(TAGGED, """
+SELECT node_id, product_id, count(*) AS n FROM kept WHERE event_type = 'customer_fulfillment' AND units_sold IS NOT NULL GROUP BY ALL""")
+
+# ---------------------------------------------------------------- repairs
+
+DOUBLE_CONVERSION_REPAIR = _with(SILVER, """,
+r AS (
+  SELECT s.*, COALESCE(d.old_firmware AND NOT d.dead_clock AND s.event_type <> 'inbound_transfer' AND NOT s.flag_midnight_rollover
+    AND hour(s.event_timestamp) * 3600 + minute(s.event_timestamp) * 60 + second(s.event_timestamp) < 21600, false) AS fix
+  FROM silver s LEFT JOIN dev d ON d.device_id = s.device_id)
+SELECT event_id, device_id, event_type, event_timestamp AS time_before,
+  CASE WHEN fix THEN event_timestamp - INTERVAL 11 HOUR ELSE event_timestamp END AS event_timestamp, fix AS double_conversion_fixed
+FROM r""")
+
+RTO_REASON_IMPUTATION = _with(BRONZE, """
+SELECT event_id, node_id, product_id, CASE WHEN flag_null_rto_reason THEN 'unknown' ELSE rto_reason END AS rto_reason,
+  flag_null_rto_reason AS rto_reason_imputed
+FROM bronze""")
+
+CASE_TO_UNITS = _with(BRONZE, """
+SELECT event_id, units_transferred AS units_transferred_raw,
+  CASE WHEN flag_uom_mismatch THEN units_transferred * 24 ELSE units_transferred END AS units_transferred,
+  flag_uom_mismatch AS case_converted
+FROM bronze""")
+
+EXACT_DEDUPE = _with(BRONZE, """
+SELECT node_id, product_id, units_sold, event_timestamp, min(event_id) AS event_id, count(*) - 1 AS copies_dropped,
+  arg_min(event_type, event_id) AS event_type
+FROM bronze GROUP BY node_id, product_id, units_sold, event_timestamp""")
+
+NEAR_DEDUPE = _with(BRONZE, "SELECT event_id, node_id, product_id, event_type, event_timestamp FROM bronze WHERE NOT flag_near_duplicate")
+
+GST_DEFLATION = _with(BRONZE, """
+SELECT event_id, units_sold AS units_sold_before,
+  CASE WHEN flag_gst_drift THEN round(units_sold / 1.18::DOUBLE)::BIGINT ELSE units_sold END AS units_sold,
+  flag_gst_drift AS gst_deflated
+FROM bronze""")
+
+SKU_CANONICALIZE = _with(BRONZE, """
+SELECT event_id, product_id AS product_id_raw,
+  CASE WHEN product_id = 'PROD_001_OLD_SKU' THEN 'PROD_001' ELSE product_id END AS product_id,
+  COALESCE(product_id = 'PROD_001_OLD_SKU', false) AS sku_migrated
+FROM bronze""")
+
+SKU_HISTORY = _with(TYPED, """,
+ids AS (SELECT * FROM (VALUES ('PROD_001', 'PROD_001'), ('PROD_001', 'PROD_001_OLD_SKU')) v(product_id, source_id)),
+f AS (SELECT product_id AS source_id, CAST(min(event_timestamp) AS DATE) AS valid_from FROM typed
+      WHERE event_timestamp IS NOT NULL GROUP BY 1),
+h AS (SELECT ids.product_id, ids.source_id, f.valid_from FROM ids JOIN f ON f.source_id = ids.source_id)
+SELECT product_id, source_id, valid_from,
+  lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from, source_id) - 1 AS valid_to,
+  lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from, source_id) IS NULL AS is_current
+FROM h""")
+
+OUTLIER_CAPPING = _with(BRONZE, """,
+th AS (SELECT avg(units_sold) + 3 * stddev_samp(units_sold) AS th FROM bronze
+       WHERE event_type = 'customer_fulfillment' AND units_sold IS NOT NULL)
+SELECT event_id, event_type, units_sold AS units_sold_before,
+  CASE WHEN COALESCE(event_type = 'customer_fulfillment' AND units_sold > th, false) THEN floor(th)::BIGINT ELSE units_sold END AS units_sold,
+  COALESCE(event_type = 'customer_fulfillment' AND units_sold > th, false) AS outlier_capped
+FROM bronze, th""")
+
+STOCK_FLOOR = _with(BRONZE, """
+SELECT event_id, event_type, stock_on_hand AS stock_before,
+  CASE WHEN stock_on_hand < 0 THEN 0 ELSE stock_on_hand END AS stock_on_hand,
+  COALESCE(stock_on_hand < 0, false) AS stock_adjustment_error
+FROM bronze""")
+
+PRECISION_ROUNDING = _with(BRONZE, """,
+r AS (
+  SELECT event_id, processing_lag_hours AS v,
+    round(TRY_CAST(CAST(processing_lag_hours AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE AS r
+  FROM bronze)
+SELECT event_id, v AS value_before,
+  CASE WHEN NOT isnan(v) AND NOT isinf(v) AND r <> v THEN r ELSE v END AS value,
+  COALESCE(NOT isnan(v) AND NOT isinf(v) AND r <> v, false) AS precision_fixed
+FROM r""")
+
+EVENT_RESEQUENCE = _with(BRONZE, """,
+r AS (
+  SELECT event_id, node_id, product_id, event_timestamp,
+    rank() OVER (PARTITION BY node_id, product_id ORDER BY event_timestamp NULLS LAST, event_id NULLS LAST)::BIGINT AS seq_by_time,
+    rank() OVER (PARTITION BY node_id, product_id ORDER BY event_id NULLS LAST, event_timestamp NULLS LAST)::BIGINT AS seq_by_record
+  FROM bronze)
+SELECT *, seq_by_time <> seq_by_record AS out_of_sequence FROM r""")
+
+GAP_FILL = _with(SILVER + "," + STORE_DAYS, """,
+present AS (SELECT DISTINCT node_id, CAST(event_timestamp AS DATE) AS d FROM silver WHERE event_timestamp IS NOT NULL),
+missing AS (SELECT e.node_id, e.event_date FROM expected e
+            WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.node_id = e.node_id AND p.d = e.event_date))
+SELECT m.node_id, m.event_date,
+  (SELECT s.stock_on_hand FROM silver s WHERE s.node_id = m.node_id AND s.event_type = 'snapshot' AND s.stock_on_hand IS NOT NULL
+     AND s.event_timestamp < m.event_date ORDER BY s.event_timestamp DESC, s.stock_on_hand DESC LIMIT 1) AS stock_on_hand,
+  'inferred' AS row_source
+FROM missing m""")
+
+# ---------------------------------------------------------------- detectors
+
+MISSING_NODE_DAYS = _with(SILVER + "," + STORE_DAYS, """
+SELECT e.node_id, e.event_date, e.days_open FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM silver s WHERE s.node_id = e.node_id AND CAST(s.event_timestamp AS DATE) = e.event_date)""")
+
+DEAD_HOUR_EVENTS = _with(BRONZE, """
+SELECT b.event_id, b.node_id, b.device_id, b.event_type, b.event_timestamp FROM bronze b JOIN dev d ON d.device_id = b.device_id
+WHERE d.old_firmware AND b.event_timestamp IS NOT NULL
+  AND hour(b.event_timestamp) * 3600 + minute(b.event_timestamp) * 60 + second(b.event_timestamp) < 21600""")
+
+SESSION_DATE_SPAN = _with(BRONZE, """
+SELECT session_id, count(DISTINCT CAST(event_timestamp AS DATE))::INTEGER AS date_count,
+  CAST(min(event_timestamp) AS DATE) AS first_date, CAST(max(event_timestamp) AS DATE) AS last_date, count(*) AS events
+FROM bronze WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL
+GROUP BY session_id HAVING count(DISTINCT CAST(event_timestamp AS DATE)) >= 2""")
+
+TIMESTAMP_BURSTS = _with(BRONZE, """
+SELECT node_id, device_id, event_timestamp, count(*) AS events, list_sort(list_distinct(list(event_type))) AS event_types
+FROM bronze WHERE event_timestamp IS NOT NULL GROUP BY node_id, device_id, event_timestamp HAVING count(*) > 10""")
+
+CASE_MULTIPLE_TRANSFERS = _with(BRONZE, """,
+t AS (
+  SELECT b.*, p.supplier_id FROM bronze b JOIN (SELECT product_id, min(supplier_id) AS supplier_id FROM dim_product GROUP BY 1) p
+    ON p.product_id = b.product_id
+  WHERE b.event_type IN ('inbound_transfer', 'lateral_transfer') AND b.units_transferred > 0),
+g AS (SELECT supplier_id, count(*) AS transfers, count(*) FILTER (WHERE units_transferred % 24 = 0) AS case_multiples FROM t GROUP BY 1)
+SELECT g.supplier_id, s.edi_format, transfers, case_multiples, case_multiples / transfers AS share
+FROM g LEFT JOIN sup s ON s.supplier_id = g.supplier_id""")
+
+GHOST_WITH_CONTEXT = _with(BRONZE, """,
+sales AS (SELECT * FROM bronze WHERE event_type = 'customer_fulfillment' AND units_sold IS NOT NULL),
+sd AS (SELECT node_id, product_id, stddev_samp(units_sold) AS std FROM sales GROUP BY ALL),
+cand AS (
+  SELECT s.*, sd.std FROM sales s JOIN sd ON s.node_id IS NOT DISTINCT FROM sd.node_id AND s.product_id IS NOT DISTINCT FROM sd.product_id
+  WHERE s.stock_on_hand IS NOT NULL AND sd.std IS NOT NULL AND s.units_sold > s.stock_on_hand + 3 * sd.std)
+SELECT c.event_id, c.node_id, c.product_id, c.event_timestamp, c.units_sold, c.stock_on_hand, c.std,
+  ib.event_id AS inbound_event_id, ib.event_timestamp AS inbound_timestamp, ib.units_transferred AS inbound_units
+FROM cand c LEFT JOIN LATERAL (
+  SELECT b.event_id, b.event_timestamp, b.units_transferred FROM bronze b
+  WHERE b.event_type = 'inbound_transfer' AND b.node_id IS NOT DISTINCT FROM c.node_id AND b.product_id IS NOT DISTINCT FROM c.product_id
+    AND b.event_timestamp <= c.event_timestamp
+  ORDER BY b.event_timestamp DESC, b.event_id DESC NULLS LAST LIMIT 1) ib ON true""")
+
+RETURN_BALANCE_CHECK = _with(BRONZE, """,
+o AS (
+  SELECT *, LAG(stock_on_hand) OVER (PARTITION BY node_id, product_id
+      ORDER BY event_timestamp, event_id NULLS FIRST, event_type NULLS FIRST, stock_on_hand, units_rto NULLS FIRST) AS stock_before
+  FROM bronze WHERE product_id IS NOT NULL AND event_timestamp IS NOT NULL AND stock_on_hand IS NOT NULL)
+SELECT event_id, node_id, product_id, event_timestamp, stock_before, units_rto, stock_on_hand,
+  (stock_before + units_rto - stock_on_hand)::INTEGER AS shortfall
+FROM o WHERE event_type = 'rto_return' AND stock_before IS NOT NULL AND units_rto IS NOT NULL AND stock_on_hand < stock_before + units_rto""")
+
+PHANTOM_REPLENISHMENT = _with(SILVER, """,
+ev AS (SELECT * FROM silver WHERE event_timestamp IS NOT NULL AND node_id IS NOT NULL),
+snaps AS (SELECT DISTINCT node_id, event_timestamp AS t, stock_on_hand AS s FROM ev WHERE event_type = 'snapshot' AND stock_on_hand IS NOT NULL),
+seg AS (SELECT node_id, t AS t1, s AS s1, lead(t) OVER w AS t2, lead(s) OVER w AS s2 FROM snaps WINDOW w AS (PARTITION BY node_id ORDER BY t, s)),
+moves AS (
+  SELECT node_id, event_timestamp AS ts,
+    COALESCE(units_rto, 0) + CASE WHEN event_type = 'inbound_transfer' THEN COALESCE(units_transferred, 0) ELSE 0 END
+      - COALESCE(units_sold, 0) - CASE WHEN event_type = 'lateral_transfer' THEN COALESCE(units_transferred, 0) ELSE 0 END AS d
+  FROM ev WHERE event_type <> 'snapshot'
+  UNION ALL
+  SELECT destination_node, event_timestamp, COALESCE(units_transferred, 0) FROM ev
+  WHERE event_type = 'lateral_transfer' AND destination_node IS NOT NULL),
+segm AS (
+  SELECT seg.*, s1 + COALESCE((SELECT sum(d) FROM moves m WHERE m.node_id = seg.node_id AND m.ts > seg.t1 AND m.ts <= seg.t2), 0) - s2 AS missing
+  FROM seg WHERE t2 IS NOT NULL)
+SELECT r.event_id, r.node_id, r.product_id, r.event_timestamp, r.units_transferred, g.t1 AS segment_start, g.t2 AS segment_end,
+  g.missing::BIGINT AS missing_units
+FROM ev r JOIN segm g ON r.node_id = g.node_id AND r.event_timestamp > g.t1 AND r.event_timestamp <= g.t2
+WHERE r.event_type = 'inbound_transfer' AND r.units_transferred > 0 AND g.missing >= r.units_transferred""")
+
+UNMATCHED_TRANSFERS = _with(SILVER, """
+SELECT r.event_id, r.node_id, r.source_node, r.product_id, r.event_timestamp, r.units_transferred FROM silver r
+WHERE r.event_type = 'inbound_transfer' AND r.event_timestamp IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM dispatch_log d WHERE d.source_node_id = r.source_node AND d.destination_node_id = r.node_id
+    AND d.product_id = r.product_id AND d.dispatched_at BETWEEN r.event_timestamp - INTERVAL 48 HOUR AND r.event_timestamp)""")
+
+SKU_SUCCESSION = _with(TYPED, """,
+life AS (SELECT product_id, CAST(min(event_timestamp) AS DATE) AS f, CAST(max(event_timestamp) AS DATE) AS l, count(*) AS n
+         FROM typed WHERE product_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1)
+SELECT o.product_id AS old_id, w.product_id AS new_id, o.l AS old_last_date, w.f AS new_first_date, o.n AS old_events, w.n AS new_events
+FROM life o JOIN life w ON (w.f - o.l) IN (0, 1) AND o.product_id <> w.product_id
+WHERE o.l < DATE '2026-06-30' - 7 AND w.f > DATE '2025-12-01' + 7""")
+
+ZSCORE_OUTLIERS = _with(BRONZE, """,
+s AS (SELECT b.*, p.category FROM bronze b JOIN (SELECT product_id, min(category) AS category FROM dim_product GROUP BY 1) p
+        ON p.product_id = b.product_id
+      WHERE b.event_type = 'customer_fulfillment' AND b.units_sold IS NOT NULL),
+st AS (SELECT node_id, category, avg(units_sold) AS mu, stddev_samp(units_sold) AS sd FROM s GROUP BY ALL),
+z AS (
+  SELECT s.*, CASE WHEN st.sd IS NULL OR st.sd = 0 THEN NULL ELSE (s.units_sold - st.mu) / st.sd END AS zscore,
+    3 * n.capacity_units / 100.0 AS capacity_limit
+  FROM s LEFT JOIN st ON s.node_id IS NOT DISTINCT FROM st.node_id AND s.category IS NOT DISTINCT FROM st.category
+  LEFT JOIN dim_node n ON n.node_id = s.node_id)
+SELECT event_id, node_id, product_id, category, units_sold, zscore, capacity_limit::DOUBLE AS capacity_limit,
+  COALESCE(units_sold > capacity_limit, false) AS over_capacity
+FROM z WHERE zscore > 4 OR units_sold > capacity_limit""")
+
+PEER_DEMAND_DIVERGENCE = _with(SILVER, """,
+st AS (SELECT node_id, parent_node_id AS hub_id FROM dim_node WHERE node_type = 'darkstore'),
+wk AS (SELECT CAST(w AS DATE) AS week_start FROM generate_series(DATE '2025-12-01', DATE '2026-06-29', INTERVAL 7 DAY) g(w)),
+sales AS (SELECT node_id, CAST(date_trunc('week', event_timestamp) AS DATE) AS ws, sum(units_sold) AS u FROM silver
+          WHERE event_type = 'customer_fulfillment' AND units_sold IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY ALL),
+g AS (SELECT st.node_id, st.hub_id, wk.week_start, COALESCE(sales.u, 0) AS own FROM st CROSS JOIN wk
+      LEFT JOIN sales ON sales.node_id = st.node_id AND sales.ws = wk.week_start),
+h AS (SELECT g.*, (SELECT sum(own) FROM g g2 WHERE g2.hub_id = g.hub_id AND g2.week_start = g.week_start AND g2.node_id <> g.node_id) AS peer FROM g),
+l AS (SELECT h.*, lag(own) OVER w AS own_prev, lag(peer) OVER w AS peer_prev FROM h WINDOW w AS (PARTITION BY node_id ORDER BY week_start))
+SELECT node_id, hub_id, week_start, own::BIGINT AS own_units, own_prev::BIGINT AS own_prev_units, peer::BIGINT AS peer_units,
+  peer_prev::BIGINT AS peer_prev_units
+FROM l WHERE own_prev IS NOT NULL AND own < own_prev AND peer > peer_prev""")
+
+AS_KNOWN_AT = _with(SILVER, """,
+s AS (SELECT *, COALESCE(processing_lag_hours, 0) <= (epoch_us(TIMESTAMP '2026-06-30 23:59:59') - epoch_us(event_timestamp)) / 3.6e9 AS known
+      FROM silver WHERE event_type = 'customer_fulfillment' AND event_timestamp IS NOT NULL)
+SELECT CAST(event_timestamp AS DATE) AS event_date, count(*) AS final_rows, sum(COALESCE(units_sold, 0))::BIGINT AS final_units,
+  count(*) FILTER (WHERE known) AS known_rows, COALESCE(sum(COALESCE(units_sold, 0)) FILTER (WHERE known), 0)::BIGINT AS known_units,
+  count(*) FILTER (WHERE processing_lag_hours > 24) AS late_rows, count(*) FILTER (WHERE processing_lag_hours > 48) AS very_late_rows
+FROM s GROUP BY 1""")
+
+
 REFERENCE_SQL = {
     "typed_events": TYPED_EVENTS,
     "device_cohorts": DEVICE_COHORTS,
@@ -330,6 +689,50 @@ REFERENCE_SQL = {
     "firmware_attribution": FIRMWARE_ATTRIBUTION,
     "device_discrepancy_trace": DEVICE_DISCREPANCY_TRACE,
     "supplier_discrepancy_trace": SUPPLIER_DISCREPANCY_TRACE,
+    "node_flag_summary": NODE_FLAG_SUMMARY,
+    "city_repair_detail": CITY_REPAIR_DETAIL,
+    "correction_summary": CORRECTION_SUMMARY,
+    "quarantine_summary": QUARANTINE_SUMMARY,
+    "dataset_checks": DATASET_CHECKS,
+    "null_profile": NULL_PROFILE,
+    "value_frequencies": VALUE_FREQUENCIES,
+    "cast_failure_profile": CAST_FAILURE_PROFILE,
+    "time_bounds_profile": TIME_BOUNDS_PROFILE,
+    "hourly_profile": HOURLY_PROFILE,
+    "lag_profile": LAG_PROFILE,
+    "lag_histogram": LAG_HISTOGRAM,
+    "describe_numeric": DESCRIBE_NUMERIC,
+    "sales_outlier_profile": SALES_OUTLIER_PROFILE,
+    "cohort_median_ratio": COHORT_MEDIAN_RATIO,
+    "sku_lifespan": SKU_LIFESPAN,
+    "weekly_sku_pivot": WEEKLY_SKU_PIVOT,
+    "spike_day_comparison": SPIKE_DAY_COMPARISON,
+    "double_conversion_repair": DOUBLE_CONVERSION_REPAIR,
+    "rto_reason_imputation": RTO_REASON_IMPUTATION,
+    "case_to_units": CASE_TO_UNITS,
+    "exact_dedupe": EXACT_DEDUPE,
+    "near_dedupe": NEAR_DEDUPE,
+    "gst_deflation": GST_DEFLATION,
+    "sku_canonicalize": SKU_CANONICALIZE,
+    "sku_history": SKU_HISTORY,
+    "outlier_capping": OUTLIER_CAPPING,
+    "stock_floor": STOCK_FLOOR,
+    "precision_rounding": PRECISION_ROUNDING,
+    "event_resequence": EVENT_RESEQUENCE,
+    "gap_fill": GAP_FILL,
+    "missing_node_days": MISSING_NODE_DAYS,
+    "dead_hour_events": DEAD_HOUR_EVENTS,
+    "session_date_span": SESSION_DATE_SPAN,
+    "timestamp_bursts": TIMESTAMP_BURSTS,
+    "case_multiple_transfers": CASE_MULTIPLE_TRANSFERS,
+    "ghost_with_context": GHOST_WITH_CONTEXT,
+    "return_balance_check": RETURN_BALANCE_CHECK,
+    "phantom_replenishment": PHANTOM_REPLENISHMENT,
+    "unmatched_transfers": UNMATCHED_TRANSFERS,
+    "sku_succession": SKU_SUCCESSION,
+    "zscore_outliers": ZSCORE_OUTLIERS,
+    "peer_demand_divergence": PEER_DEMAND_DIVERGENCE,
+    "as_known_at": AS_KNOWN_AT,
 }
 
 # Outputs that carry the run time; compared without their run-time columns.
