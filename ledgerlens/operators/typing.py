@@ -19,13 +19,14 @@ TYPED_COLUMNS = [
 NODE_PATTERNS = ["DS_%", "RH_%", "MH_%"]
 
 
-def typed_events(raw: DataFrame) -> DataFrame:
+def typed_events(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Working types for every delivered event, text columns unchanged.
 
     ``units_sold`` is parsed from text that may carry a ``units`` suffix and
     ``processing_lag_hours`` from text that may use a decimal comma; the
     delivered strings stay beside them in ``*_raw``.  Quantities and stock are
-    narrowed to int.
+    narrowed to int.  Columns named in ``carry`` (such as an answer key of
+    injected faults) pass through unchanged at the end.
     """
     return raw.select(
         "event_id",
@@ -45,6 +46,7 @@ def typed_events(raw: DataFrame) -> DataFrame:
         "session_id",
         F.col("units_sold").alias("units_sold_raw"),
         F.col("processing_lag_hours").alias("processing_lag_hours_raw"),
+        *carry,
     )
 
 

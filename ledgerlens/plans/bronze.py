@@ -44,14 +44,16 @@ def bronze_ingest(
     params: Params = DEFAULTS,
     run_ts: dt.datetime | None = None,
     source: str = "scan_events",
+    carry: tuple[str, ...] = (),
 ) -> BronzeResult:
     """Bronze events (43 columns) and rejected events (20 columns).
 
     Duplicate groups and medians are taken over kept rows only.  The
     out-of-order flag needs the settled event order and stays false here.
+    Columns named in ``carry`` are kept after the bronze columns.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    typed = typed_events(raw)
+    typed = typed_events(raw, carry)
     kept, rejected = split_rejects(typed)
     ev = with_cohorts(kept, scanners, products, suppliers, params)
     ev = row_local_flags(ev, params)
@@ -59,8 +61,8 @@ def bronze_ingest(
     ev = gst_drift(ev, params)
     ev = ev.withColumn("flag_out_of_order", F.lit(False))
     ev = stamp_lineage(ev, source, run_ts)
-    ev = flag_rollup(ev, EVENT_FLAGS).select(*BRONZE_COLUMNS)
-    rej = rejected.withColumns({"ingested_at": run_time_literal(run_ts), "source_file": F.lit(source)}).select(*REJECT_COLUMNS)
+    ev = flag_rollup(ev, EVENT_FLAGS).select(*BRONZE_COLUMNS, *carry)
+    rej = rejected.withColumns({"ingested_at": run_time_literal(run_ts), "source_file": F.lit(source)}).select(*REJECT_COLUMNS, *carry)
     return BronzeResult(events=ev, rejected=rej, typed=typed)
 
 

@@ -700,3 +700,69 @@ def layered_run_job(spark: SparkSession, data_dir: str, root: str | None = None,
     from ledgerlens.plans.layers import LayeredRun
 
     return LayeredRun(spark, data_dir, root or _layer_root(spark)).run(layers)
+
+
+# ---------------------------------------------------------------- fault drills and audits
+
+def _fault_run(t: SourceTables, plan=None, params: Params = DEFAULTS, work_dir: str | None = None):
+    """Corrupted events and nodes from the clean part of the feed.
+
+    The clean table is every bronze row with no flag; the clean node table is
+    the trusted node master.
+    """
+    from ledgerlens.operators import faults as fl
+
+    plan = plan or fl.FAULT_DEFAULTS
+    clean = fl.clean_events_from_bronze(_bronze(t, params).events)
+    events = fl.inject_event_faults(
+        clean, t.dim_scanner, t.dim_product, t.dim_supplier, t.dim_node, t.demand_calendar, plan, params, work_dir
+    )
+    nodes = fl.inject_node_faults(t.dim_node, t.dim_scanner, plan)
+    return events, nodes
+
+
+def fault_injection_run_job(spark: SparkSession, data_dir: str, plan=None, work_dir: str | None = None) -> DataFrame:
+    """Apply the 25 seeded faults in order to the clean events; rows touched per fault."""
+    from ledgerlens.operators.faults import FAULT_DEFAULTS, fault_report
+
+    plan = plan or FAULT_DEFAULTS
+    events, nodes = _fault_run(_tables(spark, data_dir), plan, DEFAULTS, work_dir)
+    return fault_report(events, nodes, plan)
+
+
+def detector_scorecard_job(spark: SparkSession, data_dir: str, plan=None, pairs: dict | None = None, work_dir: str | None = None) -> DataFrame:
+    """Bronze flags against the injected faults: counts, precision and recall per fault.
+
+    The corrupted feed goes through the same bronze ingest as real data, with
+    its answer key carried along; the out-of-order flag, which bronze leaves
+    false, is filled in by its detector.
+    """
+    from ledgerlens.operators.audit import detector_scorecard
+    from ledgerlens.operators.faults import labelled_events
+
+    t = _tables(spark, data_dir)
+    events, _ = _fault_run(t, plan, DEFAULTS, work_dir)
+    b = br.bronze_ingest(labelled_events(events), t.dim_scanner, t.dim_product, t.dim_supplier, DEFAULTS, carry=("injected_faults",))
+    scored = ef.out_of_order(b.events.drop("flag_out_of_order"))
+    return detector_scorecard(scored, pairs)
+
+
+def anomaly_summary_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Per fault kind: category, how many rows of the delivered data show it, and their share."""
+    from ledgerlens.operators.audit import anomaly_summary
+    from ledgerlens.operators.detectors import dead_hour_events, missing_node_days
+    from ledgerlens.operators.profiles import spike_day_comparison
+    from ledgerlens.operators.repairs import round_precision
+
+    t = _tables(spark, data_dir)
+    b = _bronze(t, params).events
+    silver = sv.silver_events(b, params)
+    return anomaly_summary(
+        bronze=b,
+        out_of_order=ef.out_of_order(b),
+        dead_hours=dead_hour_events(br.with_cohorts(b, t.dim_scanner, t.dim_product, t.dim_supplier, params), "old_firmware", params.dead_hour_cut),
+        nodes=nd.bronze_nodes(t.node_feed, t.dim_node, params),
+        missing_days=missing_node_days(silver, t.dim_node, params),
+        rounded=round_precision(b, "processing_lag_hours", 2),
+        spikes=spike_day_comparison(typed_events(t.scan_events), t.demand_calendar, params),
+    )
