@@ -361,3 +361,35 @@ def write_sales_by_arrival(silver: DataFrame, path: str) -> None:
     """Write sales partitioned by arrival class, so very late uploads sit in their own partition."""
     s = silver.filter(F.col("event_type") == SALE).withColumn("arrival_class", arrival_class())
     s.write.mode("overwrite").partitionBy("arrival_class").parquet(path)
+
+
+def price_step_change(sales: DataFrame, products: DataFrame, revenue_col: str = "revenue", tolerance: float = 0.0) -> DataFrame:
+    """First date on which a product's revenue per unit steps above its base price.
+
+    ``sales`` needs ``product_id``, ``event_timestamp``, ``units_sold`` and a
+    revenue column.  Revenue per unit is taken per product and calendar day
+    (sum of revenue over sum of units, days without units left out).  A step is
+    a day above ``base_price * (1 + tolerance)`` whose previous sale day was not
+    above it (or that has no previous sale day); one row per product with a
+    step: the first such day, its revenue per unit and the day before's.  The
+    daily table is one row per product and day, so the ordered window is small.
+    """
+    daily = (
+        sales.filter(F.col("units_sold") > 0)
+        .groupBy("product_id", F.to_date("event_timestamp").alias("sale_date"))
+        .agg(F.sum(revenue_col).alias("revenue"), F.sum("units_sold").alias("units"))
+        .withColumn("revenue_per_unit", F.try_divide(F.col("revenue").cast("double"), F.col("units").cast("double")))
+    )
+    prices = products.groupBy("product_id").agg(F.min("base_price").alias("base_price"))
+    d = daily.join(prices, "product_id")
+    w = Window.partitionBy("product_id").orderBy("sale_date")
+    limit = F.col("base_price") * F.lit(1.0 + tolerance)
+    d = d.withColumn("prev_revenue_per_unit", F.lag("revenue_per_unit").over(w))
+    above = F.coalesce(F.col("revenue_per_unit") > limit, F.lit(False))
+    was_above = F.coalesce(F.col("prev_revenue_per_unit") > limit, F.lit(False))
+    steps = d.filter(above & ~was_above)
+    first = Window.partitionBy("product_id").orderBy("sale_date")
+    return (
+        steps.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1)
+        .select("product_id", "base_price", F.col("sale_date").alias("step_date"), "revenue_per_unit", "prev_revenue_per_unit")
+    )

@@ -1,9 +1,10 @@
 """Raw, bronze and silver layers written as whole tables.
 
-Every table is written to a fresh folder and then published by replacing the
-layer's table folder, so a reader or a rerun never sees a half-written table
-and a rerun after a stop replaces tables instead of doubling them.  A layer
-starts only after the one before it has finished.
+Every table is written whole with Spark's overwrite mode, so a rerun replaces
+a table instead of appending to it and never doubles it.  A write that stops
+part-way leaves only that one table incomplete; rerunning from its layer
+rewrites it whole, and the layers before it stay as they were.  A layer starts
+only after the one before it has finished.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ class LayerStepError(RuntimeError):
 def _publish(spark: SparkSession, df: DataFrame, root: str, layer: str, name: str) -> int:
     """Write ``df`` as ``<root>/<layer>/<name>`` in one overwrite job and return its row count.
 
-    Spark's overwrite commit replaces the folder only after every task has
-    committed, so a failed write leaves the previous table in place.
+    The row count is read back from the written table, so it counts the rows
+    that were actually committed.
     """
     path = f"{root.rstrip('/')}/{layer}/{name}"
     df.write.mode("overwrite").parquet(path)
