@@ -71,3 +71,32 @@ def with_product_cohorts(events: DataFrame, cohorts: DataFrame, names: list[str]
     c = cohorts.groupBy("product_id").agg(*[F.bool_or(n).alias(f"prod_{n}") for n in names])
     out = events.join(c, "product_id", "left")
     return out.fillna(False, subset=[f"prod_{n}" for n in names])
+
+
+def lookup_with_fallback(
+    df: DataFrame,
+    lookups: list[tuple[DataFrame, list[str]]],
+    value: str,
+    default=None,
+    out: str | None = None,
+) -> DataFrame:
+    """Add ``out`` (default ``value``): the value from the first lookup table whose
+    keys match the row, else ``default``.
+
+    Each lookup is a (table, keys) pair holding ``keys`` and ``value``, tried in
+    order (for example by zone, then by city).  Lookups are collapsed to one row
+    per key first, so a repeated key can never multiply rows, and joined with
+    plain left joins, which Spark broadcasts when the lookup is small.
+    """
+    out = out or value
+    d = df
+    picks = []
+    for i, (table, keys) in enumerate(lookups):
+        col = f"_lookup_{i}"
+        t = table.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.min(value).alias(col))
+        d = d.join(t, keys, "left")
+        picks.append(F.col(col))
+    if default is not None:
+        picks.append(F.lit(default))
+    d = d.withColumn(out, F.coalesce(*picks) if len(picks) > 1 else picks[0])
+    return d.drop(*[f"_lookup_{i}" for i in range(len(lookups))])

@@ -340,3 +340,13 @@ def quarantine_summary(silver: DataFrame) -> DataFrame:
     return silver.groupBy("ts_quarantined").agg(
         F.count(F.lit(1)).alias("row_count"), F.min("event_timestamp").alias("min_ts"), F.max("event_timestamp").alias("max_ts")
     )
+
+
+def flagged_detail(df: DataFrame, flag: str, cols: list[str], n: int | None = None, order: list[str] | None = None) -> DataFrame:
+    """The rows where ``flag`` is true, with the given columns; with ``n``, only
+    the first ``n`` in ``order`` (a top-k that Spark plans as a bounded
+    per-partition sort, never a full sort)."""
+    rows = df.filter(F.coalesce(F.col(flag), F.lit(False))).select(*cols)
+    if n is None:
+        return rows
+    return rows.orderBy(*(order or cols)).limit(n)
