@@ -130,8 +130,9 @@ def hierarchy_contract(hierarchy: DataFrame) -> DataFrame:
 def calendar_contract(calendar: DataFrame, nodes: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Demand rules checked for dates, ranges, vocabularies and known cities.
 
-    Known cities come from the node master as one small array, built by an
-    aggregate and joined as a single row.
+    Unknown cities are found by exploding each rule's city list and anti-joining
+    it with the distinct cities of the node master, so neither side is ever
+    gathered into one row.
     """
     start, end = date_lit(params.start), date_lit(params.end)
     rng = c("date_range")
@@ -139,8 +140,10 @@ def calendar_contract(calendar: DataFrame, nodes: DataFrame, params: Params = DE
     outside_date = ~c("date").between(start, end)
     outside_range = (~lo.between(start, end)) | (~hi.between(start, end))
     good_shape = (F.size(rng) == 2) & lo.isNotNull() & hi.isNotNull() & (lo < hi)
-    cities = nodes.filter(c("city").isNotNull()).agg(F.collect_set("city").alias("_cities"))
-    d = calendar.crossJoin(cities)
+    known = nodes.filter(c("city").isNotNull()).select(c("city").alias("_city")).distinct()
+    listed = calendar.select("rule_id", F.explode("cities").alias("_city"))
+    unknown = listed.join(known, "_city", "left_anti").select("rule_id").distinct().withColumn("_unknown_city", F.lit(True))
+    d = calendar.join(unknown, "rule_id", "left")
     rules = [
         ("date_xor_range", ~(c("date").isNull() != rng.isNull())),
         ("range_shape", rng.isNotNull() & ~F.coalesce(good_shape, F.lit(False))),
@@ -149,7 +152,7 @@ def calendar_contract(calendar: DataFrame, nodes: DataFrame, params: Params = DE
         ("unknown_category", F.size(F.array_except(c("product_category"), F.array(*[F.lit(x) for x in CATEGORIES]))) > 0),
         ("unknown_scope", c("scope").isNotNull() & ~c("scope").isin(["national"] + TIERS)),
         ("unknown_zone_type", c("zone_type").isNotNull() & ~c("zone_type").isin(ZONE_TYPES)),
-        ("unknown_city", F.size(F.array_except(c("cities"), F.coalesce(c("_cities"), F.array().cast("array<string>")))) > 0),
+        ("unknown_city", F.coalesce(c("_unknown_city"), F.lit(False))),
     ]
     v = violations(d, ["rule_id"], rules)
     return v.distinct()

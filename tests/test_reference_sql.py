@@ -8,7 +8,8 @@ import os
 import pytest
 
 from ledgerlens.plans import jobs
-from ledgerlens.plans.reference_sql import REFERENCE_SQL, RUN_STAMPED
+from ledgerlens.plans.reference_sql import RUN_STAMPED
+from ledgerlens.plans.reference_sql_more import ALL_SQL as REFERENCE_SQL
 from tests.conftest import assert_same_rows, data_root, duck_for
 
 DATASETS = ["sf0.001", "odd"]
