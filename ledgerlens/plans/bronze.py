@@ -57,8 +57,10 @@ def bronze_ingest(
     kept, rejected = split_rejects(typed)
     ev = with_cohorts(kept, scanners, products, suppliers, params)
     ev = row_local_flags(ev, params)
-    ev = duplicate_flags(ev, params)
+    # The medians behind the tax flag read the rows before the duplicate window,
+    # so the window's shuffle runs once, on the final rows.
     ev = gst_drift(ev, params)
+    ev = duplicate_flags(ev, params)
     ev = ev.withColumn("flag_out_of_order", F.lit(False))
     ev = stamp_lineage(ev, source, run_ts)
     ev = flag_rollup(ev, EVENT_FLAGS).select(*BRONZE_COLUMNS, *carry)

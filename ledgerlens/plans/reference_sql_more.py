@@ -2,7 +2,7 @@
 and the demand and return analytics, in the same DuckDB dialect and with the
 same shared fragments as ``reference_sql``."""
 
-from ledgerlens.plans.reference_sql import BRONZE, HIERARCHY, NODES, REFERENCE_SQL, SILVER, _with
+from ledgerlens.plans.reference_sql import BRONZE, HIERARCHY, NODES, REFERENCE_SQL, SILVER, STORE_DAYS, _with
 
 
 def _rules(key: str, source: str, rules: list[tuple[str, str]]) -> str:
@@ -160,8 +160,8 @@ SELECT c.category, c.sales, c.returns,
   CASE WHEN c.sales > 0 THEN c.returns::DOUBLE / c.sales END - e.expected_rate::DOUBLE AS deviation
 FROM c LEFT JOIN e ON e.category = c.category""")
 
-DEMAND_MULTIPLIER = r"""
-WITH stores AS (SELECT node_id, tier, city, zone_type FROM dim_node WHERE node_type = 'darkstore'),
+DM = r"""
+stores AS (SELECT node_id, tier, city, zone_type FROM dim_node WHERE node_type = 'darkstore'),
 cats AS (SELECT * FROM (VALUES ('dairy'), ('beverages'), ('staples'), ('snacks'), ('personal_care'), ('household'), ('frozen')) t(category)),
 days AS (SELECT CAST(d AS DATE) AS date FROM generate_series(DATE '2025-12-01', DATE '2026-06-30', INTERVAL 1 DAY) g(d)),
 m AS (
@@ -171,11 +171,31 @@ m AS (
    AND list_contains(r.product_category, c.category)
    AND (r.scope IS NULL OR r.scope = 'national' OR r.scope = s.tier)
    AND (r.cities IS NULL OR list_contains(r.cities, s.city))
-   AND (r.zone_type IS NULL OR r.zone_type = s.zone_type))
+   AND (r.zone_type IS NULL OR r.zone_type = s.zone_type)),
+dm AS (
 SELECT node_id, category, date, greatest(max(multiplier), 1.0) AS multiplier, list_sort(list(rule_id)) AS rules
-FROM m GROUP BY node_id, category, date HAVING greatest(max(multiplier), 1.0) > 1.0"""
+FROM m GROUP BY node_id, category, date HAVING greatest(max(multiplier), 1.0) > 1.0)"""
 
-STOCK_LEDGER = _with(SILVER, r""",
+DEMAND_MULTIPLIER = _with(DM, "SELECT * FROM dm")
+
+EXPECTED_DEMAND = _with(DM, r""",
+turnover AS (SELECT * FROM (VALUES ('dairy', 0.007), ('beverages', 0.005), ('staples', 0.003), ('snacks', 0.004),
+  ('personal_care', 0.002), ('household', 0.002), ('frozen', 0.003)) t(category, turnover)),
+scales AS (SELECT * FROM (VALUES ('metropolitan', 1.0), ('tier_1', 0.65), ('tier_2', 0.35)) t(tier, scale)),
+grid AS (
+  SELECT n.node_id, p.product_id, p.category, d.date,
+    greatest(1, floor(n.capacity_units::DOUBLE * COALESCE(t.turnover, 0.003)::DOUBLE * COALESCE(sc.scale, 0.5)::DOUBLE))::INTEGER AS base_units
+  FROM dim_node n CROSS JOIN dim_product p CROSS JOIN days d
+  LEFT JOIN turnover t ON t.category = p.category
+  LEFT JOIN scales sc ON sc.tier = n.tier
+  WHERE n.node_type = 'darkstore')
+SELECT g.node_id, g.product_id, g.date, g.base_units, COALESCE(dm.multiplier, 1.0)::DOUBLE AS multiplier,
+  g.base_units * COALESCE(dm.multiplier, 1.0)::DOUBLE AS expected_units
+FROM grid g LEFT JOIN dm ON dm.node_id = g.node_id AND dm.category = g.category AND dm.date = g.date""")
+
+
+
+LEDGER = SILVER + r""",
 ev AS (
   SELECT * FROM silver WHERE product_id IS NOT NULL AND event_timestamp IS NOT NULL
     AND NOT (event_type = 'lateral_transfer' AND source_node IS NOT DISTINCT FROM 'MISSING_SOURCE')),
@@ -195,12 +215,54 @@ legs AS (
 firsts AS (
   SELECT node_id, product_id, reported_stock::BIGINT - delta AS opening FROM (
     SELECT *, row_number() OVER (PARTITION BY node_id, product_id ORDER BY event_timestamp, event_id NULLS FIRST) AS rn
-    FROM legs WHERE own = 1) WHERE rn = 1)
+    FROM legs WHERE own = 1) WHERE rn = 1),
+led AS (
 SELECT l.node_id, l.product_id, l.event_id, l.event_timestamp, l.leg, l.delta::BIGINT AS delta,
   (COALESCE(f.opening, 0) + sum(l.delta) OVER (PARTITION BY l.node_id, l.product_id
      ORDER BY l.event_timestamp, l.event_id NULLS FIRST))::BIGINT AS ledger_stock,
   l.reported_stock
-FROM legs l LEFT JOIN firsts f ON f.node_id IS NOT DISTINCT FROM l.node_id AND f.product_id = l.product_id""")
+FROM legs l LEFT JOIN firsts f ON f.node_id IS NOT DISTINCT FROM l.node_id AND f.product_id = l.product_id)"""
+
+STOCK_LEDGER = _with(LEDGER, "SELECT * FROM led")
+
+SCHEDULED_SNAPSHOTS = _with(LEDGER + ",\n" + STORE_DAYS.strip(), r""",
+sched AS (
+  SELECT e.node_id, e.event_date + t.tm AS snapshot_time
+  FROM expected e CROSS JOIN (VALUES (TIME '06:00:00'), (TIME '13:00:00'), (TIME '18:00:00'), (TIME '23:30:00')) t(tm)),
+opens AS (
+  SELECT p.node_id, sum(COALESCE(f.opening, 0)) AS total_opening
+  FROM (SELECT DISTINCT node_id, product_id FROM legs) p
+  LEFT JOIN firsts f ON f.node_id IS NOT DISTINCT FROM p.node_id AND f.product_id = p.product_id
+  GROUP BY p.node_id),
+rep AS (
+  SELECT node_id, event_timestamp, max(stock_on_hand) AS reported_stock FROM silver
+  WHERE event_type = 'snapshot' AND event_timestamp IS NOT NULL GROUP BY node_id, event_timestamp)
+SELECT s.node_id, s.snapshot_time,
+  (COALESCE(o.total_opening, 0) + COALESCE((SELECT sum(x.delta) FROM legs x
+     WHERE x.node_id = s.node_id AND x.event_timestamp <= s.snapshot_time), 0))::BIGINT AS total_stock,
+  r.reported_stock
+FROM sched s LEFT JOIN opens o ON o.node_id = s.node_id
+LEFT JOIN rep r ON r.node_id = s.node_id AND r.event_timestamp = s.snapshot_time""")
+
+LATERAL_REBALANCE = _with(SILVER, r""",
+latest AS (
+  SELECT node_id, product_id, arg_max(stock_on_hand, (event_timestamp, event_id)) AS stock FROM silver
+  WHERE product_id IS NOT NULL AND stock_on_hand IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY node_id, product_id),
+s AS (
+  SELECT l.node_id, n.parent_node_id AS hub_id, l.product_id, l.stock, p.reorder_point_units AS rp,
+    l.stock - 2 * p.reorder_point_units AS surplus
+  FROM latest l JOIN dim_node n ON n.node_id = l.node_id AND n.node_type = 'darkstore'
+  JOIN dim_product p ON p.product_id = l.product_id),
+donors AS (
+  SELECT hub_id, product_id, node_id AS donor_id, surplus,
+    row_number() OVER (PARTITION BY hub_id, product_id ORDER BY surplus DESC, node_id) AS r
+  FROM s WHERE surplus >= 20),
+receivers AS (
+  SELECT hub_id, product_id, node_id AS receiver_id,
+    row_number() OVER (PARTITION BY hub_id, product_id ORDER BY stock, node_id) AS r
+  FROM s WHERE stock < rp)
+SELECT d.hub_id, d.product_id, d.donor_id, r.receiver_id, floor(d.surplus * 0.5)::BIGINT AS units
+FROM donors d JOIN receivers r ON r.hub_id = d.hub_id AND r.product_id = d.product_id AND r.r = d.r""")
 
 MORE_SQL = {
     "product_contract": PRODUCT_CONTRACT,
@@ -214,6 +276,9 @@ MORE_SQL = {
     "return_rate_check": RETURN_RATE_CHECK,
     "demand_multiplier": DEMAND_MULTIPLIER,
     "stock_ledger": STOCK_LEDGER,
+    "scheduled_snapshots": SCHEDULED_SNAPSHOTS,
+    "expected_demand": EXPECTED_DEMAND,
+    "lateral_rebalance": LATERAL_REBALANCE,
 }
 
 # Every query with a SQL statement, apart from those whose output carries the run time.
