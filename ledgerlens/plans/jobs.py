@@ -35,6 +35,24 @@ def _silver(t: SourceTables, params: Params = DEFAULTS, run_ts: dt.datetime | No
     return sv.silver_events(_bronze(t, params, run_ts).events, params)
 
 
+def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh folder under the shared
+    checkpoint folder and read back, for jobs that read it in several branches:
+    each branch then scans the table instead of recomputing its shuffles."""
+    import os
+    import uuid
+
+    from ledgerlens.session import checkpoint_dir
+
+    path = os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _silver_table(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
+    return _written(t.spark, _silver(t, params), "silver")
+
+
 def _kept_with_cohorts(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
     kept, _ = split_rejects(typed_events(t.scan_events))
     return br.with_cohorts(kept, t.dim_scanner, t.dim_product, t.dim_supplier, params)
@@ -491,7 +509,7 @@ def phantom_replenishment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbound transfers missing from the next stock count."""
     from ledgerlens.operators.detectors import phantom_replenishment
 
-    return phantom_replenishment(_silver(_tables(spark, data_dir)))
+    return phantom_replenishment(_silver_table(_tables(spark, data_dir)))
 
 
 def unmatched_transfers_job(spark: SparkSession, data_dir: str, window_hours: int = 48) -> DataFrame:
@@ -596,12 +614,27 @@ def stock_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_ledger(_silver(_tables(spark, data_dir)))
 
 
+def stock_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported stock against ledger stock per store, product and day."""
+    from ledgerlens.operators.inventory import stock_ledger, stock_reconciliation
+
+    return stock_reconciliation(stock_ledger(_silver(_tables(spark, data_dir))))
+
+
+def worst_missing_stores_job(spark: SparkSession, data_dir: str, top: int = 10, params: Params = DEFAULTS) -> DataFrame:
+    """The stores with the most days without any event (a top-k report)."""
+    from ledgerlens.operators.detectors import missing_node_days, worst_missing_stores
+
+    t = _tables(spark, data_dir)
+    return worst_missing_stores(missing_node_days(_silver(t, params), t.dim_node, params), top)
+
+
 def scheduled_snapshots_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Ledger stock of each store at its scheduled count times."""
     from ledgerlens.operators.inventory import scheduled_snapshots, stock_ledger
 
     t = _tables(spark, data_dir)
-    silver = _silver(t, params)
+    silver = _silver_table(t, params)
     return scheduled_snapshots(stock_ledger(silver, params, with_opening=True), t.dim_node, silver, params)
 
 

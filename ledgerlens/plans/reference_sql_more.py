@@ -2,7 +2,7 @@
 and the demand and return analytics, in the same DuckDB dialect and with the
 same shared fragments as ``reference_sql``."""
 
-from ledgerlens.plans.reference_sql import BRONZE, HIERARCHY, NODES, REFERENCE_SQL, SILVER, STORE_DAYS, _with
+from ledgerlens.plans.reference_sql import BRONZE, HIERARCHY, MISSING_NODE_DAYS, NODES, REFERENCE_SQL, SILVER, STORE_DAYS, _with
 
 
 def _rules(key: str, source: str, rules: list[tuple[str, str]]) -> str:
@@ -264,6 +264,17 @@ receivers AS (
 SELECT d.hub_id, d.product_id, d.donor_id, r.receiver_id, floor(d.surplus * 0.5)::BIGINT AS units
 FROM donors d JOIN receivers r ON r.hub_id = d.hub_id AND r.product_id = d.product_id AND r.r = d.r""")
 
+STOCK_RECONCILIATION = _with(LEDGER, r"""
+SELECT node_id, product_id, CAST(event_timestamp AS DATE) AS stock_date, count(*)::BIGINT AS legs,
+  count(*) FILTER (WHERE reported_stock - ledger_stock <> 0)::BIGINT AS mismatched_legs,
+  max(abs(reported_stock - ledger_stock))::BIGINT AS max_abs_gap,
+  arg_max(reported_stock - ledger_stock, (event_timestamp, COALESCE(event_id, ''), reported_stock - ledger_stock))::BIGINT AS closing_gap
+FROM led WHERE reported_stock IS NOT NULL GROUP BY 1, 2, 3""")
+
+WORST_MISSING_STORES = f"""
+SELECT node_id, count(*)::BIGINT AS missing_days, min(days_open) AS days_open
+FROM ({MISSING_NODE_DAYS}) m GROUP BY node_id ORDER BY missing_days DESC, node_id LIMIT 10"""
+
 MORE_SQL = {
     "product_contract": PRODUCT_CONTRACT,
     "supplier_contract": SUPPLIER_CONTRACT,
@@ -279,6 +290,8 @@ MORE_SQL = {
     "scheduled_snapshots": SCHEDULED_SNAPSHOTS,
     "expected_demand": EXPECTED_DEMAND,
     "lateral_rebalance": LATERAL_REBALANCE,
+    "stock_reconciliation": STOCK_RECONCILIATION,
+    "worst_missing_stores": WORST_MISSING_STORES,
 }
 
 # Every query with a SQL statement, apart from those whose output carries the run time.

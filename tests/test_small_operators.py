@@ -26,3 +26,17 @@ def test_flagged_detail_filters_and_limits(spark):
     assert sorted(r[0] for r in flagged_detail(df, "flag_x", ["event_id"]).collect()) == ["a", "c", "e"]
     top = flagged_detail(df, "flag_x", ["event_id", "v"], n=2, order=["v", "event_id"]).collect()
     assert [r[0] for r in top] == ["e", "c"]
+
+
+def test_csv_round_trip_keeps_dirty_text(spark, tmp_path):
+    import os
+
+    from ledgerlens.sources.schemas import NODE_FEED
+    from ledgerlens.sources.tables import csv_scan, csv_write, read_source
+    from tests.conftest import data_root, normalize
+
+    feed = read_source(spark, os.path.join(data_root(), "odd"), "node_feed")
+    path = str(tmp_path / "node_feed_csv")
+    csv_write(feed, path)
+    back = csv_scan(spark, path, NODE_FEED)
+    assert normalize(back.collect()) == normalize(feed.collect())
