@@ -618,7 +618,7 @@ def stock_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported stock against ledger stock per store, product and day."""
     from ledgerlens.operators.inventory import stock_ledger, stock_reconciliation
 
-    return stock_reconciliation(stock_ledger(_silver(_tables(spark, data_dir))))
+    return stock_reconciliation(stock_ledger(_silver_table(_tables(spark, data_dir))))
 
 
 def worst_missing_stores_job(spark: SparkSession, data_dir: str, top: int = 10, params: Params = DEFAULTS) -> DataFrame:
@@ -788,7 +788,8 @@ def anomaly_summary_job(spark: SparkSession, data_dir: str, params: Params = DEF
     from ledgerlens.operators.repairs import round_precision
 
     t = _tables(spark, data_dir)
-    b = _bronze(t, params).events
+    # Six detectors read bronze; it is written once and scanned by each.
+    b = _written(spark, _bronze(t, params).events, "bronze")
     silver = sv.silver_events(b, params)
     return anomaly_summary(
         bronze=b,

@@ -34,12 +34,15 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, driver_
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when it is unset (a local run) is a fresh folder made under the
-    system temporary directory.
+    Only a local session (``local[...]`` master, as in tests) with the setting
+    unset gets a fresh folder of its own; on a cluster the setting is required,
+    since a machine-local folder would not survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or os.path.abspath(path)
