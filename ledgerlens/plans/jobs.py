@@ -776,7 +776,9 @@ def detector_scorecard_job(spark: SparkSession, data_dir: str, plan=None, pairs:
     t = _tables(spark, data_dir)
     events, _ = _fault_run(t, plan, DEFAULTS, work_dir)
     b = br.bronze_ingest(labelled_events(events), t.dim_scanner, t.dim_product, t.dim_supplier, DEFAULTS, carry=("injected_faults",))
-    scored = ef.out_of_order(b.events.drop("flag_out_of_order"))
+    # The order detector reads the labelled bronze rows in two branches.
+    labelled = _written(spark, b.events.drop("flag_out_of_order"), "labelled-bronze")
+    scored = ef.out_of_order(labelled)
     return detector_scorecard(scored, pairs)
 
 

@@ -31,6 +31,26 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, driver_
     return spark
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings that size the work for a feed of ``input_bytes`` on a cluster.
+
+    File splits and shuffle partitions aim at ``partition_bytes`` each, so a
+    task's share fits executor memory at any feed size; adaptive execution
+    coalesces small shuffle partitions, re-plans joins from measured sizes and
+    splits skewed join partitions at runtime.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -40,3 +40,12 @@ def test_csv_round_trip_keeps_dirty_text(spark, tmp_path):
     csv_write(feed, path)
     back = csv_scan(spark, path, NODE_FEED)
     assert normalize(back.collect()) == normalize(feed.collect())
+
+
+def test_cluster_conf_sizes_partitions_from_the_input():
+    from ledgerlens.session import cluster_conf
+
+    big = cluster_conf(100 * 10**12)
+    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 * 1024 * 1024))
+    assert cluster_conf(10**6)["spark.sql.shuffle.partitions"] == "200"
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
