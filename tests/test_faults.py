@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import faults as fl
 from ledgerlens.operators.audit import detector_scorecard
 from ledgerlens.operators.detectors import price_step_change
+from ledgerlens.operators.event_flags import EVENT_FLAGS
 from ledgerlens.plans import jobs
 from ledgerlens.sources.tables import SourceTables
 from tests.conftest import data_root
@@ -178,3 +179,15 @@ def test_price_step_change_first_day_above_base(spark):
     assert got["P1"]["step_date"] == dt.date(2026, 1, 3) and got["P1"]["revenue_per_unit"] == 12.0
     assert got["P1"]["prev_revenue_per_unit"] == 10.0
     assert got["P3"]["step_date"] == dt.date(2026, 1, 2) and got["P3"]["prev_revenue_per_unit"] is None
+
+
+def test_fault_run_and_scorecard_on_odd_rows(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "odd")
+    report = jobs.fault_injection_run_job(spark, data_dir, work_dir=str(tmp_path / "run")).collect()
+    assert sorted(r["fault_id"] for r in report) == list(range(1, 26))
+    assert all(r["rows_touched"] >= 0 and r["applied"] for r in report)
+    card = {r["fault"]: r for r in jobs.detector_scorecard_job(spark, data_dir, work_dir=str(tmp_path / "card")).collect()}
+    assert set(card) == {f[len("flag_"):] for f in EVENT_FLAGS}
+    for r in card.values():
+        assert r["hit"] <= min(r["injected"], r["flagged"])
+        assert r["recall"] is None or 0.0 <= r["recall"] <= 1.0
