@@ -191,3 +191,22 @@ def test_fault_run_and_scorecard_on_odd_rows(spark, tmp_path):
     for r in card.values():
         assert r["hit"] <= min(r["injected"], r["flagged"])
         assert r["recall"] is None or 0.0 <= r["recall"] <= 1.0
+
+
+def test_count_picks_equal_the_n_smallest_hashes(tables, clean):
+    plan = fl.FaultPlan(faults=("lateral_orphan", "negative_stock", "exact_duplicate", "reverse_logistics_void"))
+    ev = clean.select(*fl.RAW_EVENT_COLUMNS).withColumn("_uid", fl.row_key(fl.RAW_EVENT_COLUMNS))
+    ev = fl._with_context(ev, tables.dim_scanner, tables.dim_product, tables.dim_supplier, tables.dim_node, fl.DEFAULTS)
+    got = {(r["fault"], r["_uid"]) for r in fl._count_candidates(ev, plan).collect()}
+    rows = ev.collect()
+    rules = {
+        "lateral_orphan": (lambda r: r["event_type"] == "lateral_transfer" and (r["source_node"] or "").startswith("DS_"), plan.orphan_n),
+        "negative_stock": (lambda r: r["event_type"] == "snapshot" and r["node_metro"] and r["stock_on_hand"] is not None, plan.negative_stock_n),
+        "exact_duplicate": (lambda r: r["event_type"] == "customer_fulfillment" and r["dev_zone_outbound"], plan.exact_duplicate_n),
+        "reverse_logistics_void": (lambda r: r["event_type"] == "rto_return", plan.void_n),
+    }
+    want = set()
+    for fault, (ok, n) in rules.items():
+        scored = sorted((int(hashlib.md5(f"{plan.seed}:{fault}:{r['_uid']}".encode()).hexdigest()[:8], 16), r["_uid"]) for r in rows if ok(r))
+        want |= {(fault, u) for _, u in scored[:n]}
+    assert got == want
