@@ -32,7 +32,7 @@ NOTICES: tuple[tuple[str, str], ...] = (
 
 @dataclass(frozen=True)
 class ScanParams:
-    window: int = 32  # shingles in a window; windows start at every half, so notices of up to half of it lie whole in one
+    longest: int = 32  # shingles in the longest window; notices over half of it are looked for in parts
     bands: int = 64  # min-hashes, one to a band
     containment: float = 0.8  # part of a notice's shingles that a window has to hold
 
@@ -51,36 +51,44 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, params: ScanParams = Scan
     """The licenses whose notices occur in ``docs (doc_id, text)``.
 
     Returns a row for each document and license found: ``doc_id``, ``license``, ``containment`` (the largest part of a
-    notice's shingles in one window) and ``first_word`` (where the first such window begins, from 0). Longer notices
-    are cut into parts of half a window, and each part can be found. Documents without a notice, null and empty texts
-    give no row; rows that repeat a doc_id are reported once. The notices are a small table that every task holds.
+    notice's shingles in one window) and ``first_word`` (where that window begins, from 0). Of notices that differ in a
+    word or two only the one that fits a place best is reported. Documents without a notice, null and empty texts give
+    no row; rows that repeat a doc_id are reported once. The notices are a small table that every task holds.
+
+    A window has two to four times the shingles of the notices looked for in it, and windows begin at every half, so
+    some window holds the whole notice and at least a quarter of their shingles agree. One of 64 min-hashes then agrees
+    with a probability of over 0.99999998.
     """
-    half = params.window // 2
+    half = params.longest // 2
     whole = notices.select("license", F.array_distinct(shingle_hashes(F.col("notice"))).alias("shingles")).where(F.size("shingles") > 0)
     parts = whole.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("shingles"), F.lit(half))))
-    parts = parts.select("license", F.expr(f"slice(shingles, at, {half})").alias("shingles"))
-    banded = parts.select("license", F.col("shingles").alias("wanted"), F.posexplode(_min_hashes(F.col("shingles"), params.bands)).alias("band", "least"))
-
-    # A window can only share a min-hash with a notice if it holds the shingle behind it, so windows without any
-    # shingle of a notice are left out before their min-hashes are worked out. That loses no match.
-    known = parts.agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("known"))
+    parts = parts.select("license", F.expr(f"slice(shingles, at, {half})").alias("wanted"))
+    parts = parts.withColumn("width", F.expr("cast(2 * pow(2, ceil(log2(size(wanted)))) as int)"))
+    banded = parts.select("license", "wanted", "width", F.posexplode(_min_hashes(F.col("wanted"), params.bands)).alias("band", "least"))
+
+    # A window shares a min-hash with a notice only if it holds the shingle behind it, so only windows around shingles
+    # of notices are formed. That loses no match.
+    known = parts.agg(F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("known"), F.collect_set("width").alias("widths"))
+    places = "filter(transform(own, (s, i) -> if(array_contains(known, s), i, null)), i -> i is not null)"
+    starts = "array(place - place % (width div 2), greatest(0, place - place % (width div 2) - width div 2))"
     windows = (
         docs.select("doc_id", shingle_hashes(F.col("text")).alias("own"))
         .join(F.broadcast(known))
         .where(F.arrays_overlap("own", "known"))
-        .withColumn("first_word", F.explode(F.sequence(F.lit(0), F.greatest(F.size("own") - 1, F.lit(0)), F.lit(half))))
-        .select("doc_id", "first_word", "known", F.expr(f"slice(own, first_word + 1, {params.window})").alias("held"))
-        .where(F.arrays_overlap("held", "known"))
+        .withColumn("width", F.explode("widths"))
+        .withColumn("first_word", F.explode(F.expr(f"array_distinct(flatten(transform({places}, place -> {starts})))")))
+        .select("doc_id", "first_word", "width", F.expr("slice(own, first_word + 1, width)").alias("held"))
     )
-    met = windows.select("doc_id", "first_word", "held", F.posexplode(_min_hashes(F.col("held"), params.bands)).alias("band", "least"))
+    met = windows.select("*", F.posexplode(_min_hashes(F.col("held"), params.bands)).alias("band", "least"))
     share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
-    matches = met.join(F.broadcast(banded), ["band", "least"]).withColumn("containment", share).where(F.col("containment") >= params.containment)
-    # Notices that differ in a word share most shingles: of those at one place, the one that fits best counts.
-    better = F.expr("filter(seen, a -> not exists(seen, b -> b.containment > a.containment and arrays_overlap(a.wanted, b.wanted)))")
+    best = F.max(F.struct("containment", (-F.col("first_word")).alias("place"))).alias("best")
+    matches = met.join(F.broadcast(banded), ["width", "band", "least"]).withColumn("containment", share)
+    matches = matches.where(F.col("containment") >= params.containment).groupBy("doc_id", "license", "wanted").agg(best)
+    fits_better = f"b.containment > a.containment and arrays_overlap(a.wanted, b.wanted) and abs(a.place - b.place) < {params.longest}"
     return (
-        matches.groupBy("doc_id", "first_word")
-        .agg(F.collect_set(F.struct("license", "containment", "wanted")).alias("seen"))
-        .select("doc_id", "first_word", F.inline(better))
+        matches.groupBy("doc_id")
+        .agg(F.collect_list(F.struct("license", "wanted", "best.*")).alias("seen"))
+        .select("doc_id", F.inline(F.expr(f"filter(seen, a -> not exists(seen, b -> {fits_better}))")))
         .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+        .agg(F.max("containment").alias("containment"), F.min(-F.col("place")).alias("first_word"))
     )

@@ -29,7 +29,7 @@ class MixParams:
     repeats: float = 2.0  # no source and no document is taken more often than this; a whole number
     slots: int = 1 << 18  # slots of a mix, about, as long as blocks stay under block_words
     block_words: int = 4096
-    rows: int = 4096  # documents that are ordered in one step
+    rows: int = 1024  # documents that are ordered in one step
 
 
 def mix_targets(sizes: dict[str | None, int], params: MixParams = MixParams()) -> dict[str | None, float]:
