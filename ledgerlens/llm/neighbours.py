@@ -3,8 +3,8 @@
 Vectors are turned by learned rotations and reduced to the signs of their components. A code is cut into substrings,
 and each block of vectors keeps one index per substring. If two codes differ in at most r bits, some substring of theirs
 differs in at most r divided by the number of substrings (pigeonhole), so looking up the near values of each substring
-finds every code within r bits. These are ranked by their exact cosine. The radius then grows until the angle to the
-last neighbour found makes a nearer vector outside of it unlikely.
+finds every code within r bits. These are ranked by their exact cosine. The first radius holds enough neighbours; it then
+grows until the angle to the last neighbour found makes a nearer vector outside of it unlikely.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ class SearchParams:
     rotations: int = 4  # each gives a bit for every dimension
     sample_rows: int = 4_000  # vectors that the rotations are learned from, at most
     steps: int = 20
-    start: int = 8  # first radius, in bits
+    pilot: int = 512  # codes of a block that are compared outright, to choose the first radius
     spread: float = 2.0  # standard deviations between the expected distance of a neighbour and the last radius
     block: int = 8_192  # vectors in a block
     queries: int = 2_048  # queries that are taken through a block together
@@ -81,7 +81,9 @@ class MultiIndex:
 
     def nearest(self, query_id: int, query: np.ndarray, code: np.ndarray, params: SearchParams) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the nearest rows, nearest first, ties to the smaller id; never the query's own id."""
-        norm, radius = np.sqrt(np.einsum("i,i->", query, query)), params.start
+        norm = np.sqrt(np.einsum("i,i->", query, query))
+        pilot = np.sort(np.bitwise_count(self.codes[: params.pilot] ^ code).sum(1, dtype=np.int64))
+        radius = int(pilot[params.neighbours]) if len(pilot) > params.neighbours else self.bits
         while True:
             rows = self.within(code, radius)
             rows = rows[self.ids[rows] != query_id]
@@ -89,9 +91,6 @@ class MultiIndex:
             best = np.lexsort((self.ids[rows], -cosines))[: params.neighbours]
             if radius >= self.bits:
                 break
-            if len(best) < params.neighbours:
-                radius = min(self.bits, 2 * radius)
-                continue
             part = np.arccos(np.clip(cosines[best[-1]], -1, 1)) / np.pi
             needed = self.bits * part + params.spread * np.sqrt(self.bits * part * (1 - part))
             if radius >= needed:
