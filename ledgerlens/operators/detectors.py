@@ -357,39 +357,55 @@ def arrival_class(params: Params = DEFAULTS) -> F.Column:
     return F.when(lag > 48, F.lit("very_late")).when(lag > 24, F.lit("late")).otherwise(F.lit("on_time"))
 
 
-def write_sales_by_arrival(silver: DataFrame, path: str) -> None:
-    """Write sales partitioned by arrival class, so very late uploads sit in their own partition."""
-    s = silver.filter(F.col("event_type") == SALE).withColumn("arrival_class", arrival_class())
-    s.write.mode("overwrite").partitionBy("arrival_class").parquet(path)
-
-
-def price_step_change(sales: DataFrame, products: DataFrame, revenue_col: str = "revenue", tolerance: float = 0.0) -> DataFrame:
-    """First date on which a product's revenue per unit steps above its base price.
-
-    ``sales`` needs ``product_id``, ``event_timestamp``, ``units_sold`` and a
-    revenue column.  Revenue per unit is taken per product and calendar day
-    (sum of revenue over sum of units, days without units left out).  A step is
-    a day above ``base_price * (1 + tolerance)`` whose previous sale day was not
-    above it (or that has no previous sale day); one row per product with a
-    step: the first such day, its revenue per unit and the day before's.  The
-    daily table is one row per product and day, so the ordered window is small.
+def sales_by_arrival(silver: DataFrame) -> DataFrame:
+    """Sales with their ``arrival_class``, the column to partition by so that very late uploads lie apart."""
+    return silver.filter(F.col("event_type") == SALE).withColumn("arrival_class", arrival_class())
+
+
+def price_step_change(invoices: DataFrame, products: DataFrame, ratio: float = 1.10) -> DataFrame:
+    """First date on which a product's revenue per unit steps above ``ratio`` times its base price.
+
+    Copies of an invoice line count once; lines without units or revenue are left out. Revenue per unit is taken per
+    product and day over all stores. A step is a day above the limit whose previous day with lines was not, so a
+    product's first day is never one.
     """
-    daily = (
-        sales.filter(F.col("units_sold") > 0)
-        .groupBy("product_id", F.to_date("event_timestamp").alias("sale_date"))
-        .agg(F.sum(revenue_col).alias("revenue"), F.sum("units_sold").alias("units"))
-        .withColumn("revenue_per_unit", F.try_divide(F.col("revenue").cast("double"), F.col("units").cast("double")))
-    )
-    prices = products.groupBy("product_id").agg(F.min("base_price").alias("base_price"))
-    d = daily.join(prices, "product_id")
-    w = Window.partitionBy("product_id").orderBy("sale_date")
-    limit = F.col("base_price") * F.lit(1.0 + tolerance)
-    d = d.withColumn("prev_revenue_per_unit", F.lag("revenue_per_unit").over(w))
-    above = F.coalesce(F.col("revenue_per_unit") > limit, F.lit(False))
-    was_above = F.coalesce(F.col("prev_revenue_per_unit") > limit, F.lit(False))
-    steps = d.filter(above & ~was_above)
-    first = Window.partitionBy("product_id").orderBy("sale_date")
-    return (
-        steps.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1)
-        .select("product_id", "base_price", F.col("sale_date").alias("step_date"), "revenue_per_unit", "prev_revenue_per_unit")
+    lines = invoices.filter((F.col("units_billed") > 0) & F.col("revenue").isNotNull()).dropDuplicates(["invoice_line_id"])
+    daily = lines.groupBy("product_id", F.to_date("billed_at").alias("step_date")).agg(
+        (F.sum("revenue") / F.sum("units_billed")).alias("unit_revenue")
+    )
+    w = Window.partitionBy("product_id").orderBy("step_date")
+    d = daily.join(products.select("product_id", "base_price"), "product_id").withColumn("unit_revenue_before", F.lag("unit_revenue").over(w))
+    limit = F.lit(ratio) * F.col("base_price")
+    steps = d.filter((F.col("unit_revenue") > limit) & (F.col("unit_revenue_before") <= limit))
+    first = F.min(F.struct("step_date", "base_price", "unit_revenue_before", "unit_revenue")).alias("first")
+    return steps.groupBy("product_id").agg(first).select("product_id", "first.*")
+
+
+def midnight_share(bronze: DataFrame) -> DataFrame:
+    """Each scanner's share of events stamped at midnight, and how it compares with the share of all scanners."""
+    timed = bronze.filter(F.col("event_timestamp").isNotNull())
+    at_midnight = F.count_if(F.date_format("event_timestamp", "HH:mm:ss") == "00:00:00")
+    each = timed.groupBy("node_id", "device_id").agg(F.count(F.lit(1)).alias("events"), at_midnight.alias("midnight_events"))
+    whole = each.agg((F.sum("midnight_events") / F.sum("events")).alias("_all"))
+    share = F.col("midnight_events") / F.col("events")
+    return each.crossJoin(whole).select(
+        "node_id", "device_id", "events", "midnight_events", share.alias("midnight_share"),
+        F.try_divide(share, F.col("_all")).alias("lift"),
+    )
+
+
+def snapshot_completeness(silver: DataFrame, nodes: DataFrame, params: Params = DEFAULTS, expected: int = 4) -> DataFrame:
+    """Stock counts seen per store and day against those scheduled, telling missed counts from full blackouts."""
+    snapshot = F.col("event_type") == SNAPSHOT
+    seen = silver.groupBy("node_id", F.to_date("event_timestamp").alias("event_date")).agg(
+        (F.count_distinct(F.when(snapshot, F.col("event_id"))) + F.count_if(snapshot & F.col("event_id").isNull())).alias("_seen"),
+        F.count_if(~F.coalesce(snapshot, F.lit(False))).alias("_other"),
+    )
+    days = expected_store_days(nodes, params).select("node_id", "event_date").join(seen, ["node_id", "event_date"], "left")
+    counts = F.coalesce("_seen", F.lit(0)).cast("int")
+    return days.select(
+        "node_id", "event_date", counts.alias("snapshots"),
+        F.greatest(F.lit(expected) - counts, F.lit(0)).cast("int").alias("missing_snapshots"),
+        F.coalesce("_other", F.lit(0)).cast("bigint").alias("other_events"),
+        F.when(F.col("_seen").isNull(), "blackout").when(counts >= expected, "complete").otherwise("incomplete").alias("status"),
     )

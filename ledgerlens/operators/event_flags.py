@@ -115,14 +115,17 @@ def duplicate_flags(events: DataFrame, params: Params = DEFAULTS, tiebreak: list
         {
             "_nk": group_key(["node_id", "product_id", "event_type"]),
             "_sb": F.floor(F.timestamp_diff("MICROSECOND", epoch, ts) / F.lit(gap_us)),
-            "_self": F.lit(1),
         }
     )
-    # Narrow copy of each timed row into the next bucket: the candidates a first-in-bucket row may follow.
-    cands = base.filter(ts.isNotNull()).select(
-        "_nk", (F.col("_sb") + 1).alias("_sb"), "event_timestamp", F.lit(0).alias("_self")
+    # Each timed row also goes into the next bucket, as a candidate that the first row there may follow. The copy
+    # carries only its keys and time.
+    places = F.when(ts.isNotNull(), F.array(F.lit(1), F.lit(0))).otherwise(F.array(F.lit(1)))
+    u = base.withColumn("_self", F.explode(places))
+    own = F.col("_self") == 1
+    u = u.withColumns(
+        {c: F.when(own, F.col(c)) for c in events.columns if c != "event_timestamp"}
+        | {"_sb": F.when(own, F.col("_sb")).otherwise(F.col("_sb") + 1)}
     )
-    u = base.unionByName(cands, allowMissingColumns=True).repartition("_nk", "_sb")
     w_near = Window.partitionBy("_nk", "_sb").orderBy("event_timestamp", "_self", *tiebreak)
     w_exact = Window.partitionBy("_nk", "_sb", "event_timestamp", "units_sold")
     prev_ts = F.lag("event_timestamp").over(w_near)
@@ -139,8 +142,8 @@ def gst_drift(events: DataFrame, params: Params = DEFAULTS, all_sales: bool = Fa
     """Add ``flag_gst_drift`` (and ``median_units_sold`` when ``all_sales``).
 
     The median of a (node, product) is taken over its sales with a quantity.
-    Only rows that can use it are joined to the medians: XML-feed sales for the
-    flag alone, every sale when the medians are reported.
+    Medians are only taken where they are used: for XML-feed sales for the flag
+    alone, for every sale when the medians are reported.
     """
     is_sale = false_if_null(F.col("event_type") == SALE)
     need = is_sale if all_sales else is_sale & F.col("prod_sftp_xml")
@@ -153,15 +156,14 @@ def gst_drift(events: DataFrame, params: Params = DEFAULTS, all_sales: bool = Fa
         .groupBy(group_key(["node_id", "product_id"]).alias("_gk"))
         .agg(F.median("units_sold").alias("median_units_sold"))
     )
-    needing = d.filter("_need").withColumn("_gk", group_key(["node_id", "product_id"])).join(medians, "_gk", "left")
-    needing = needing.withColumn(
-        "flag_gst_drift",
-        false_if_null(F.col("prod_sftp_xml") & (F.col("units_sold") > F.lit(params.gst_ratio) * F.col("median_units_sold"))),
-    ).drop("_gk")
-    rest = d.filter(~F.col("_need")).withColumns(
-        {"median_units_sold": F.lit(None).cast("double"), "flag_gst_drift": F.lit(False)}
-    )
-    out = needing.unionByName(rest).drop("_need")
+    d = d.withColumn("_gk", group_key(["node_id", "product_id"])).join(medians, "_gk", "left")
+    above = F.col("prod_sftp_xml") & (F.col("units_sold") > F.lit(params.gst_ratio) * F.col("median_units_sold"))
+    out = d.withColumns(
+        {
+            "flag_gst_drift": false_if_null(F.col("_need") & above),
+            "median_units_sold": F.when(F.col("_need"), F.col("median_units_sold")),
+        }
+    ).drop("_gk", "_need")
     return out if all_sales else out.drop("median_units_sold")
 
 

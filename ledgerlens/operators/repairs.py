@@ -11,6 +11,17 @@ from ledgerlens.operators.event_flags import duplicate_flags
 from ledgerlens.params import DEFAULTS, INBOUND, RETURN, SALE, SNAPSHOT, Params
 
 
+def double_converted(params: Params = DEFAULTS) -> F.Column:
+    """Whether the clock of an old-firmware event was converted twice."""
+    return false_if_null(
+        F.col("dev_old_firmware")
+        & ~F.col("dev_dead_clock")
+        & (F.col("event_type") != INBOUND)
+        & ~F.col("flag_midnight_rollover")
+        & (seconds_of_day(F.col("event_timestamp")) < clock_seconds(params.dead_hour_cut))
+    )
+
+
 def double_conversion_repair(silver_with_cohorts: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Move back old-firmware events whose clock was converted twice.
 
@@ -19,13 +30,7 @@ def double_conversion_repair(silver_with_cohorts: DataFrame, params: Params = DE
     rollovers, whose time of day is already lost.
     """
     ts = F.col("event_timestamp")
-    fix = false_if_null(
-        F.col("dev_old_firmware")
-        & ~F.col("dev_dead_clock")
-        & (F.col("event_type") != INBOUND)
-        & ~F.col("flag_midnight_rollover")
-        & (seconds_of_day(ts) < clock_seconds(params.dead_hour_cut))
-    )
+    fix = double_converted(params)
     shift = F.make_dt_interval(F.lit(0), F.lit(params.double_conversion_hours))
     return silver_with_cohorts.select(
         "event_id", "device_id", "event_type", ts.alias("time_before"),
@@ -88,7 +93,8 @@ def exact_dedupe(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(*keys).agg(
         F.min("event_id").alias("event_id"),
         (F.count(F.lit(1)) - 1).alias("copies_dropped"),
-        F.min_by("event_type", F.col("event_id")).alias("event_type"),
+        # Rows without an id come last, so a group that has none still gives one of its types.
+        F.min_by("event_type", F.struct(F.col("event_id").isNull(), "event_id", "event_type")).alias("event_type"),
     ).select(*keys, "event_id", "copies_dropped", "event_type")
 
 

@@ -20,7 +20,7 @@ from ledgerlens.operators.typing import event_lineage, split_rejects, typed_even
 from ledgerlens.params import DEFAULTS, Params
 from ledgerlens.plans import bronze as br
 from ledgerlens.plans import silver as sv
-from ledgerlens.sources.tables import SourceTables
+from ledgerlens.sources.tables import SourceTables, layer_write
 
 
 def _tables(spark: SparkSession, data_dir: str) -> SourceTables:
@@ -49,6 +49,10 @@ def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _layer_root(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerlens"
+
+
 def _silver_table(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
     return _written(t.spark, _silver(t, params), "silver")
 
@@ -395,12 +399,15 @@ def near_dedupe_job(spark: SparkSession, data_dir: str, params: Params = DEFAULT
     return near_dedupe(_bronze(_tables(spark, data_dir), params).events, params)
 
 
-def gap_fill_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """Inferred rows for store-days without events."""
-    from ledgerlens.operators.repairs import fill_gaps
+def gap_fill_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
+    """Inferred rows for store-days without events, also appended to the events in ``silver/events_with_gaps``."""
+    from ledgerlens.operators.repairs import fill_gaps, with_inferred_rows
 
     t = _tables(spark, data_dir)
-    return fill_gaps(_silver(t, params), t.dim_node, params)
+    silver = _silver_table(t, params)
+    inferred = _written(spark, fill_gaps(silver, t.dim_node, params), "gaps")
+    layer_write(with_inferred_rows(silver, inferred), root or _layer_root(spark), "silver", "events_with_gaps")
+    return inferred
 
 
 def gst_deflation_job(spark: SparkSession, data_dir: str, rate: float = 1.18) -> DataFrame:
@@ -543,11 +550,13 @@ def peer_demand_divergence_job(spark: SparkSession, data_dir: str, params: Param
     return peer_demand_divergence(_silver(t, params), t.dim_node, params)
 
 
-def as_known_at_job(spark: SparkSession, data_dir: str, cutoff=None, params: Params = DEFAULTS) -> DataFrame:
-    """Daily sales as known at a cutoff against the final totals."""
-    from ledgerlens.operators.detectors import as_known_at
+def as_known_at_job(spark: SparkSession, data_dir: str, cutoff=None, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
+    """Daily sales as known at the cutoff; the sales go to ``silver/sales_by_arrival``, very late ones in their own partition."""
+    from ledgerlens.operators.detectors import as_known_at, sales_by_arrival
 
-    return as_known_at(_silver(_tables(spark, data_dir), params), cutoff, params)
+    silver = _silver_table(_tables(spark, data_dir), params)
+    layer_write(sales_by_arrival(silver), root or _layer_root(spark), "silver", "sales_by_arrival", ["arrival_class"])
+    return as_known_at(silver, cutoff, params)
 
 
 # ---------------------------------------------------------------- contracts
@@ -685,6 +694,45 @@ def store_hierarchy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_hierarchy(_tables(spark, data_dir).dim_node)
 
 
+def hub_chain_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dark stores of the delivered node feed without a chain to a mother hub."""
+    from ledgerlens.operators.inventory import hub_chain_breaks
+
+    t = _tables(spark, data_dir)
+    return hub_chain_breaks(nd.bronze_nodes(t.node_feed, t.dim_node), t.dim_node)
+
+
+def midnight_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of events stamped at midnight per scanner."""
+    from ledgerlens.operators.detectors import midnight_share
+
+    return midnight_share(_bronze(_tables(spark, data_dir)).events)
+
+
+def snapshot_completeness_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Stock counts seen per store and day against the four scheduled."""
+    from ledgerlens.operators.detectors import snapshot_completeness
+
+    t = _tables(spark, data_dir)
+    return snapshot_completeness(_silver(t, params), t.dim_node, params)
+
+
+def price_step_change_job(spark: SparkSession, data_dir: str, ratio: float = 1.10) -> DataFrame:
+    """First date on which a product's billed revenue per unit steps above its base price."""
+    from ledgerlens.operators.detectors import price_step_change
+
+    return price_step_change(spark.read.parquet(f"{data_dir}/sale_invoice.parquet"), _tables(spark, data_dir).dim_product, ratio)
+
+
+def gold_discrepancies_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Flagged events with everything behind them, written as ``gold/discrepancies``."""
+    from ledgerlens.operators.gold import gold_discrepancies
+
+    t = _tables(spark, data_dir)
+    rows = gold_discrepancies(_silver(t), t.dim_scanner, t.dim_node, t.dim_product, t.dim_supplier)
+    return spark.read.parquet(layer_write(rows, root or _layer_root(spark), "gold", "discrepancies"))
+
+
 # ---------------------------------------------------------------- streaming and layers
 
 def stream_flag_events_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -693,7 +741,7 @@ def stream_flag_events_job(spark: SparkSession, data_dir: str, workspace: str |
 
     t = _tables(spark, data_dir)
     ws = workspace or st.stream_workspace(spark, "stream_flag_events")
-    flagged, _ = st.run_flag_stream(spark, data_dir, t.dim_scanner, t.dim_product, t.dim_supplier, ws, "scan_events.parquet")
+    flagged, _ = st.run_flag_stream(spark, f"{data_dir}/scan_events.parquet", t.dim_scanner, t.dim_product, t.dim_supplier, ws)
     return spark.read.parquet(flagged).select(*st.FLAG_OUTPUT)
 
 
@@ -702,7 +750,7 @@ def stream_dedupe_job(spark: SparkSession, data_dir: str, workspace: str | None
     from ledgerlens.streaming import jobs as st
 
     ws = workspace or st.stream_workspace(spark, "stream_dedupe")
-    return spark.read.parquet(st.run_dedupe_stream(spark, data_dir, ws, "scan_events.parquet")).select(*st.DEDUPE_OUTPUT)
+    return spark.read.parquet(st.run_dedupe_stream(spark, f"{data_dir}/scan_events.parquet", ws)).select(*st.DEDUPE_OUTPUT)
 
 
 def stream_daily_totals_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -711,16 +759,10 @@ def stream_daily_totals_job(spark: SparkSession, data_dir: str, workspace: str |
 
     t = _tables(spark, data_dir)
     ws = workspace or st.stream_workspace(spark, "stream_daily_totals")
-    updates = st.run_daily_totals_stream(spark, data_dir, t.dim_scanner, t.dim_product, t.dim_supplier, ws, "scan_events.parquet")
+    updates = st.run_daily_totals_stream(spark, f"{data_dir}/scan_events.parquet", t.dim_scanner, t.dim_product, t.dim_supplier, ws)
     return st.latest_totals(spark, updates)
 
 
-def _layer_root(spark: SparkSession) -> str:
-    import os
-
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "ledgerlens")
-
-
 def raw_landing_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the eight source tables unchanged in the raw layer; rows per table."""
     from ledgerlens.plans.layers import raw_landing
@@ -737,16 +779,24 @@ def layered_run_job(spark: SparkSession, data_dir: str, root: str | None = None,
 
 # ---------------------------------------------------------------- fault drills and audits
 
+def _clean_events(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
+    from ledgerlens.operators.faults import clean_events
+
+    # The order detector reads bronze in two branches.
+    bronze = _written(t.spark, _bronze(t, params).events, "bronze")
+    return clean_events(br.with_cohorts(bronze, t.dim_scanner, t.dim_product, t.dim_supplier, params), params)
+
+
 def _fault_run(t: SourceTables, plan=None, params: Params = DEFAULTS, work_dir: str | None = None):
     """Corrupted events and nodes from the clean part of the feed.
 
-    The clean table is every bronze row with no flag; the clean node table is
-    the trusted node master.
+    The clean table is every bronze row without known damage; the clean node
+    table is the trusted node master.
     """
     from ledgerlens.operators import faults as fl
 
     plan = plan or fl.FAULT_DEFAULTS
-    clean = fl.clean_events_from_bronze(_bronze(t, params).events)
+    clean = _clean_events(t, params)
     events = fl.inject_event_faults(
         clean, t.dim_scanner, t.dim_product, t.dim_supplier, t.dim_node, t.demand_calendar, plan, params, work_dir
     )
@@ -760,26 +810,26 @@ def fault_injection_run_job(spark: SparkSession, data_dir: str, plan=None, work_
 
     plan = plan or FAULT_DEFAULTS
     events, nodes = _fault_run(_tables(spark, data_dir), plan, DEFAULTS, work_dir)
-    return fault_report(events, nodes, plan)
+    return fault_report(events, nodes)
 
 
 def detector_scorecard_job(spark: SparkSession, data_dir: str, plan=None, pairs: dict | None = None, work_dir: str | None = None) -> DataFrame:
     """Bronze flags against the injected faults: counts, precision and recall per fault.
 
     The corrupted feed goes through the same bronze ingest as real data, with
-    its answer key carried along; the out-of-order flag, which bronze leaves
-    false, is filled in by its detector.
+    its answer key carried along. Bronze leaves the out-of-order flag false;
+    name the column ``detected_out_of_order`` in ``pairs`` to score its detector.
     """
     from ledgerlens.operators.audit import detector_scorecard
     from ledgerlens.operators.faults import labelled_events
 
     t = _tables(spark, data_dir)
     events, _ = _fault_run(t, plan, DEFAULTS, work_dir)
-    b = br.bronze_ingest(labelled_events(events), t.dim_scanner, t.dim_product, t.dim_supplier, DEFAULTS, carry=("injected_faults",))
-    # The order detector reads the labelled bronze rows in two branches.
-    labelled = _written(spark, b.events.drop("flag_out_of_order"), "labelled-bronze")
-    scored = ef.out_of_order(labelled)
-    return detector_scorecard(scored, pairs)
+    labelled = br.bronze_ingest(labelled_events(events), t.dim_scanner, t.dim_product, t.dim_supplier, DEFAULTS, carry=("injected_faults",)).events
+    if "detected_out_of_order" in (pairs or {}).values():
+        labelled = ef.out_of_order(_written(spark, labelled.drop("flag_out_of_order"), "labelled-bronze"))
+        labelled = labelled.withColumnRenamed("flag_out_of_order", "detected_out_of_order").withColumn("flag_out_of_order", F.lit(False))
+    return detector_scorecard(labelled, pairs)
 
 
 def anomaly_summary_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:

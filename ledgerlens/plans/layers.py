@@ -1,15 +1,14 @@
 """Raw, bronze and silver layers written as whole tables.
 
-Every table is written whole with Spark's overwrite mode, so a rerun replaces
-a table instead of appending to it and never doubles it.  A write that stops
-part-way leaves only that one table incomplete; rerunning from its layer
-rewrites it whole, and the layers before it stay as they were.  A layer starts
-only after the one before it has finished.
+Every table is written beside the one it replaces and takes its place when it is
+complete, so a run that stops leaves whole tables, and a rerun never doubles one.
+A layer starts only after the one before it has finished.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import sys
 from dataclasses import dataclass, field
 
@@ -20,7 +19,7 @@ from ledgerlens.operators.nodes import bronze_nodes
 from ledgerlens.params import DEFAULTS, Params
 from ledgerlens.plans.bronze import bronze_ingest, ingestion_log
 from ledgerlens.plans.silver import silver_events
-from ledgerlens.sources.tables import SOURCE_TABLES, read_source
+from ledgerlens.sources.tables import SOURCE_TABLES, layer_write, read_source
 
 LAYERS = ["raw", "bronze", "silver"]
 
@@ -30,14 +29,8 @@ class LayerStepError(RuntimeError):
 
 
 def _publish(spark: SparkSession, df: DataFrame, root: str, layer: str, name: str) -> int:
-    """Write ``df`` as ``<root>/<layer>/<name>`` in one overwrite job and return its row count.
-
-    The row count is read back from the written table, so it counts the rows
-    that were actually committed.
-    """
-    path = f"{root.rstrip('/')}/{layer}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).count()
+    """Replace table ``<root>/<layer>/<name>`` and return its row count, read from the written files."""
+    return spark.read.parquet(layer_write(df, root, layer, name)).count()
 
 
 def raw_landing(spark: SparkSession, source_dir: str, root: str | None = None, tables: list[str] | None = None) -> DataFrame:
@@ -100,7 +93,9 @@ class LayeredRun:
 
     def run(self, layers: list[str] | None = None) -> DataFrame:
         """Run the named layers (default all three) in layer order; returns
-        (layer, table_name, row_count) of every table written."""
+        (layer, table_name, row_count) of every table written. An unknown layer name is an error."""
+        if unknown := set(layers or []) - set(LAYERS):
+            raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}; there are {', '.join(LAYERS)}")
         wanted = [x for x in LAYERS if x in (layers or LAYERS)]
         rows = []
         for layer in wanted:
@@ -109,17 +104,20 @@ class LayeredRun:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """``python -m ledgerlens.plans.layers SOURCE_DIR ROOT [layer ...]``; exit status 1 names the failed step."""
+    """``python -m ledgerlens.plans.layers SOURCE_DIR ROOT [layer ...]``; exit status 1 names the failed step.
+
+    Under ``spark-submit`` it runs in the cluster's session, otherwise in a local one.
+    """
     from ledgerlens.session import local_session
 
     args = list(sys.argv[1:] if argv is None else argv)
     if len(args) < 2:
         print("usage: python -m ledgerlens.plans.layers SOURCE_DIR ROOT [raw|bronze|silver ...]", file=sys.stderr)
         return 2
-    spark = local_session()
+    spark = SparkSession.builder.getOrCreate() if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
     try:
         LayeredRun(spark, args[0], args[1]).run(args[2:] or None).show(truncate=False)
-    except LayerStepError as exc:
+    except (LayerStepError, ValueError) as exc:
         print(str(exc), file=sys.stderr)
         return 1
     return 0

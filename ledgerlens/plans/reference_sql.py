@@ -483,7 +483,7 @@ FROM bronze""")
 
 EXACT_DEDUPE = _with(BRONZE, """
 SELECT node_id, product_id, units_sold, event_timestamp, min(event_id) AS event_id, count(*) - 1 AS copies_dropped,
-  arg_min(event_type, event_id) AS event_type
+  coalesce(arg_min(event_type, event_id), min(event_type)) AS event_type
 FROM bronze GROUP BY node_id, product_id, units_sold, event_timestamp""")
 
 NEAR_DEDUPE = _with(BRONZE, "SELECT event_id, node_id, product_id, event_type, event_timestamp FROM bronze WHERE NOT flag_near_duplicate")

@@ -48,6 +48,8 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) ->
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state that outgrows executor memory goes to disk.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

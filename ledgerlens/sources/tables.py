@@ -9,6 +9,7 @@ instead of appending to it.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,14 +65,23 @@ def csv_write(df: DataFrame, path: str) -> None:
 def layer_write(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> str:
     """Replace table ``name`` of ``layer`` under ``root`` with ``df``; returns its path.
 
-    Overwrite replaces the whole directory in one job, so a rerun after a
-    failure never leaves a table doubled.
+    The rows are written beside the table and take its place only when all of them are there, so a write that stops
+    leaves the old table whole. The replaced table moves to ``<root>/_replaced``, where it stays until you remove it.
     """
-    path = os.path.join(root, layer, name)
-    writer = df.write.mode("overwrite")
+    root, run = root.rstrip("/"), uuid.uuid4().hex[:12]
+    path, fresh, aside = f"{root}/{layer}/{name}", f"{root}/_writing/{layer}-{name}-{run}", f"{root}/_replaced/{layer}-{name}-{run}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(fresh)
+    spark = df.sparkSession
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(path, aside)] if files.exists(at(path)) else []
+    for old, new in [*moves, (fresh, path)]:
+        files.mkdirs(at(new).getParent())
+        if not files.rename(at(old), at(new)):
+            raise OSError(f"cannot move {old} to {new}")
     return path
 
 

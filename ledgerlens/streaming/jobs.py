@@ -7,7 +7,7 @@ instead of adding to it: each input row lands in the result exactly once.
 
 * ``stream_flag_events``: typing, rejection and the 17 row-local flags (a
   stream-static join against the device and product cohorts).
-* ``stream_dedupe``: drops repeated submissions of the same event key.  No
+* ``stream_dedupe``: keeps the first arriving row of each event key.  No
   event-time watermark is used: a single far-future timestamp would move it
   and drop good rows, so the state holds one entry per distinct key (use the
   RocksDB state store for large feeds).
@@ -31,16 +31,19 @@ from ledgerlens.plans.silver import correct_clock_drift, quarantine_timestamps
 from ledgerlens.sources.schemas import SCAN_EVENTS
 
 FLAG_OUTPUT = ["event_id", "node_id", "product_id", "event_timestamp", *ROW_LOCAL_FLAGS, "any_flag"]
+MAX_FILES = 64
 DEDUPE_KEY = ["event_id", "node_id", "product_id", "event_timestamp"]
 DEDUPE_OUTPUT = DEDUPE_KEY + ["event_type", "device_id", "units_sold", "stock_on_hand", "processing_lag_hours"]
 
 
-def read_event_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """The scanner feed as a stream of the Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(SCAN_EVENTS).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def read_event_stream(spark: SparkSession, feed: str, max_files: int = MAX_FILES) -> DataFrame:
+    """The scanner feed as a stream of Parquet files: those arriving in the folder ``feed``, or one file of that name.
+
+    At most ``max_files`` files make up a batch, so a backlog is worked off in steps of bounded size.
+    """
+    # Spark streams from a single file only by a pattern; this one matches just the given name.
+    feed = feed.rstrip("/")
+    return spark.readStream.schema(SCAN_EVENTS).option("maxFilesPerTrigger", max_files).parquet(f"{feed[:-1]}[{feed[-1]}]")
 
 
 def stream_workspace(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -81,12 +84,12 @@ def _batch_writer(outputs: dict[str, tuple[str, callable]]):
 
 def run_flag_stream(
     spark: SparkSession, feed_folder: str, scanners: DataFrame, products: DataFrame, suppliers: DataFrame,
-    workspace: str, pattern: str = "*.parquet", params: Params = DEFAULTS, max_files: int | None = None,
+    workspace: str, params: Params = DEFAULTS, max_files: int = MAX_FILES,
 ) -> tuple[str, str]:
     """Run the flagging stream until the available files are processed; returns
     the (flagged, rejected) sink folders."""
     flagged_path, rejected_path = os.path.join(workspace, "flagged"), os.path.join(workspace, "rejected")
-    s = flag_stream(read_event_stream(spark, feed_folder, pattern, max_files), scanners, products, suppliers, params)
+    s = flag_stream(read_event_stream(spark, feed_folder, max_files), scanners, products, suppliers, params)
     outputs = {
         "flagged": (flagged_path, lambda b: b.filter(F.col("rejection_reason").isNull()).select(*FLAG_OUTPUT)),
         "rejected": (rejected_path, lambda b: b.filter(F.col("rejection_reason").isNotNull()).select(*TYPED_COLUMNS, "rejection_reason")),
@@ -102,19 +105,25 @@ def run_flag_stream(
 
 
 def dedupe_stream(stream: DataFrame) -> DataFrame:
-    """Kept typed rows, one per (event_id, node_id, product_id, event_timestamp)."""
-    kept, _ = split_rejects(typed_events(stream))
-    return kept.dropDuplicates(DEDUPE_KEY).select(*DEDUPE_OUTPUT)
+    """Kept typed rows, the first to arrive of each (event_id, node_id, product_id, event_timestamp).
+
+    Rows arrive in the order of batches, files and rows. The state keeps the first row of each key; a key is passed on
+    only in the batch in which it first appeared.
+    """
+    arrival = F.struct(F.current_timestamp().alias("batch"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    kept, _ = split_rejects(typed_events(stream.withColumn("arrival", arrival), ("arrival",)))
+    first = kept.groupBy(*DEDUPE_KEY).agg(F.min(F.struct("arrival", *DEDUPE_OUTPUT)).alias("first"))
+    return first.where(F.col("first.arrival.batch") == F.current_timestamp()).select(*(F.col(f"first.{c}").alias(c) for c in DEDUPE_OUTPUT))
 
 
-def run_dedupe_stream(spark: SparkSession, feed_folder: str, workspace: str, pattern: str = "*.parquet", max_files: int | None = None) -> str:
+def run_dedupe_stream(spark: SparkSession, feed_folder: str, workspace: str, max_files: int = MAX_FILES) -> str:
+    """Write the first rows of each micro-batch to ``<workspace>/deduped/batch_id=<n>``."""
     sink = os.path.join(workspace, "deduped")
     q = (
-        dedupe_stream(read_event_stream(spark, feed_folder, pattern, max_files))
-        .writeStream.format("parquet")
-        .option("path", sink)
+        dedupe_stream(read_event_stream(spark, feed_folder, max_files))
+        .writeStream.outputMode("update")
+        .foreachBatch(_batch_writer({"deduped": (sink, lambda b: b)}))
         .option("checkpointLocation", os.path.join(workspace, "checkpoint"))
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -139,11 +148,11 @@ def daily_totals_stream(stream: DataFrame, scanners: DataFrame, products: DataFr
 
 def run_daily_totals_stream(
     spark: SparkSession, feed_folder: str, scanners: DataFrame, products: DataFrame, suppliers: DataFrame,
-    workspace: str, pattern: str = "*.parquet", params: Params = DEFAULTS, delay_hours: float = 72.0, max_files: int | None = None,
+    workspace: str, params: Params = DEFAULTS, delay_hours: float = 72.0, max_files: int = MAX_FILES,
 ) -> str:
     """Emit updated day totals per micro-batch to ``<workspace>/updates/batch_id=<n>``."""
     updates = os.path.join(workspace, "updates")
-    agg = daily_totals_stream(read_event_stream(spark, feed_folder, pattern, max_files), scanners, products, suppliers, params, delay_hours)
+    agg = daily_totals_stream(read_event_stream(spark, feed_folder, max_files), scanners, products, suppliers, params, delay_hours)
     q = (
         agg.writeStream.outputMode("update")
         .foreachBatch(_batch_writer({"updates": (updates, lambda b: b)}))

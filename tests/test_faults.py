@@ -26,7 +26,7 @@ def tables(spark):
 
 @pytest.fixture(scope="module")
 def clean(tables):
-    return fl.clean_events_from_bronze(jobs._bronze(tables).events)
+    return jobs._clean_events(tables)
 
 
 def _inject(tables, clean, tmp_path_factory, plan=fl.FAULT_DEFAULTS):
@@ -158,34 +158,40 @@ def test_anomaly_summary_counts_equal_the_detectors(spark):
     assert summary[5]["share"] == pytest.approx(summary[5]["detected_count"] / n)
 
 
-def test_price_step_change_first_day_above_base(spark):
-    ts = dt.datetime
-    sales = spark.createDataFrame(
-        [
-            ("P1", ts(2026, 1, 1, 9), 2, 20.0),
-            ("P1", ts(2026, 1, 2, 9), 1, 10.0),
-            ("P1", ts(2026, 1, 3, 9), 2, 24.0),
-            ("P1", ts(2026, 1, 3, 18), 0, 5.0),
-            ("P1", ts(2026, 1, 4, 9), 1, 13.0),
-            ("P2", ts(2026, 1, 1, 9), 1, 4.0),
-            ("P3", ts(2026, 1, 2, 9), 1, 9.0),
-            ("P3", ts(2026, 1, 5, 9), None, 99.0),
-        ],
-        "product_id string, event_timestamp timestamp_ntz, units_sold bigint, revenue double",
-    )
+def test_price_step_change_needs_a_lower_day_before(spark):
+    def day(n):
+        return dt.datetime(2026, 1, n, 9)
+
+    lines = [
+        (1, "P1", day(1), 2, 20.0), (2, "P1", day(2), 1, 11.0), (3, "P1", day(3), 2, 24.0), (3, "P1", day(3), 2, 24.0),
+        (4, "P1", day(3), 0, 5.0), (5, "P1", day(4), 1, 10.0), (6, "P1", day(5), 1, 13.0),  # 1.1 times the price is no step
+        (7, "P2", day(1), 1, 99.0), (8, "P2", day(2), 1, 99.0),  # above from the first day on
+        (9, "P3", day(1), 1, 8.0), (10, "P3", day(2), None, 99.0), (11, "P3", day(3), 1, None),
+    ]
+    invoices = spark.createDataFrame(lines, "invoice_line_id long, product_id string, billed_at timestamp_ntz, units_billed int, revenue double")
     products = spark.createDataFrame([("P1", 10.0), ("P2", 5.0), ("P3", 8.0)], "product_id string, base_price double")
-    got = {r["product_id"]: r for r in price_step_change(sales, products).collect()}
-    assert set(got) == {"P1", "P3"}
-    assert got["P1"]["step_date"] == dt.date(2026, 1, 3) and got["P1"]["revenue_per_unit"] == 12.0
-    assert got["P1"]["prev_revenue_per_unit"] == 10.0
-    assert got["P3"]["step_date"] == dt.date(2026, 1, 2) and got["P3"]["prev_revenue_per_unit"] is None
+    rows = price_step_change(invoices, products).collect()
+    assert [tuple(r) for r in rows] == [("P1", dt.date(2026, 1, 3), 10.0, 11.0, 12.0)]
+
+
+def test_fault_counts_are_exact_and_equal_rows_do_not_multiply(spark, tables, clean, tmp_path):
+    plan = fl.FaultPlan(faults=("schema_poison_units", "ghost_inventory", "exact_duplicate", "near_duplicate", "lateral_orphan", "sku_migration"))
+    twice = clean.unionByName(clean.filter("event_type = 'lateral_transfer'"))
+    events = fl.inject_event_faults(
+        twice, tables.dim_scanner, tables.dim_product, tables.dim_supplier, tables.dim_node, tables.demand_calendar, plan, work_dir=str(tmp_path)
+    )
+    report = {r["fault"]: r["rows_affected"] for r in fl.fault_report(events, fl.inject_node_faults(tables.dim_node, tables.dim_scanner, plan)).collect()}
+    assert events.count() == twice.count() + report["exact_duplicate"] + report["near_duplicate"]
+    assert report["schema_poison_units"] <= plan.unit_suffix_n and report["ghost_inventory"] <= plan.ghost_n
+    moved = clean.filter((F.col("product_id") == plan.sku_product) & (F.to_date("event_timestamp") < F.lit(plan.sku_cutoff)))
+    assert report["sku_migration"] >= moved.count() > 0
 
 
 def test_fault_run_and_scorecard_on_odd_rows(spark, tmp_path):
     data_dir = os.path.join(data_root(), "odd")
     report = jobs.fault_injection_run_job(spark, data_dir, work_dir=str(tmp_path / "run")).collect()
     assert sorted(r["fault_id"] for r in report) == list(range(1, 26))
-    assert all(r["rows_touched"] >= 0 and r["applied"] for r in report)
+    assert all(r["rows_affected"] >= 0 for r in report)
     card = {r["fault"]: r for r in jobs.detector_scorecard_job(spark, data_dir, work_dir=str(tmp_path / "card")).collect()}
     assert set(card) == {f[len("flag_"):] for f in EVENT_FLAGS}
     for r in card.values():
