@@ -2,13 +2,15 @@
 
 A plain ``Window.partitionBy(keys).orderBy(...)`` puts every row of a key into
 one task.  A store-product pair (or all snapshots of a store, whose product is
-NULL) can hold a large share of the feed, so these helpers first split each key
-into buckets that are monotone in the ordering (by default the calendar day),
-run the window inside each (key, bucket), and stitch the buckets together with
-a small per-bucket summary table: the last row of each bucket for ``lag``, the
-bucket totals for running sums and counts for ranks.  The summaries are tiny
-(one row per key and bucket) and are built with partial aggregation, so no task
-ever holds more than one bucket of one key.
+NULL) can hold a large share of the feed, so these helpers count the rows of
+each key first.  Keys above ``HOT_KEY_ROWS`` are split into buckets that are
+monotone in the ordering (by default the hour); every other key is one bucket.
+The window runs inside each (key, bucket), and a summary table with one row per
+key and bucket stitches the buckets together: the last row of each bucket for
+``lag``, the bucket totals for running sums and counts for ranks.
+
+The helpers read their input several times, so give them a written table or a
+cheap projection of one.
 
 Keys are packed into a struct so that NULL key values group and join as equals
 without rewriting the join condition.
@@ -22,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GK, BK = "_gk", "_bk"
+# A key with more rows than this is split. A task sorts this many rows with ease.
+HOT_KEY_ROWS = 1_000_000
 
 
 def group_key(cols: Sequence[str]) -> Column:
@@ -29,13 +33,37 @@ def group_key(cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def day_bucket(ts: str) -> Column:
-    """Calendar day of a timestamp; NULL times go to a bucket after every day."""
-    return F.coalesce(F.to_date(F.col(ts)), F.lit("9999-12-31").cast("date"))
+def hour_bucket(ts: str) -> Column:
+    """Hour of a timestamp; NULL times go to a bucket after every hour."""
+    return F.coalesce(F.substring(F.col(ts).cast("string"), 1, 13), F.lit("9999-12-31 24"))
+
+
+def _with_keys(df: DataFrame, keys: Sequence[str], bucket: Column, hot_rows: int | None) -> DataFrame:
+    """Add the key and its bucket, which is the same for all rows of a key unless the key is hot.
+
+    There is at most one hot key per ``hot_rows`` rows of input, which bounds the broadcast.
+    """
+    d = df.withColumn(GK, group_key(keys))
+    counts = d.groupBy(GK).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") > (HOT_KEY_ROWS if hot_rows is None else hot_rows)).select(GK, F.lit(True).alias("_hot"))
+    # A struct, because the buckets of the other keys are NULL and have to join as equals.
+    d = d.join(F.broadcast(hot), GK, "left").withColumn(BK, F.struct(F.when(F.col("_hot"), bucket).alias("part")))
+    return d.drop("_hot")
+
 
+def bucket_with_reach(df: DataFrame, ts: str, reach_us: int, untimed: Column, out: str, own: str, width_us: int = 3_600_000_000) -> DataFrame:
+    """Put each row into the time bucket ``out`` and rows near its end also into the next one.
 
-def _with_keys(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    return df.withColumn(GK, group_key(keys)).withColumn(BK, bucket)
+    Within a bucket every row then meets all rows up to ``reach_us`` before it. ``own`` is 1 for a row in its own bucket
+    and 0 for a copy, which the caller drops. Rows without a time are never copied; ``untimed`` spreads them.
+    """
+    start = F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
+    at = F.timestamp_diff("MICROSECOND", start, F.col(ts))
+    bucket, reached = F.floor(at / F.lit(width_us)), F.floor((at + F.lit(reach_us)) / F.lit(width_us))
+    places = F.when(reached > bucket, F.array(F.lit(1), F.lit(0))).otherwise(F.array(F.lit(1)))
+    d = df.withColumn(out, bucket).withColumn(own, F.explode(places))
+    spread = F.lit(-1_000_000) - F.pmod(F.xxhash64(untimed), F.lit(1024))
+    return d.withColumn(out, F.coalesce(F.col(out) + 1 - F.col(own), spread))
 
 
 def previous_row(
@@ -46,20 +74,21 @@ def previous_row(
     bucket: Column,
     prefix: str = "prev_",
     marker: str | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` holding column ``c`` of the row directly before each row,
     ordered by ``order`` (ascending) within ``keys``.  The first row of a key gets
     NULLs.  If ``marker`` is given, a boolean column of that name tells whether a
     previous row exists.  ``bucket`` must not decrease along ``order``, and
     ``order`` should be a total order (end it with a full tie-break)."""
-    d = _with_keys(df, keys, bucket)
+    d = _with_keys(df, keys, bucket, hot_rows)
     w = Window.partitionBy(GK, BK).orderBy(*order)
     d = d.withColumn("_pos", F.row_number().over(w))
     for c in carry:
         d = d.withColumn(f"_lag_{c}", F.lag(c).over(w))
 
     # Last row of every non-empty bucket, then the tail of the bucket before it.
-    order_struct = F.struct(*[o for o in _plain(order)])
+    order_struct = F.struct(*order)
     tails = d.groupBy(GK, BK).agg(F.max_by(F.struct(*carry), order_struct).alias("_tail"))
     wb = Window.partitionBy(GK).orderBy(BK)
     tails = tails.select(GK, BK, F.lag("_tail").over(wb).alias("_ptail"))
@@ -79,10 +108,11 @@ def running_total(
     value: str,
     bucket: Column,
     out: str,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """``out`` = sum of ``value`` over rows of the same key whose ordering values are
     not after this row's (peers included, so equal rows share one total)."""
-    d = _with_keys(df, keys, bucket)
+    d = _with_keys(df, keys, bucket, hot_rows)
     w = Window.partitionBy(GK, BK).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in_bucket", F.sum(value).over(w))
     totals = d.groupBy(GK, BK).agg(F.sum(value).alias("_bucket_total"))
@@ -98,10 +128,11 @@ def order_rank(
     order: Sequence[Column],
     bucket: Column,
     out: str,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """``out`` = 1 + number of rows of the same key strictly before this row in
     ``order`` (SQL ``rank``), computed bucket by bucket."""
-    d = _with_keys(df, keys, bucket)
+    d = _with_keys(df, keys, bucket, hot_rows)
     w = Window.partitionBy(GK, BK).orderBy(*order)
     d = d.withColumn("_rank_in_bucket", F.rank().over(w))
     counts = d.groupBy(GK, BK).agg(F.count(F.lit(1)).alias("_n"))
@@ -113,12 +144,6 @@ def order_rank(
     )
 
 
-def _plain(order: Sequence[Column]) -> list[Column]:
-    """Ordering columns as plain values for the tail pick (ascending, NULLs first,
-    which is also how structs compare)."""
-    return list(order)
-
-
 def last_matching(
     df: DataFrame,
     keys: Sequence[str],
@@ -127,6 +152,7 @@ def last_matching(
     carry: Sequence[str],
     bucket: Column,
     prefix: str = "src_",
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """As-of lookup: ``prefix + c`` = column ``c`` of the last row with
     ``is_source`` true at or before each row in ``order`` within ``keys`` (the row
@@ -136,7 +162,7 @@ def last_matching(
     frame; the last source row of each earlier bucket comes from a small
     per-bucket table carried forward over the buckets.
     """
-    d = _with_keys(df, keys, bucket).withColumn("_is_src", F.coalesce(is_source, F.lit(False)))
+    d = _with_keys(df, keys, bucket, hot_rows).withColumn("_is_src", F.coalesce(is_source, F.lit(False)))
     src = F.when(F.col("_is_src"), F.struct(*carry))
     w = Window.partitionBy(GK, BK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in_bucket", F.last(src, ignorenulls=True).over(w))

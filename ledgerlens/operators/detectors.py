@@ -1,7 +1,7 @@
 """Cross-row detectors: gaps, clock tells, bursts, ledger checks and as-of lookups.
 
-Ordered lookups within a store-product go through the day-bucketed helpers of
-``ledgerlens.functions.windows``, so a hot key is spread over its days.
+Ordered lookups within a store-product go through the bucketed helpers of
+``ledgerlens.functions.windows``, so a hot key is spread over its hours.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import clock_seconds, date_lit, false_if_null, ntz, seconds_of_day
-from ledgerlens.functions.windows import day_bucket, group_key, last_matching, previous_row, running_total
+from ledgerlens.functions.windows import group_key, hour_bucket, last_matching, previous_row, running_total
 from ledgerlens.params import DEFAULTS, INBOUND, LATERAL, RETURN, SALE, SNAPSHOT, Params
 
 
@@ -118,7 +118,7 @@ def ghost_with_context(bronze: DataFrame, k: float = 3.0) -> DataFrame:
     # Inbound rows sort before a sale at the same instant, larger event id last so it wins.
     looked = last_matching(
         u, keys, [F.col("event_timestamp"), F.col("_kind"), F.col("_ib_id")], F.col("_kind") == 0,
-        ["_ib_id", "_ib_ts", "_ib_units"], day_bucket("event_timestamp"), prefix="ctx",
+        ["_ib_id", "_ib_ts", "_ib_units"], hour_bucket("event_timestamp"), prefix="ctx",
     ).filter(F.col("_kind") == 1)
     untimed = cand.filter(F.col("event_timestamp").isNull()).select(
         *cols, *[F.lit(None).cast(t).alias(c) for c, t in (("ctx_ib_id", "string"), ("ctx_ib_ts", "timestamp_ntz"), ("ctx_ib_units", "int"))]
@@ -136,7 +136,7 @@ def return_balance_check(bronze: DataFrame) -> DataFrame:
     d = previous_row(
         d, ["node_id", "product_id"],
         [F.col("event_timestamp"), F.col("event_id"), F.col("event_type"), F.col("stock_on_hand"), F.col("units_rto")],
-        ["stock_on_hand"], day_bucket("event_timestamp"), prefix="_before_", marker="_has_prev",
+        ["stock_on_hand"], hour_bucket("event_timestamp"), prefix="_before_", marker="_has_prev",
     )
     before = F.col("_before_stock_on_hand")
     hit = d.filter(
@@ -158,7 +158,7 @@ def phantom_replenishment(silver: DataFrame) -> DataFrame:
 
     Snapshots cut each node's timeline into segments (t1, t2].  Each movement
     is placed in its segment by a running count of the snapshots before it
-    (bucketed by day), segment movements are summed with a group aggregation,
+    (bucketed by hour where a node is hot), segment movements are summed with a group aggregation,
     and the count gap ``s1 + movement - s2`` is compared with each receipt.
     """
     # A row without a node has no timeline to place it in.
@@ -194,7 +194,7 @@ def phantom_replenishment(silver: DataFrame) -> DataFrame:
     # Movements at the same instant as a snapshot belong to the segment it closes.
     allr = allr.withColumn("_tb", F.coalesce(F.col("_stock"), F.lit(-1)))
     seg = running_total(
-        allr, ["node_id"], [F.col("event_timestamp"), F.col("_kind"), F.col("_tb")], "_snap", day_bucket("event_timestamp"), "_seg"
+        allr, ["node_id"], [F.col("event_timestamp"), F.col("_kind"), F.col("_tb")], "_snap", hour_bucket("event_timestamp"), "_seg"
     )
     # Segment k runs from snapshot k to snapshot k+1; movements with running count k fall in it.
     moves = seg.filter(F.col("_kind") == 0)
@@ -235,7 +235,7 @@ def unmatched_transfers(silver: DataFrame, dispatches: DataFrame, window_hours:
     u = rec.unionByName(dis, allowMissingColumns=True)
     looked = last_matching(
         u, keys, [F.col("event_timestamp"), F.col("_kind")], F.col("_kind") == 0, ["_at"],
-        day_bucket("event_timestamp"), prefix="_last",
+        hour_bucket("event_timestamp"), prefix="_last",
     ).filter(F.col("_kind") == 1)
     lo = F.col("event_timestamp") - F.make_dt_interval(F.lit(0), F.lit(window_hours))
     matched = false_if_null(

@@ -3,14 +3,13 @@
 Row-local flags are pure column expressions.  The cross-row flags are designed
 so that no single task has to hold a whole store-product history:
 
-* duplicates shuffle once on (node, product, type, time bucket), where a bucket
-  is one near-duplicate gap wide; a row's predecessor within the gap is either
-  in its own bucket or is the last row of the bucket before, which is sent
-  along as a narrow candidate row;
+* duplicates shuffle once on (node, product, type, hour); a row's predecessor
+  within the gap is either in its own hour or at the very end of the hour
+  before, whose last rows are sent along;
 * medians use Spark's exact ``median``, whose partial aggregation keeps a value
   -> count map per group, so a hot key collapses to its distinct quantities
   before the shuffle;
-* the out-of-order test uses the day-bucketed ``previous_row``.
+* the out-of-order test uses the bucketed ``previous_row``.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import false_if_null, ntz
-from ledgerlens.functions.windows import day_bucket, group_key, previous_row
+from ledgerlens.functions.windows import bucket_with_reach, group_key, hour_bucket, previous_row
 from ledgerlens.params import DEFAULTS, INBOUND, LATERAL, RETURN, SALE, Params
 
 EVENT_FLAGS = [
@@ -109,23 +108,9 @@ def duplicate_flags(events: DataFrame, params: Params = DEFAULTS, tiebreak: list
     """
     gap_us = int(round(params.near_duplicate_seconds * 1_000_000))
     tiebreak = tiebreak or [c for c in ("event_id", "units_sold", "stock_on_hand", "device_id") if c in events.columns]
-    epoch = F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
     ts = F.col("event_timestamp")
-    base = events.withColumns(
-        {
-            "_nk": group_key(["node_id", "product_id", "event_type"]),
-            "_sb": F.floor(F.timestamp_diff("MICROSECOND", epoch, ts) / F.lit(gap_us)),
-        }
-    )
-    # Each timed row also goes into the next bucket, as a candidate that the first row there may follow. The copy
-    # carries only its keys and time.
-    places = F.when(ts.isNotNull(), F.array(F.lit(1), F.lit(0))).otherwise(F.array(F.lit(1)))
-    u = base.withColumn("_self", F.explode(places))
-    own = F.col("_self") == 1
-    u = u.withColumns(
-        {c: F.when(own, F.col(c)) for c in events.columns if c != "event_timestamp"}
-        | {"_sb": F.when(own, F.col("_sb")).otherwise(F.col("_sb") + 1)}
-    )
+    u = bucket_with_reach(events, "event_timestamp", gap_us, F.col("units_sold"), "_sb", "_self")
+    u = u.withColumn("_nk", group_key(["node_id", "product_id", "event_type"]))
     w_near = Window.partitionBy("_nk", "_sb").orderBy("event_timestamp", "_self", *tiebreak)
     w_exact = Window.partitionBy("_nk", "_sb", "event_timestamp", "units_sold")
     prev_ts = F.lag("event_timestamp").over(w_near)
@@ -178,7 +163,7 @@ def out_of_order(events: DataFrame) -> DataFrame:
         keys=["node_id", "product_id"],
         order=[F.col("event_timestamp"), F.col("event_id"), F.col("row_hash")],
         carry=["event_type", "stock_on_hand"],
-        bucket=day_bucket("event_timestamp"),
+        bucket=hour_bucket("event_timestamp"),
         prefix="_prev_",
     )
     ordered = ordered.withColumn(

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import clock_seconds, date_lit, false_if_null, seconds_of_day
-from ledgerlens.functions.windows import order_rank
-from ledgerlens.operators.event_flags import duplicate_flags
+from ledgerlens.functions.parsing import clock_seconds, false_if_null, seconds_of_day
+from ledgerlens.functions.windows import hour_bucket, order_rank
 from ledgerlens.params import DEFAULTS, INBOUND, RETURN, SALE, SNAPSHOT, Params
 
 
@@ -98,12 +97,10 @@ def exact_dedupe(bronze: DataFrame) -> DataFrame:
     ).select(*keys, "event_id", "copies_dropped", "event_type")
 
 
-def near_dedupe(bronze: DataFrame, params: Params = DEFAULTS) -> DataFrame:
-    """Drop rows under the gap after the previous row of their (node, product, type),
-    gaps taken before anything is dropped, so a chain keeps only its head."""
-    cols = [c for c in bronze.columns if c not in ("flag_near_duplicate", "flag_exact_duplicate")]
-    flagged = duplicate_flags(bronze.select(*cols), params)
-    return flagged.filter(~F.col("flag_near_duplicate")).select(
+def near_dedupe(bronze: DataFrame) -> DataFrame:
+    """Drop rows flagged as sub-second repeats. The flag compares each row with the one before it, dropped or not, so a
+    chain keeps only its head."""
+    return bronze.filter(~F.col("flag_near_duplicate")).select(
         "event_id", "node_id", "product_id", "event_type", "event_timestamp"
     )
 
@@ -151,13 +148,17 @@ def with_inferred_rows(events: DataFrame, inferred: DataFrame) -> DataFrame:
     return base.unionByName(add, allowMissingColumns=True)
 
 
+def deflated(units: F.Column, rate: float) -> F.Column:
+    """A quantity without the tax, rounded half away from zero."""
+    return F.round(units.cast("double") / F.lit(rate), 0).cast("bigint")
+
+
 def deflate_gst(bronze: DataFrame, rate: float = 1.18) -> DataFrame:
     """Flagged sale quantities are divided by the tax rate and rounded half away from zero."""
     f = F.col("flag_gst_drift")
     q = F.col("units_sold")
-    deflated = F.round(q.cast("double") / F.lit(rate), 0).cast("bigint")
     return bronze.select(
-        "event_id", q.alias("units_sold_before"), F.when(f, deflated).otherwise(q).alias("units_sold"), f.alias("gst_deflated")
+        "event_id", q.alias("units_sold_before"), F.when(f, deflated(q, rate)).otherwise(q).alias("units_sold"), f.alias("gst_deflated")
     )
 
 
@@ -168,16 +169,20 @@ def _alias_map(aliases: dict) -> F.Column:
     return F.create_map(*items)
 
 
+def current_sku(aliases: dict) -> tuple[F.Column, F.Column]:
+    """The current id of ``product_id``, and whether the delivered one is retired."""
+    pid = F.col("product_id")
+    if not aliases:
+        return pid, F.lit(False)
+    migrated = false_if_null(pid.isin(list(aliases)))
+    return F.when(migrated, F.try_element_at(_alias_map(aliases), pid)).otherwise(pid), migrated
+
+
 def canonicalize_sku(bronze: DataFrame, aliases: dict | None = None) -> DataFrame:
     """Retired product ids become their current id; ``sku_migrated`` marks them."""
     aliases = DEFAULTS.sku_aliases if aliases is None else aliases
-    pid = F.col("product_id")
-    current = F.try_element_at(_alias_map(aliases), pid) if aliases else F.lit(None).cast("string")
-    migrated = false_if_null(pid.isin(list(aliases))) if aliases else F.lit(False)
-    return bronze.select(
-        "event_id", pid.alias("product_id_raw"), F.when(migrated, current).otherwise(pid).alias("product_id"),
-        migrated.alias("sku_migrated"),
-    )
+    current, migrated = current_sku(aliases)
+    return bronze.select("event_id", F.col("product_id").alias("product_id_raw"), current.alias("product_id"), migrated.alias("sku_migrated"))
 
 
 def sku_history(typed: DataFrame, aliases: dict | None = None) -> DataFrame:
@@ -199,11 +204,15 @@ def sku_history(typed: DataFrame, aliases: dict | None = None) -> DataFrame:
     )
 
 
+def outlier_limit(events: DataFrame, k: float) -> DataFrame:
+    """One row: mean + k sample deviations of all sale quantities."""
+    sales = events.filter((F.col("event_type") == SALE) & F.col("units_sold").isNotNull())
+    return sales.agg((F.avg("units_sold") + F.lit(k) * F.stddev_samp("units_sold")).alias("_th"))
+
+
 def cap_outliers(bronze: DataFrame, k: float = 3.0) -> DataFrame:
     """Sales above mean + k sample deviations of all sales are capped at the floor of that threshold."""
-    sales = bronze.filter((F.col("event_type") == SALE) & F.col("units_sold").isNotNull())
-    th = sales.agg((F.avg("units_sold") + F.lit(k) * F.stddev_samp("units_sold")).alias("_th"))
-    d = bronze.crossJoin(th)
+    d = bronze.crossJoin(outlier_limit(bronze, k))
     capped = false_if_null((F.col("event_type") == SALE) & (F.col("units_sold") > F.col("_th")))
     return d.select(
         "event_id", "event_type", F.col("units_sold").alias("units_sold_before"),
@@ -222,33 +231,38 @@ def floor_stock(bronze: DataFrame) -> DataFrame:
     )
 
 
-def round_precision(df: DataFrame, column: str = "processing_lag_hours", places: int = 2) -> DataFrame:
-    """Values with more decimals than ``places`` are rounded half away from zero.
+def rounded(value: F.Column, places: int) -> tuple[F.Column, F.Column]:
+    """A value with at most ``places`` decimals, rounded half away from zero, and whether that changed it.
 
     A finite double has more than ``places`` decimals exactly when rounding its
     shortest decimal form to ``places`` digits gives a different number, which
     is what Spark's decimal-based ``round`` computes.
     """
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    fix = false_if_null(finite & (F.round(value, places) != value))
+    return F.when(fix, F.round(value, places)).otherwise(value), fix
+
+
+def round_precision(df: DataFrame, column: str = "processing_lag_hours", places: int = 2) -> DataFrame:
+    """Values with more decimals than ``places`` are rounded half away from zero."""
     v = F.col(column).cast("double")
-    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    rounded = F.round(v, places)
-    fix = false_if_null(finite & (rounded != v))
-    return df.select("event_id", v.alias("value_before"), F.when(fix, rounded).otherwise(v).alias("value"), fix.alias("precision_fixed"))
+    value, fix = rounded(v, places)
+    return df.select("event_id", v.alias("value_before"), value.alias("value"), fix.alias("precision_fixed"))
 
 
-def resequence(bronze: DataFrame, id_bucket_chars: int = 11) -> DataFrame:
+def resequence(bronze: DataFrame, id_bucket_chars: int = 8) -> DataFrame:
     """Position of each event within its (node, product) by event time and by
     recording order (event id); ``out_of_sequence`` marks rows where they differ.
 
-    Both ranks are computed bucket by bucket: by day for the time order and by
-    a fixed-length event-id prefix for the recording order (a fixed-length
-    prefix never decreases along the id order).
+    Hot keys are ranked bucket by bucket: by hour for the time order and by a
+    fixed-length event-id prefix for the recording order (a fixed-length prefix
+    never decreases along the id order; 8 characters leave a million ids a bucket).
     """
     ts, eid = F.col("event_timestamp"), F.col("event_id")
     keys = ["node_id", "product_id"]
     d = order_rank(
         bronze, keys, [ts.asc_nulls_last(), eid.asc_nulls_last()],
-        F.coalesce(F.to_date(ts), date_lit("9999-12-31")), "seq_by_time",
+        hour_bucket("event_timestamp"), "seq_by_time",
     )
     id_bucket = F.struct(eid.isNull().alias("n"), F.substring(eid, 1, id_bucket_chars).alias("p"))
     d = order_rank(d, keys, [eid.asc_nulls_last(), ts.asc_nulls_last()], id_bucket, "seq_by_record")

@@ -2,8 +2,9 @@
 
 ``data_dir`` holds one ``<table>.parquet`` per source table.  Jobs are lazy:
 they build the plan and the caller decides when to run it (``write``,
-``collect``).  Jobs that share a layer rebuild it from the sources, so each
-can run on its own.
+``collect``).  Each job builds the layers it needs from the sources, so it can
+run on its own.  To reuse layers that are already written, pass
+``SourceTables(spark, data_dir, layers=root)`` in place of ``data_dir``.
 """
 
 from __future__ import annotations
@@ -23,16 +24,23 @@ from ledgerlens.plans import silver as sv
 from ledgerlens.sources.tables import SourceTables, layer_write
 
 
-def _tables(spark: SparkSession, data_dir: str) -> SourceTables:
-    return SourceTables(spark, data_dir)
+def _tables(spark: SparkSession, data_dir: str | SourceTables) -> SourceTables:
+    return data_dir if isinstance(data_dir, SourceTables) else SourceTables(spark, data_dir)
 
 
 def _bronze(t: SourceTables, params: Params = DEFAULTS, run_ts: dt.datetime | None = None) -> br.BronzeResult:
+    if t.layers:
+        return br.BronzeResult(t.layer("bronze", "events"), t.layer("bronze", "rejected_events"), typed_events(t.scan_events))
     return br.bronze_ingest(t.scan_events, t.dim_scanner, t.dim_product, t.dim_supplier, params, run_ts)
 
 
 def _silver(t: SourceTables, params: Params = DEFAULTS, run_ts: dt.datetime | None = None) -> DataFrame:
-    return sv.silver_events(_bronze(t, params, run_ts).events, params)
+    return t.layer("silver", "events") if t.layers else sv.silver_events(_bronze(t, params, run_ts).events, params)
+
+
+def _kept(t: SourceTables) -> DataFrame:
+    """The rows of bronze with their typed columns only, for jobs that read no flag."""
+    return t.layer("bronze", "events") if t.layers else split_rejects(typed_events(t.scan_events))[0]
 
 
 def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -54,7 +62,15 @@ def _layer_root(spark: SparkSession) -> str:
 
 
 def _silver_table(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
-    return _written(t.spark, _silver(t, params), "silver")
+    return _silver(t, params) if t.layers else _written(t.spark, _silver(t, params), "silver")
+
+
+def _repaired(t: SourceTables, silver: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """Repaired events. The outlier threshold needs all sales, so the rows are written before it is taken."""
+    from ledgerlens.operators.repaired import cap_and_round, repair_values
+
+    rows = repair_values(br.with_cohorts(silver, t.dim_scanner, t.dim_product, t.dim_supplier, params), params)
+    return cap_and_round(_written(t.spark, rows, "repaired"))
 
 
 def _kept_with_cohorts(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
@@ -208,10 +224,6 @@ def supplier_discrepancy_trace_job(spark: SparkSession, data_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- bronze-layer reports
 
-def _bronze_with_cohorts(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
-    return br.with_cohorts(_bronze(t, params).events, t.dim_scanner, t.dim_product, t.dim_supplier, params)
-
-
 def node_flag_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node type: delivered rows, flagged rows, corrupt cities, orphaned parents."""
     from ledgerlens.operators.profiles import node_flag_summary
@@ -389,14 +401,14 @@ def exact_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per store, product, quantity and time."""
     from ledgerlens.operators.repairs import exact_dedupe
 
-    return exact_dedupe(_bronze(_tables(spark, data_dir)).events)
+    return exact_dedupe(_kept(_tables(spark, data_dir)))
 
 
 def near_dedupe_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Bronze rows without sub-second repeats."""
     from ledgerlens.operators.repairs import near_dedupe
 
-    return near_dedupe(_bronze(_tables(spark, data_dir), params).events, params)
+    return near_dedupe(_bronze(_tables(spark, data_dir), params).events)
 
 
 def gap_fill_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
@@ -421,7 +433,7 @@ def sku_canonicalize_job(spark: SparkSession, data_dir: str, aliases: dict | Non
     """Retired product ids replaced by their current id."""
     from ledgerlens.operators.repairs import canonicalize_sku
 
-    return canonicalize_sku(_bronze(_tables(spark, data_dir)).events, aliases)
+    return canonicalize_sku(_kept(_tables(spark, data_dir)), aliases)
 
 
 def sku_history_job(spark: SparkSession, data_dir: str, aliases: dict | None = None) -> DataFrame:
@@ -435,28 +447,28 @@ def outlier_capping_job(spark: SparkSession, data_dir: str, k: float = 3.0) -> D
     """Sale quantities capped at mean + k deviations."""
     from ledgerlens.operators.repairs import cap_outliers
 
-    return cap_outliers(_bronze(_tables(spark, data_dir)).events, k)
+    return cap_outliers(_kept(_tables(spark, data_dir)), k)
 
 
 def stock_floor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative stock set to zero and marked."""
     from ledgerlens.operators.repairs import floor_stock
 
-    return floor_stock(_bronze(_tables(spark, data_dir)).events)
+    return floor_stock(_kept(_tables(spark, data_dir)))
 
 
 def precision_rounding_job(spark: SparkSession, data_dir: str, column: str = "processing_lag_hours", places: int = 2) -> DataFrame:
     """Values with too many decimals rounded."""
     from ledgerlens.operators.repairs import round_precision
 
-    return round_precision(_bronze(_tables(spark, data_dir)).events, column, places)
+    return round_precision(_kept(_tables(spark, data_dir)), column, places)
 
 
 def event_resequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions by event time and by recording order."""
     from ledgerlens.operators.repairs import resequence
 
-    return resequence(_bronze(_tables(spark, data_dir)).events)
+    return resequence(_kept(_tables(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- detectors
@@ -473,21 +485,21 @@ def dead_hour_events_job(spark: SparkSession, data_dir: str, cohort: str = "old_
     """Cohort events in the hours their clock fault shows."""
     from ledgerlens.operators.detectors import dead_hour_events
 
-    return dead_hour_events(_bronze_with_cohorts(_tables(spark, data_dir)), cohort, until)
+    return dead_hour_events(_kept_with_cohorts(_tables(spark, data_dir)), cohort, until)
 
 
 def session_date_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions spanning several calendar dates."""
     from ledgerlens.operators.detectors import session_date_span
 
-    return session_date_span(_bronze(_tables(spark, data_dir)).events)
+    return session_date_span(_kept(_tables(spark, data_dir)))
 
 
 def timestamp_bursts_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Instants with more events from one scanner than it could record."""
     from ledgerlens.operators.detectors import timestamp_bursts
 
-    return timestamp_bursts(_bronze(_tables(spark, data_dir)).events, n)
+    return timestamp_bursts(_kept(_tables(spark, data_dir)), n)
 
 
 def case_multiple_transfers_job(spark: SparkSession, data_dir: str, case_size: int = 24) -> DataFrame:
@@ -495,21 +507,21 @@ def case_multiple_transfers_job(spark: SparkSession, data_dir: str, case_size: i
     from ledgerlens.operators.detectors import case_multiple_transfers
 
     t = _tables(spark, data_dir)
-    return case_multiple_transfers(_bronze(t).events, t.dim_product, t.dim_supplier, case_size)
+    return case_multiple_transfers(_kept(t), t.dim_product, t.dim_supplier, case_size)
 
 
 def ghost_with_context_job(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """Ghost sales with the latest inbound transfer before them."""
     from ledgerlens.operators.detectors import ghost_with_context
 
-    return ghost_with_context(_bronze(_tables(spark, data_dir)).events, k)
+    return ghost_with_context(_kept(_tables(spark, data_dir)), k)
 
 
 def return_balance_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns that the stock does not reflect."""
     from ledgerlens.operators.detectors import return_balance_check
 
-    return return_balance_check(_bronze(_tables(spark, data_dir)).events)
+    return return_balance_check(_kept(_tables(spark, data_dir)))
 
 
 def phantom_replenishment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,7 +536,7 @@ def unmatched_transfers_job(spark: SparkSession, data_dir: str, window_hours: in
     from ledgerlens.operators.detectors import unmatched_transfers
 
     t = _tables(spark, data_dir)
-    return unmatched_transfers(_silver(t), t.dispatch_log, window_hours)
+    return unmatched_transfers(_silver_table(t), t.dispatch_log, window_hours)
 
 
 def sku_succession_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -539,7 +551,7 @@ def zscore_outliers_job(spark: SparkSession, data_dir: str, z: float = 4.0, shar
     from ledgerlens.operators.detectors import zscore_outliers
 
     t = _tables(spark, data_dir)
-    return zscore_outliers(_bronze(t).events, t.dim_product, t.dim_node, z, share)
+    return zscore_outliers(_kept(t), t.dim_product, t.dim_node, z, share)
 
 
 def peer_demand_divergence_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -620,7 +632,7 @@ def stock_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running stock per node and product from signed legs."""
     from ledgerlens.operators.inventory import stock_ledger
 
-    return stock_ledger(_silver(_tables(spark, data_dir)))
+    return stock_ledger(_silver_table(_tables(spark, data_dir)))
 
 
 def stock_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -644,7 +656,8 @@ def scheduled_snapshots_job(spark: SparkSession, data_dir: str, params: Params =
 
     t = _tables(spark, data_dir)
     silver = _silver_table(t, params)
-    return scheduled_snapshots(stock_ledger(silver, params, with_opening=True), t.dim_node, silver, params)
+    ledger = _written(spark, stock_ledger(silver, params, with_opening=True), "ledger")
+    return scheduled_snapshots(ledger, t.dim_node, silver, params)
 
 
 def expected_demand_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, uplift: bool = False) -> DataFrame:
@@ -668,7 +681,7 @@ def return_rate_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.operators.inventory import return_rate_check
 
     t = _tables(spark, data_dir)
-    return return_rate_check(_bronze(t).events, t.dim_product)
+    return return_rate_check(_kept(t), t.dim_product)
 
 
 def lateral_rebalance_job(spark: SparkSession, data_dir: str, min_surplus: int = 20, share: float = 0.5) -> DataFrame:
@@ -706,7 +719,7 @@ def midnight_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of events stamped at midnight per scanner."""
     from ledgerlens.operators.detectors import midnight_share
 
-    return midnight_share(_bronze(_tables(spark, data_dir)).events)
+    return midnight_share(_kept(_tables(spark, data_dir)))
 
 
 def snapshot_completeness_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -721,7 +734,8 @@ def price_step_change_job(spark: SparkSession, data_dir: str, ratio: float = 1.1
     """First date on which a product's billed revenue per unit steps above its base price."""
     from ledgerlens.operators.detectors import price_step_change
 
-    return price_step_change(spark.read.parquet(f"{data_dir}/sale_invoice.parquet"), _tables(spark, data_dir).dim_product, ratio)
+    t = _tables(spark, data_dir)
+    return price_step_change(t.sale_invoice, t.dim_product, ratio)
 
 
 def gold_discrepancies_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -733,6 +747,59 @@ def gold_discrepancies_job(spark: SparkSession, data_dir: str, root: str | None
     return spark.read.parquet(layer_write(rows, root or _layer_root(spark), "gold", "discrepancies"))
 
 
+def repaired_events_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
+    """Silver events with every value repair applied and repeats removed, written as ``gold/repaired_events``."""
+    t = _tables(spark, data_dir)
+    return spark.read.parquet(layer_write(_repaired(t, _silver(t, params), params), root or _layer_root(spark), "gold", "repaired_events"))
+
+
+def gold_run_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
+    """Build the gold tables ``discrepancies``, ``sales`` and ``sku_history``; rows written per table and partition."""
+    from ledgerlens.operators.gold import gold_discrepancies, gold_sales
+    from ledgerlens.operators.repairs import sku_history
+
+    t = _tables(spark, data_dir)
+    silver = _silver_table(t, params)
+    builds = {
+        "discrepancies": gold_discrepancies(silver, t.dim_scanner, t.dim_node, t.dim_product, t.dim_supplier),
+        "sales": gold_sales(_repaired(t, silver, params), params),
+        "sku_history": sku_history(typed_events(t.scan_events), params.sku_aliases),
+    }
+    rows = []
+    for name, df in builds.items():
+        parts = ["arrival"] if name == "sales" else None
+        table = spark.read.schema(df.schema).parquet(layer_write(df, root or _layer_root(spark), "gold", name, parts))
+        if parts:
+            found = {r.arrival: r["count"] for r in table.groupBy("arrival").count().collect()}
+            rows += [(name, part, found.get(part, 0)) for part in ("late", "regular")]
+        else:
+            rows.append((name, "all", table.count()))
+    return spark.createDataFrame(rows, "table_name string, partition_name string, row_count bigint")
+
+
+def invoice_reconciliation_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Reported sales against billed lines, per event id; only what does not agree."""
+    from ledgerlens.operators.billing import invoice_reconciliation
+
+    t = _tables(spark, data_dir)
+    return invoice_reconciliation(_repaired(t, _silver(t, params), params), t.sale_invoice, t.dim_product)
+
+
+def event_time_recovery_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The day, and where possible the time, of every event from its clock or its session."""
+    from ledgerlens.operators.repaired import event_time_recovery
+
+    return event_time_recovery(_silver(_tables(spark, data_dir), params))
+
+
+def baseline_demand_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Daily units per store and product without the spike days that a throttled feed hid."""
+    from ledgerlens.operators.inventory import baseline_demand
+
+    t = _tables(spark, data_dir)
+    return baseline_demand(_repaired(t, _silver(t, params), params), t.demand_calendar, params)
+
+
 # ---------------------------------------------------------------- streaming and layers
 
 def stream_flag_events_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -741,7 +808,7 @@ def stream_flag_events_job(spark: SparkSession, data_dir: str, workspace: str |
 
     t = _tables(spark, data_dir)
     ws = workspace or st.stream_workspace(spark, "stream_flag_events")
-    flagged, _ = st.run_flag_stream(spark, f"{data_dir}/scan_events.parquet", t.dim_scanner, t.dim_product, t.dim_supplier, ws)
+    flagged, _ = st.run_flag_stream(spark, f"{t.data_dir}/scan_events.parquet", t.dim_scanner, t.dim_product, t.dim_supplier, ws)
     return spark.read.parquet(flagged).select(*st.FLAG_OUTPUT)
 
 
@@ -749,8 +816,9 @@ def stream_dedupe_job(spark: SparkSession, data_dir: str, workspace: str | None
     """The event feed read as a file stream without repeated submissions."""
     from ledgerlens.streaming import jobs as st
 
+    t = _tables(spark, data_dir)
     ws = workspace or st.stream_workspace(spark, "stream_dedupe")
-    return spark.read.parquet(st.run_dedupe_stream(spark, f"{data_dir}/scan_events.parquet", ws)).select(*st.DEDUPE_OUTPUT)
+    return spark.read.parquet(st.run_dedupe_stream(spark, f"{t.data_dir}/scan_events.parquet", ws)).select(*st.DEDUPE_OUTPUT)
 
 
 def stream_daily_totals_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -759,7 +827,7 @@ def stream_daily_totals_job(spark: SparkSession, data_dir: str, workspace: str |
 
     t = _tables(spark, data_dir)
     ws = workspace or st.stream_workspace(spark, "stream_daily_totals")
-    updates = st.run_daily_totals_stream(spark, f"{data_dir}/scan_events.parquet", t.dim_scanner, t.dim_product, t.dim_supplier, ws)
+    updates = st.run_daily_totals_stream(spark, f"{t.data_dir}/scan_events.parquet", t.dim_scanner, t.dim_product, t.dim_supplier, ws)
     return st.latest_totals(spark, updates)
 
 

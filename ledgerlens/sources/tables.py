@@ -86,16 +86,28 @@ def layer_write(df: DataFrame, root: str, layer: str, name: str, partition_by: l
 
 
 class SourceTables:
-    """Lazy accessor for the source tables of one data folder."""
+    """Lazy accessor for the source tables of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    ``layers`` names a folder where ``ledgerlens.plans.layers`` has built the layers from these tables. Jobs then read
+    bronze and silver from there instead of building them again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", layers: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.layers = layers.rstrip("/") if layers else None
 
     def read(self, name: str) -> DataFrame:
         return read_source(self.spark, self.data_dir, name, self.fmt)
 
+    def layer(self, layer: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.layers}/{layer}/{name}")
+
+    @cached_property
+    def sale_invoice(self) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.data_dir, "sale_invoice.parquet"))
+
     @cached_property
     def scan_events(self) -> DataFrame:
         return self.read("scan_events")

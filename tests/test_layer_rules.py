@@ -14,7 +14,7 @@ from ledgerlens.operators.repairs import exact_dedupe
 from ledgerlens.plans import jobs
 from ledgerlens.plans.layers import LayeredRun, main
 from ledgerlens.sources.schemas import SCAN_EVENTS
-from ledgerlens.sources.tables import layer_write
+from ledgerlens.sources.tables import SourceTables, layer_write
 from ledgerlens.streaming import jobs as st
 from tests.conftest import data_root, normalize
 
@@ -128,3 +128,25 @@ def test_the_first_arriving_copy_is_kept(spark, tmp_path):
         rows.withColumn("stock_on_hand", F.lit(number).cast("long")).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
     first = spark.read.parquet(st.run_dedupe_stream(spark, str(tmp_path / "feed"), str(tmp_path / "ws"), max_files=1))
     assert first.count() == rows.count() and {r.stock_on_hand for r in first.collect()} == {0}
+
+
+def test_jobs_read_written_layers_when_their_folder_is_named(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    LayeredRun(spark, data_dir, str(tmp_path)).run()
+    feed = SourceTables(spark, data_dir, layers=str(tmp_path))
+    for job in (jobs.firmware_attribution_job, jobs.stock_reconciliation_job, jobs.exact_dedupe_job):
+        assert normalize(job(spark, feed).collect()) == normalize(job(spark, data_dir).collect())
+    assert "scan_events" not in jobs.firmware_attribution_job(spark, feed)._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_gold_run_replaces_its_tables_and_keeps_the_old_one_when_a_build_fails(spark, tmp_path, monkeypatch):
+    data_dir, root = os.path.join(data_root(), "sf0.001"), str(tmp_path)
+    first = normalize(jobs.gold_run_job(spark, data_dir, root=root).collect())
+    assert normalize(jobs.gold_run_job(spark, data_dir, root=root).collect()) == first
+    sales = spark.read.parquet(f"{root}/gold/sales")
+    assert {("sales", r.arrival, str(r["count"])) for r in sales.groupBy("arrival").count().collect()} == {r for r in first if r[0] == "sales"}
+    broken = lambda repaired, params: repaired.withColumn("arrival", F.raise_error(F.lit("stopped")).cast("string"))
+    monkeypatch.setattr("ledgerlens.operators.gold.gold_sales", broken)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.gold_run_job(spark, data_dir, root=root)
+    assert spark.read.parquet(f"{root}/gold/sales").count() == sales.count()
