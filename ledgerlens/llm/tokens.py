@@ -14,7 +14,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> tiktoken.Encoding:
-    """The encoder of a vocabulary file. Special tokens are ordinary text to it, so no text can inject one."""
+    """The encoder of a vocabulary file."""
     with open(path, encoding="utf-8") as f:
         return make_encoder(f.read())
 
@@ -23,13 +23,14 @@ def load_encoder(path: str) -> tiktoken.Encoding:
 def make_encoder(vocabulary: str) -> tiktoken.Encoding:
     """An encoder from the JSON text of a vocabulary; its ids rank the merges, so the ids are all it needs."""
     parsed = json.loads(vocabulary)
-    special = {token["content"] for token in parsed["added_tokens"]}
+    special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
     # The format writes printable bytes as themselves and all others as the characters from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
     ranks = {bytes(byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(text: str | None, encoder: tiktoken.Encoding) -> np.ndarray:
-    return np.array(encoder.encode_ordinary(text or ""), dtype="<u4")
+    """The ids of a text, none for null. The name of a special token gets that token's id, as the vocabulary says."""
+    return np.array(encoder.encode(text or "", allowed_special="all"), dtype="<u4")

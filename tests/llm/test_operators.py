@@ -14,7 +14,7 @@ import pytest
 from ledgerlens.llm import chat, language, licenses, mixing, near_duplicates, neighbours, packing, toxicity, urls
 from ledgerlens.llm.fingerprints import containment, distinct_shingles, fingerprint, merged, resemblance
 from ledgerlens.llm.graph import components
-from ledgerlens.llm.tokens import load_encoder
+from ledgerlens.llm.tokens import load_encoder, token_ids
 from ledgerlens.llm.words import shingles
 from pyspark.sql import functions as F
 
@@ -143,7 +143,7 @@ def test_packing_keeps_every_token(spark):
     encoder = load_encoder(vocabulary)
     rows = packing.pack_documents(documents(spark, texts), vocabulary, packing.PackParams(capacity=256)).collect()
     for doc_id, text in enumerate(texts):
-        ids = np.array([*encoder.encode_ordinary(text or ""), 0], dtype="<u4")
+        ids = np.append(token_ids(text, encoder), np.uint32(0))
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.piece)
         assert [r.start for r in own] == [sum(r.length for r in own[:k]) for k in range(len(own))]
         assert sum(r.length for r in own) == len(ids) and len(own) == -(-len(ids) // 256)
@@ -160,9 +160,8 @@ def test_encoder_equals_the_tokenizers_library():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    for text in [t for t in ODD_TEXTS if t] + ["<|endoftext|> it's\r\n\u2028 \u00a0x  1234 ½ don't"]:
-        assert plain.encode(text, add_special_tokens=False).ids == load_encoder(path).encode_ordinary(text)
+    for text in [t for t in ODD_TEXTS if t] + ["it's\r\n\u2028 \u00a0x  1234 ½ don't", "a  <|endoftext|> b<|endoftext|>\n", "<|endoftext"]:
+        assert plain.encode(text, add_special_tokens=False).ids == token_ids(text, load_encoder(path)).tolist()
 
 
 def test_mix_targets_share_out_what_exceeds_the_cap():
