@@ -86,8 +86,8 @@ def _sigmoid(x):
 def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
     """Fit on documents ``(doc_id, text)`` with labels ``(doc_id, toxic)``.
 
-    At most ``sample_rows`` labelled documents take part, those whose hashed ids are smallest; their texts stream
-    through one task in a fixed order, so reruns give the same model. Null labels are left out; of several labels
+    At most ``sample_rows`` labelled documents take part, those whose hashed ids are smallest. Their features are
+    found in parallel and then stream through one task in a fixed order, so reruns give the same model. Null labels are left out; of several labels
     for one id the highest counts. Without any labelled document every score is one half.
     """
     chosen = (
@@ -102,21 +102,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rounds = F.explode(F.sequence(F.lit(1), F.lit(params.passes))).alias("round")
 
+    def features(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in columns:
+            found = ([slots for _, slots in _features([text], params)] for text in texts)
+            yield pd.Series([np.unique(np.concatenate(own)).astype(np.int32) if own else np.zeros(0, np.int32) for own in found], dtype=object)
+
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = _Ftrl(params)
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"], strict=True):
-                found = [slots for _, slots in _features([text], params)]
-                state.learn(np.unique(np.concatenate(found)).astype(np.int64) if found else np.zeros(0, np.int64), label)
+            for own, label in zip(batch["features"], batch["label"], strict=True):
+                state.learn(own, label)
         w = state.weights(slice(None))
         kept = np.flatnonzero(w)
         yield pd.DataFrame({"slot": kept, "weight": w[kept]})
 
     rows = (
-        sample.select(rounds, "draw", "doc_id", "text", F.col("label").cast("int").alias("label"))
+        sample.select("draw", "doc_id", F.pandas_udf(features, "array<int>")("text").alias("features"), F.col("label").cast("int").alias("label"))
         .repartition(1)
-        .sortWithinPartitions("round", "draw", "doc_id", "text")
-        .select("text", "label")
+        .select(rounds, "*")
+        .sortWithinPartitions("round", "draw", "doc_id", "features")
+        .select("features", "label")
         .mapInPandas(train, "slot long, weight double")
         .toPandas()
         .sort_values("slot")
