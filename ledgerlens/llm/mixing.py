@@ -1,25 +1,22 @@
 """Mixing document sources to target weights by a low-discrepancy schedule.
 
-Each source's documents are shuffled and laid end to end, and the stream is cut into blocks of equally many words. The
-mix is a row of slots. Slot i falls on the point i * golden ratio modulo 1; the source whose share of the cumulative
-weights holds that point fills the slot with its next block. The points cover every share evenly, so any stretch of the
-mix has the target weights, and no state has to be carried from slot to slot.
+Each source's documents are shuffled and laid end to end, over and over, and the source gives exactly its target from the
+beginning of that stream. What it gives is cut into blocks of equally many words, and all blocks are lined up by source.
+The mix is a row of slots: slot i takes the block at the point i * golden ratio modulo 1 of that line. The points cover
+every part of the line evenly, so any stretch of the mix has the target weights. The ratio is rounded to a fraction of
+two Fibonacci numbers, which gives every block one slot of its own, worked out from the block's number alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 
 
 @dataclass(frozen=True)
@@ -61,16 +58,14 @@ def _starts(df: DataFrame, group: str, bucket: str, order: list[str], value: Col
     return inside.join(sums, [group, bucket]).withColumn("start", F.col("earlier") + F.col("inside")).drop("earlier", "inside", "amount", bucket)
 
 
-def _fill_slots(shares: np.ndarray):
-    """The source of each slot: the share of the cumulative weights that its golden-ratio point falls into."""
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            slot = batch["id"].to_numpy()
-            point = (slot.astype(np.uint64) * _GOLDEN) / 2.0**64
-            yield pd.DataFrame({"slot": slot, "number": np.minimum(np.searchsorted(shares, point, side="right"), len(shares) - 1)})
-
-    return fill
+def _slot(place: Column, blocks: int) -> Column:
+    """The slot of the block at a place in the line of all blocks."""
+    step, size = 1, 1
+    while size < blocks:
+        step, size = size, step + size
+    # Slot i takes place i * step modulo size; the inverse of step leads back from the place to the slot.
+    back = F.lit(pow(step, -1, size)).cast("decimal(19,0)")
+    return (place.cast("decimal(19,0)") * back % F.lit(size).cast("decimal(19,0)")).cast("long")
 
 
 @dataclass(frozen=True)
@@ -90,33 +85,30 @@ def mix_sources(docs: DataFrame, params: MixParams = MixParams()) -> Mix:
     rows = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     held = {r["source"]: r["size"] for r in rows}
     targets = mix_targets(held, params)
-    names, total = list(targets), sum(targets.values())
+    quotas = {s: min(round(targets[s]), int(params.repeats * held[s])) for s in targets}
+    total = sum(quotas.values())
     block = int(min(max(1, -(-total // params.slots)), params.block_words))
-    schema = "source string, number int, source_size long, target double"
-    spark = docs.sparkSession
-    plan = spark.createDataFrame([(s, i, held[s], float(targets[s])) for i, s in enumerate(names)], schema)
+    plan, blocks = [], 0
+    for number, s in enumerate(targets):
+        plan.append((s, number, held[s], float(targets[s]), quotas[s], blocks))
+        blocks += -(-quotas[s] // block)
+    schema = "source string, number int, source_size long, target double, quota long, first_block long"
+    plan = docs.sparkSession.createDataFrame(plan, schema)
     numbered = sizes.join(plan, sizes["source"].eqNullSafe(plan["source"])).drop(plan["source"])
 
     buckets = max(1, sum(r["n"] for r in rows) // params.rows)
     draw = F.xxhash64("doc_id", F.lit("mix"))
     ordered = numbered.withColumn("draw", draw).withColumn("bucket", F.pmod(F.xxhash64("draw"), F.lit(buckets)))
     ordered = _starts(ordered, "number", "bucket", ["draw", "doc_id"], F.col("size"))
-    last = F.floor((F.col("start") + F.col("size") - 1) / block)
-    cut = ordered.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), last)))
-
-    shares = np.cumsum([targets[s] for s in names]) / max(total, 1)
-    slots = spark.range(round(total / block)).mapInPandas(_fill_slots(shares), "slot long, number int")
-    slots = _starts(slots.withColumn("bucket", F.floor(F.col("slot") / 65536)), "number", "bucket", ["slot"], F.lit(1))
-    blocks = F.ceil(F.col("source_size") / block)
-    filled = slots.join(F.broadcast(plan.select("number", "source_size")), "number").select(
-        "slot", "number", F.floor(F.col("start") / blocks).alias("turn"), (F.col("start") % blocks).alias("block")
-    )
-    begin = F.greatest(F.lit(0), F.col("block") * block - F.col("start"))
-    end = F.least("size", (F.col("block") + 1) * block - F.col("start"))
-    pieces = (
-        cut.join(filled.where(F.col("turn") < params.repeats), ["number", "block"])
-        .select("slot", "doc_id", "turn", begin.alias("first_word"), (end - begin).alias("words"))
-    )
+    turns = F.expr("sequence(0, cast((quota - 1 - start) div source_size as int))")
+    taken = ordered.where("size > 0 and start < quota").withColumn("turn", F.explode(turns))
+    taken = taken.withColumn("start", F.col("turn") * F.col("source_size") + F.col("start"))
+    taken = taken.withColumn("end", F.least(F.col("start") + F.col("size"), "quota"))
+    cut = taken.withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (end - 1) div {block})")))
+    begin = F.greatest("start", F.col("block") * block)
+    end = F.least("end", (F.col("block") + 1) * block)
+    slot = _slot(F.col("first_block") + F.col("block"), blocks)
+    pieces = cut.select(slot.alias("slot"), "doc_id", "turn", (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"))
     return Mix(numbered, pieces)
 
 

@@ -195,6 +195,36 @@ def test_mix_takes_near_the_targets(spark):
     assert words == Counter({i: r.taken for i, r in rows.items() if r.taken})
 
 
+def test_mix_takes_the_targets_whatever_the_block_size(spark):
+    words = {"a": 6000, "b": 3, "c": 40, "d": 700, "e": 100, "f": 1}
+    docs = documents(spark, ["w " * (n // k) for n in words.values() for k in (2, 2, n)], source=[s for s in words for _ in range(3)])
+    results = []
+    for slots in (1 << 18, 40, 3):  # blocks of 1, 257 and 3,424 words
+        rows = mixing.words_taken(docs, mixing.MixParams(slots=slots)).collect()
+        taken, target = Counter(), {}
+        for r in rows:
+            taken[r.doc_id // 3] += r.taken
+            target[r.doc_id // 3] = r.target
+        assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
+        results.append({r.doc_id: r.taken for r in rows})
+    assert results[0] == results[1] == results[2]
+
+
+def test_any_stretch_of_the_mix_has_the_target_weights(spark):
+    docs = documents(spark, ["w " * 500] * 24, source=["a", "b", "c"] * 8)
+    pieces = mixing.mix_sources(docs, mixing.MixParams(slots=1800)).pieces.collect()
+    assert len({p.slot for p in pieces}) == len(pieces) >= 1800  # one block of up to 10 words in each slot
+    whole = Counter()
+    for p in pieces:
+        whole[p.doc_id % 3] += p.words / 18_000
+    order = sorted(pieces, key=lambda p: p.slot)
+    for lo in range(0, 1800, 200):
+        part = Counter()
+        for p in order[lo : lo + 200]:
+            part[p.doc_id % 3] += p.words / 2000
+        assert all(abs(part[s] - whole[s]) < 0.03 for s in whole)
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(9)
     a, b = made_up_text(rng, 3000), made_up_text(rng, 3000)
