@@ -25,7 +25,7 @@ _SLICE = 1 << 20
 
 @dataclass(frozen=True)
 class LanguageParams:
-    sample_rows: int = 600  # documents a language is learned from, about
+    sample_rows: int = 600  # different texts a language is learned from, about
     sample_chars: int = 20_000  # of each, that much of the text
     order: int = 3
     least: int = 3  # contexts seen less often in a language are cut from its tree
@@ -42,20 +42,39 @@ class LanguageModel:
     order: int
 
 
+def _slices(text: str, order: int) -> Iterator[bytes]:
+    """The bytes of a text in slices, each with the order bytes before it, which only set its first contexts."""
+    data = b"\n" * order + text.encode("utf-8", "replace")
+    for at in range(0, len(data) - order, _SLICE):
+        yield data[at : at + _SLICE + order]
+
+
 def _count_contexts(order: int):
     """For each language, how often each byte follows each context of up to order bytes."""
 
+    def add_up(lang: str, parts: list[bytes]) -> Iterator[pd.DataFrame]:
+        b = np.frombuffer(b"".join(parts), dtype=np.uint8).astype(np.int64)
+        starts = np.cumsum([0] + [len(p) for p in parts[:-1]])
+        at = np.delete(np.arange(len(b)), (starts[:, None] + np.arange(order)).ravel())
+        key = b[at]
+        for length in range(order + 1):
+            if length:
+                key |= b[at - length] << (8 * length)
+            keys, counts = np.unique(key, return_counts=True)
+            yield pd.DataFrame({"lang": lang, "length": length, "key": keys, "n": counts})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, own in batch.groupby("lang"):
-                data = b"".join(b"\n" * order + t.encode("utf-8", "replace") for t in own["text"])
-                b = np.frombuffer(data, dtype=np.uint8).astype(np.int64)
-                key = b[order:].copy()
-                for length in range(order + 1):
-                    if length:
-                        key |= b[order - length : len(b) - length] << (8 * length)
-                    keys, counts = np.unique(key, return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "length": length, "key": keys, "n": counts})
+                parts, held = [], 0
+                for part in (p for text in own["text"] for p in _slices(text, order)):
+                    parts.append(part)
+                    held += len(part)
+                    if held >= _SLICE:
+                        yield from add_up(lang, parts)
+                        parts, held = [], 0
+                if parts:
+                    yield from add_up(lang, parts)
 
     return count
 
@@ -63,13 +82,14 @@ def _count_contexts(order: int):
 def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) -> LanguageModel:
     """Learn every non-null ``lang`` of ``docs`` from its ``text``.
 
-    About ``sample_rows`` documents of each language take part, chosen by the hash of their text, so a language with
-    a third of all rows costs no more than a rare one. Only context counts reach Spark's driver.
+    About ``sample_rows`` different texts of each language take part, chosen by their hash, and all of them where there
+    are no more. Copies count once, so a text that fills a third of all rows weighs no more than a rare one. Only
+    context counts reach Spark's driver.
     """
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < params.sample_rows)
+    sample = known.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < params.sample_rows).select("lang", "text").distinct()
     counts = (
         sample.select("lang", F.substring("text", 1, params.sample_chars).alias("text"))
         .mapInPandas(_count_contexts(params.order), "lang string, length int, key long, n long")
@@ -83,7 +103,7 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
 def build_languages(counts: pd.DataFrame, params: LanguageParams) -> LanguageModel:
     """Turn context counts (lang, length, key, n) into tables of next contexts and byte costs."""
     languages = sorted(counts["lang"].unique())
-    seen = np.unique(counts.loc[counts["length"] == 0, "key"].to_numpy(dtype=np.int64))
+    seen = np.union1d(counts.loc[counts["length"] == 0, "key"].to_numpy(dtype=np.int64), [ord("\n")])  # texts begin as after line breaks
     symbol = np.full(256, len(seen), dtype=np.int64)
     symbol[seen] = np.arange(len(seen))
     width = len(seen) + 1
@@ -150,11 +170,8 @@ def code_lengths(texts: list[str | None], model: LanguageModel) -> tuple[np.ndar
             total[i] += cost[starts[k] : starts[k + 1] - model.order].sum(0, dtype=np.float64)
 
     for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "replace")
-        sizes[i] = len(data)
-        data = b"\n" * model.order + data
-        for at in range(0, max(len(data) - model.order, 0), _SLICE):
-            part = data[at : at + _SLICE + model.order]
+        for part in _slices(text or "", model.order):
+            sizes[i] += len(part) - model.order
             batch.append(part)
             owners.append(i)
             held += len(part)

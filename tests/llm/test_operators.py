@@ -118,6 +118,16 @@ def test_languages_of_held_out_rows(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_copies_add_nothing_to_a_language(spark):
+    rng = random.Random(5)
+    texts = [(made_up_text(rng, 30, a), lang) for lang, a in (("aa", "abcdefghi"), ("bb", "ghijklmno")) for _ in range(4)]
+    once = documents(spark, [t for t, _ in texts], lang=[lang for _, lang in texts])
+    often = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000) * (F.col("doc_id") % 4 + 1))))
+    one, many = language.fit_languages(once), language.fit_languages(often)
+    assert one.languages == many.languages == ["aa", "bb"]
+    assert np.array_equal(one.follow, many.follow) and np.array_equal(one.bits, many.bits)
+
+
 def test_code_lengths_are_those_of_a_distribution(spark):
     docs = documents(spark, ["abab abba baab" * 5, "xyz zyx" * 5], lang=["aa", "bb"])
     model = language.fit_languages(docs)
