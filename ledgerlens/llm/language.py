@@ -26,7 +26,6 @@ _SLICE = 1 << 20
 @dataclass(frozen=True)
 class LanguageParams:
     sample_rows: int = 600  # different texts a language is learned from, about
-    sample_chars: int = 20_000  # of each, that much of the text
     order: int = 3
     least: int = 3  # contexts seen less often in a language are cut from its tree
     reject_bits: float = 8.0  # from this cost of a byte on, no learned language explains the text
@@ -91,8 +90,7 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = known.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < params.sample_rows).select("lang", "text").distinct()
     counts = (
-        sample.select("lang", F.substring("text", 1, params.sample_chars).alias("text"))
-        .mapInPandas(_count_contexts(params.order), "lang string, length int, key long, n long")
+        sample.mapInPandas(_count_contexts(params.order), "lang string, length int, key long, n long")
         .groupBy("lang", "length", "key")
         .agg(F.sum("n").alias("n"))
         .toPandas()

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.llm import chat, language, licenses, mixing, near_duplicates, neighbours, packing, toxicity, urls
@@ -128,6 +129,22 @@ def test_copies_add_nothing_to_a_language(spark):
     assert np.array_equal(one.follow, many.follow) and np.array_equal(one.bits, many.bits)
 
 
+def test_languages_are_learned_from_whole_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    header = "0123456789 " * 2000
+    own = {"aa": made_up_text(rng, 3000, "abcdefghi"), "bb": made_up_text(rng, 3000, "ghijklmno")}
+    docs = documents(spark, [header + t for t in own.values()], lang=list(own))
+    found = language.identify_languages(documents(spark, [t[:200] for t in own.values()], lang=list(own)), language.fit_languages(docs))
+    assert found.where("lang_pred = lang and byte_bits < 5").count() == 2
+
+    batch = docs.select("lang", "text").toPandas()
+    whole = pd.concat(language._count_contexts(3)(iter([batch])))
+    monkeypatch.setattr(language, "_SLICE", 1000)
+    sliced = pd.concat(language._count_contexts(3)(iter([batch])))
+    key = ["lang", "length", "key"]
+    assert whole.groupby(key)["n"].sum().equals(sliced.groupby(key)["n"].sum())
+
+
 def test_code_lengths_are_those_of_a_distribution(spark):
     docs = documents(spark, ["abab abba baab" * 5, "xyz zyx" * 5], lang=["aa", "bb"])
     model = language.fit_languages(docs)
