@@ -71,7 +71,7 @@ def _slot(place: Column, blocks: int) -> Column:
 @dataclass(frozen=True)
 class Mix:
     documents: DataFrame  # doc_id, number (of its source), size, source_size, target
-    pieces: DataFrame  # slot, doc_id, turn (0 when a document is taken first), first_word, words
+    pieces: DataFrame  # slot, doc_id, size (of the document), turn (0 when it is taken first), first_word, words
 
 
 def mix_sources(docs: DataFrame, params: MixParams = MixParams()) -> Mix:
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, params: MixParams = MixParams()) -> Mix:
     begin = F.greatest("start", F.col("block") * block)
     end = F.least("end", (F.col("block") + 1) * block)
     slot = _slot(F.col("first_block") + F.col("block"), blocks)
-    pieces = cut.select(slot.alias("slot"), "doc_id", "turn", (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"))
+    pieces = cut.select(slot.alias("slot"), "doc_id", "size", "turn", (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"))
     return Mix(numbered, pieces)
 
 
@@ -123,15 +123,10 @@ def words_taken(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
 def mixed_documents(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, in the columns of ``docs``.
 
-    A source's last document may be taken in part; its text then ends after the words taken, and ``n_chars``, where
-    there is one, follows the text.
+    Texts stay whole. The document in which a source reaches its target is kept or left out, whichever is nearer to the
+    target.
     """
     pieces = mix_sources(docs, params).pieces
-    turns = pieces.groupBy(F.col("doc_id").alias("taken_id"), "turn").agg(F.sum("words").alias("taken_words"))
-    words = F.regexp_count("text", F.lit(WORD))
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), F.col("taken_words").cast("int")), "")
-    mixed = docs.join(turns, docs["doc_id"].eqNullSafe(turns["taken_id"]))
-    mixed = mixed.withColumn("text", F.when(F.col("taken_words") < words, start).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+    turns = pieces.groupBy(F.col("doc_id").alias("taken_id"), "turn").agg(F.sum("words").alias("taken"), F.max("size").alias("held"))
+    turns = turns.where("2 * taken >= held").select("taken_id")
+    return docs.join(turns, docs["doc_id"].eqNullSafe(turns["taken_id"])).select(*[docs[c] for c in docs.columns])

@@ -215,11 +215,11 @@ def test_mix_takes_near_the_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] + 5 for s in target)
     again = {r.doc_id: r.taken for r in mixing.words_taken(docs.repartition(7)).collect()}
     assert again == {i: r.taken for i, r in rows.items()}
-    words = Counter()
+    copies = Counter()
     for r in mixing.mixed_documents(docs).collect():
-        words[r.doc_id] += len(r.text.split())
-        assert texts[r.doc_id].startswith(r.text)
-    assert words == Counter({i: r.taken for i, r in rows.items() if r.taken})
+        copies[r.doc_id] += 1
+        assert r.text == texts[r.doc_id] and r.n_chars == len(r.text)
+    assert copies == Counter({i: int(r.taken / r.size + 0.5) for i, r in rows.items() if r.size})
 
 
 def test_mix_takes_the_targets_whatever_the_block_size(spark):
