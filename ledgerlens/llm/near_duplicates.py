@@ -1,7 +1,7 @@
-"""Similarity join of documents on shared word shingles, through a forest of MinHash prefix tries.
+"""Similarity join of documents on shared word shingles, through MinHash banding.
 
-Each text gets one signature of min-hashes per tree. Two texts meet in a tree when the beginnings of their signatures
-agree. The shorter the compared beginning, the more pairs meet; it is shortened until a pair at the similarity
+Each text gets several bands of min-hashes, called trees here. Two texts meet in a tree when all its min-hashes agree.
+Their number is the same for all texts and follows from the parameters: the largest with which a pair at the similarity
 threshold meets in at least one tree with the target recall. Every pair that meets is then checked on the full sets.
 
 Texts with equal shingle sets are handled once. Pairs are counted where they are checked and never written out, so a
@@ -28,13 +28,13 @@ class JoinParams:
     words: int = SHINGLE_WORDS
     threshold: float = 0.8
     trees: int = 16
-    depth: int = 8  # min-hashes of a full signature in each tree
+    depth: int = 8  # min-hashes in each tree, at most
     recall: float = 0.995  # chance that a pair at the threshold meets in some tree
     block: int = 512  # texts that are compared in one step; larger groups are split
 
 
 def matched_depth(params: JoinParams) -> int:
-    """How many min-hashes have to agree: shortened from the full depth until the target recall is reached."""
+    """How many min-hashes have to agree: the most that reach the target recall."""
     depth = params.depth
     while depth > 1 and 1 - (1 - params.threshold**depth) ** params.trees < params.recall:
         depth -= 1
@@ -42,7 +42,7 @@ def matched_depth(params: JoinParams) -> int:
 
 
 def trie_keys(sets: np.ndarray, begin: np.ndarray, params: JoinParams) -> np.ndarray:
-    """For each text with shingles, a row of keys: one per tree, equal where the compared beginnings agree."""
+    """For each text with shingles, a row of keys: one per tree, equal where all its min-hashes agree."""
     depth = matched_depth(params)
     draws = np.random.default_rng(7).integers(1, 1 << 63, size=(2, params.trees, depth), dtype=np.uint64)
     draws[0] |= np.uint64(1)
