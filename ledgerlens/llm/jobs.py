@@ -11,6 +11,7 @@ from ledgerlens.llm.mixing import words_taken
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.neighbours import nearest_neighbours
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.simhash import simhash_components
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -65,3 +66,9 @@ def neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are copies or near copies of each other."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def simhash_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies that it belongs to."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash_components(_table(spark, data_dir, "documents")).withColumn("fingerprint", digits)
