@@ -1,11 +1,12 @@
-"""Reported sales against the billing system."""
+"""Reported sales against the billing system, and the tax flag against the bills."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.params import SALE
+from ledgerlens.functions.parsing import false_if_null
+from ledgerlens.params import DEFAULTS, SALE, Params
 
 
 def invoice_reconciliation(repaired: DataFrame, invoices: DataFrame, products: DataFrame) -> DataFrame:
@@ -39,3 +40,41 @@ def invoice_reconciliation(repaired: DataFrame, invoices: DataFrame, products: D
     return totals.withColumn("status", status).filter(F.col("status").isNotNull()).select(
         "event_id", "status", "units_reported", "units_billed", "revenue_expected", "revenue_billed"
     )
+
+
+def taxed_sales_audit(bronze: DataFrame, invoices: DataFrame, cohorts: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """Sales of XML-feed products that carry tax in their quantity, or are flagged for it, with a verdict on the flag.
+
+    The bills decide: a sale is taxed if its quantity is what was billed plus tax, rounded down, and not what was billed.
+    ``verdict`` is a ``hit``, ``missed``, a ``false_alarm``, or ``unbilled`` if no bill tells. Copies of an invoice line
+    count once. ``cohorts`` are the products' feed formats and suppliers.
+    """
+    billed = (
+        invoices.filter(F.col("event_id").isNotNull() & F.col("units_billed").isNotNull())
+        .dropDuplicates(["invoice_line_id"])
+        .groupBy("event_id")
+        .agg(F.sum(F.col("units_billed").cast("bigint")).alias("units_billed"))
+    )
+    xml = cohorts.filter("sftp_xml").select("product_id", "supplier_id").dropDuplicates(["product_id"])
+    sales = bronze.filter(F.col("event_type") == SALE).select("event_id", "node_id", "product_id", "units_sold", "flag_gst_drift")
+    sales = sales.join(xml, "product_id").join(billed, "event_id", "left")
+    rate = F.lit(str(params.gst_rate)).cast("decimal(9,6)")  # exact, so that whole products are not rounded down
+    with_tax = F.floor(F.col("units_billed").cast("decimal(20,0)") * rate)
+    taxed = false_if_null((F.col("units_sold") != F.col("units_billed")) & (F.col("units_sold") == with_tax))
+    verdict = (
+        F.when(F.col("units_billed").isNull(), "unbilled")
+        .when(F.col("_taxed") & F.col("flag_gst_drift"), "hit")
+        .when(F.col("_taxed"), "missed")
+        .otherwise("false_alarm")
+    )
+    return sales.withColumn("_taxed", taxed).filter(F.col("_taxed") | F.col("flag_gst_drift")).select(
+        "event_id", "node_id", "product_id", "units_sold", "units_billed", "flag_gst_drift", verdict.alias("verdict"), "supplier_id"
+    )
+
+
+def tax_flag_accuracy(audit: DataFrame) -> DataFrame:
+    """Precision and recall of the tax flag per supplier; NULL where there is nothing to divide by."""
+    counts = audit.groupBy("supplier_id").agg(*[F.count_if(F.col("verdict") == v).alias(v) for v in ("hit", "false_alarm", "missed", "unbilled")])
+    return counts.withColumns(
+        {"precision": F.try_divide("hit", F.col("hit") + F.col("false_alarm")), "recall": F.try_divide("hit", F.col("hit") + F.col("missed"))}
+    )

@@ -90,18 +90,25 @@ def session_day(session_id: Column) -> Column:
     return F.try_element_at(F.array_compact(F.transform(F.split(session_id, "_"), day)), F.lit(-1))
 
 
-def event_time_recovery(silver: DataFrame) -> DataFrame:
+def scheduled_slot(session_id: Column) -> Column:
+    """The time ``HHmm`` that a stock count was scheduled for, from a session id ending in ``_SNAP_HHmm``; else NULL."""
+    slot = F.regexp_extract(session_id, r"_SNAP_((?:[01][0-9]|2[0-3])[0-5][0-9])\z", 1)
+    return F.when(slot != "", slot)
+
+
+def event_time_recovery(silver: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The day of every event, and its time where something tells it.
 
     ``time_source`` says what was trusted: the ``clock`` when it is not quarantined and agrees with the session's date,
-    the scheduled ``slot`` of a stock count, the date of the ``session`` alone, or ``none``.
+    the scheduled ``slot`` of a stock count, the date of the ``session`` alone, or ``none``. Columns named in ``carry`` are
+    kept after the others.
     """
     ts, session = F.col("event_timestamp"), F.col("_session_date")
-    slot = F.regexp_extract("session_id", r"_SNAP_((?:[01][0-9]|2[0-3])[0-5][0-9])\z", 1)
+    slot = scheduled_slot(F.col("session_id"))
     slot_time = F.concat(session.cast("string"), F.lit(" "), F.substring(slot, 1, 2), F.lit(":"), F.substring(slot, 3, 2), F.lit(":00"))
     source = (
         F.when(~F.col("ts_quarantined") & ts.isNotNull() & (session.isNull() | (session == F.to_date(ts))), "clock")
-        .when((F.col("event_type") == SNAPSHOT) & session.isNotNull() & (slot != ""), "slot")
+        .when((F.col("event_type") == SNAPSHOT) & session.isNotNull() & slot.isNotNull(), "slot")
         .when(session.isNotNull(), "session")
         .otherwise("none")
     )
@@ -109,5 +116,5 @@ def event_time_recovery(silver: DataFrame) -> DataFrame:
     recovered = F.when(F.col("time_source") == "clock", ts).when(F.col("time_source") == "slot", slot_time.try_cast("timestamp_ntz"))
     return d.withColumn("recovered_time", recovered).select(
         "event_id", "event_type", "node_id", "session_id", "event_timestamp", "recovered_time",
-        F.coalesce(F.to_date("recovered_time"), session).alias("event_date"), "time_source",
+        F.coalesce(F.to_date("recovered_time"), session).alias("event_date"), "time_source", *carry,
     )

@@ -845,6 +845,44 @@ def layered_run_job(spark: SparkSession, data_dir: str, root: str | None = None,
     return LayeredRun(spark, data_dir, root or _layer_root(spark)).run(layers)
 
 
+def scanner_clock_offsets_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """How far each scanner's clock was off on each day, and how sure that is."""
+    from ledgerlens.operators.clocks import scanner_clock_offsets
+
+    t = _tables(spark, data_dir)
+    return scanner_clock_offsets(_bronze(t, params).events, t.dim_scanner, params)
+
+
+def clock_repaired_events_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
+    """Every event with its true time, written as ``silver/clock_repaired_events``."""
+    from ledgerlens.operators.clocks import UNTRUSTED, repair_clocks, scanner_clock_offsets
+
+    t = _tables(spark, data_dir)
+    columns = ["event_id", "event_type", "node_id", "device_id", "product_id", "session_id", "event_timestamp", *UNTRUSTED]
+    bronze = _written(spark, _bronze(t, params).events.select(*columns), "clocks")
+    rows = repair_clocks(bronze, scanner_clock_offsets(bronze, t.dim_scanner, params), params)
+    return spark.read.parquet(layer_write(rows, root or _layer_root(spark), "silver", "clock_repaired_events"))
+
+
+def taxed_sales_audit_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
+    """The tax flag against the bills, sale by sale; its precision and recall per supplier go to ``gold/tax_flag_accuracy``."""
+    from ledgerlens.operators.billing import tax_flag_accuracy, taxed_sales_audit
+
+    t = _tables(spark, data_dir)
+    cohorts = co.product_cohorts(t.dim_product, t.dim_supplier)
+    audit = _written(spark, taxed_sales_audit(_bronze(t, params).events, t.sale_invoice, cohorts, params), "taxed-sales")
+    layer_write(tax_flag_accuracy(audit), root or _layer_root(spark), "gold", "tax_flag_accuracy")
+    return audit.drop("supplier_id")
+
+
+def transfer_settlement_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Every recorded transfer with the dispatch that settles it, and dispatches that nobody recorded."""
+    from ledgerlens.operators.settlement import first_dispatches, settle_transfers, transfers
+
+    t = _tables(spark, data_dir)
+    return settle_transfers(transfers(_silver(t, params), params), first_dispatches(t.dispatch_log, params), lambda df, name: _written(spark, df, name))
+
+
 # ---------------------------------------------------------------- fault drills and audits
 
 def _clean_events(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
