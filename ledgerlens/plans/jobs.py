@@ -893,33 +893,33 @@ def _clean_events(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
     return clean_events(br.with_cohorts(bronze, t.dim_scanner, t.dim_product, t.dim_supplier, params), params)
 
 
-def _fault_run(t: SourceTables, plan=None, params: Params = DEFAULTS, work_dir: str | None = None):
-    """Corrupted events and nodes from the clean part of the feed.
+def _fault_run(t: SourceTables, plan=None, params: Params = DEFAULTS, work_dir: str | None = None, root: str | None = None):
+    """Corrupt the clean part of the feed. Returns the report and the corrupted event table.
 
-    The clean table is every bronze row without known damage; the clean node
-    table is the trusted node master.
+    The clean table is every bronze row without known damage; the clean node table is the trusted node master. Both
+    corrupted tables are left as ``drill/events``, with the faults that touched each row, and ``drill/nodes``.
     """
     from ledgerlens.operators import faults as fl
 
-    plan = plan or fl.FAULT_DEFAULTS
+    plan, root = plan or fl.FAULT_DEFAULTS, root or _layer_root(t.spark)
     clean = _clean_events(t, params)
     events = fl.inject_event_faults(
         clean, t.dim_scanner, t.dim_product, t.dim_supplier, t.dim_node, t.demand_calendar, plan, params, work_dir
     )
-    nodes = fl.inject_node_faults(t.dim_node, t.dim_scanner, plan)
-    return events, nodes
+    events = _written(t.spark, events, "corrupted")
+    nodes = t.spark.read.parquet(layer_write(fl.inject_node_faults(t.dim_node, t.dim_scanner, plan), root, "drill", "nodes"))
+    delivered = t.spark.read.parquet(layer_write(fl.labelled_events(events), root, "drill", "events"))
+    return fl.fault_report(events, nodes), delivered
 
 
-def fault_injection_run_job(spark: SparkSession, data_dir: str, plan=None, work_dir: str | None = None) -> DataFrame:
-    """Apply the 25 seeded faults in order to the clean events; rows touched per fault."""
-    from ledgerlens.operators.faults import FAULT_DEFAULTS, fault_report
+def fault_injection_run_job(spark: SparkSession, data_dir: str, plan=None, work_dir: str | None = None, root: str | None = None) -> DataFrame:
+    """Apply the 25 seeded faults in order to the clean events and leave the corrupted tables; rows touched per fault."""
+    return _fault_run(_tables(spark, data_dir), plan, DEFAULTS, work_dir, root)[0]
 
-    plan = plan or FAULT_DEFAULTS
-    events, nodes = _fault_run(_tables(spark, data_dir), plan, DEFAULTS, work_dir)
-    return fault_report(events, nodes)
 
-
-def detector_scorecard_job(spark: SparkSession, data_dir: str, plan=None, pairs: dict | None = None, work_dir: str | None = None) -> DataFrame:
+def detector_scorecard_job(
+    spark: SparkSession, data_dir: str, plan=None, pairs: dict | None = None, work_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Bronze flags against the injected faults: counts, precision and recall per fault.
 
     The corrupted feed goes through the same bronze ingest as real data, with
@@ -927,11 +927,10 @@ def detector_scorecard_job(spark: SparkSession, data_dir: str, plan=None, pairs:
     name the column ``detected_out_of_order`` in ``pairs`` to score its detector.
     """
     from ledgerlens.operators.audit import detector_scorecard
-    from ledgerlens.operators.faults import labelled_events
 
     t = _tables(spark, data_dir)
-    events, _ = _fault_run(t, plan, DEFAULTS, work_dir)
-    labelled = br.bronze_ingest(labelled_events(events), t.dim_scanner, t.dim_product, t.dim_supplier, DEFAULTS, carry=("injected_faults",)).events
+    _, events = _fault_run(t, plan, DEFAULTS, work_dir, root)
+    labelled = br.bronze_ingest(events, t.dim_scanner, t.dim_product, t.dim_supplier, DEFAULTS, carry=("injected_faults",)).events
     if "detected_out_of_order" in (pairs or {}).values():
         labelled = ef.out_of_order(_written(spark, labelled.drop("flag_out_of_order"), "labelled-bronze"))
         labelled = labelled.withColumnRenamed("flag_out_of_order", "detected_out_of_order").withColumn("flag_out_of_order", F.lit(False))

@@ -189,7 +189,11 @@ def test_fault_counts_are_exact_and_equal_rows_do_not_multiply(spark, tables, cl
 
 def test_fault_run_and_scorecard_on_odd_rows(spark, tmp_path):
     data_dir = os.path.join(data_root(), "odd")
-    report = jobs.fault_injection_run_job(spark, data_dir, work_dir=str(tmp_path / "run")).collect()
+    report = jobs.fault_injection_run_job(spark, data_dir, work_dir=str(tmp_path / "run"), root=str(tmp_path / "lake")).collect()
+    events, nodes = (spark.read.parquet(str(tmp_path / "lake" / "drill" / name)) for name in ("events", "nodes"))
+    labelled = {r.fault: r["count"] for r in events.select(F.explode("injected_faults").alias("fault")).groupBy("fault").count().collect()}
+    rows = {r["fault"]: r["rows_affected"] for r in report}
+    assert labelled["negative_stock"] == rows["negative_stock"] > 0 and nodes.count() > 0
     assert sorted(r["fault_id"] for r in report) == list(range(1, 26))
     assert all(r["rows_affected"] >= 0 for r in report)
     card = {r["fault"]: r for r in jobs.detector_scorecard_job(spark, data_dir, work_dir=str(tmp_path / "card")).collect()}
@@ -209,10 +213,22 @@ def test_count_picks_equal_the_n_smallest_hashes(tables, clean):
         "lateral_orphan": (lambda r: r["event_type"] == "lateral_transfer" and (r["source_node"] or "").startswith("DS_"), plan.orphan_n),
         "negative_stock": (lambda r: r["event_type"] == "snapshot" and r["node_metro"] and r["stock_on_hand"] is not None, plan.negative_stock_n),
         "exact_duplicate": (lambda r: r["event_type"] == "customer_fulfillment" and r["dev_zone_outbound"], plan.exact_duplicate_n),
-        "reverse_logistics_void": (lambda r: r["event_type"] == "rto_return", plan.void_n),
+        "reverse_logistics_void": (lambda r: r["event_type"] == "rto_return" and (r["units_rto"] or 0) > 0, plan.void_n),
     }
     want = set()
     for fault, (ok, n) in rules.items():
         scored = sorted((int(hashlib.md5(f"{plan.seed}:{fault}:{r['_uid']}".encode()).hexdigest()[:8], 16), r["_uid"]) for r in rows if ok(r))
         want |= {(fault, u) for _, u in scored[:n]}
     assert got == want
+
+
+def test_faults_take_the_rows_that_they_should(tables, clean, spark):
+    """Rows without units take no decimal comma or void; large quantities and case counts need none."""
+    plan = fl.FaultPlan(faults=("schema_poison_units", "uom_mismatch", "fat_finger", "reverse_logistics_void", "decimal_separator"), decimal_comma_frac=1.0)
+    events = fl.inject_event_faults(clean, tables.dim_scanner, tables.dim_product, tables.dim_supplier, tables.dim_node, tables.demand_calendar, plan)
+    touched = events.select("*", F.explode("injected_faults").alias("fault"))
+    commas = touched.filter("fault = 'decimal_separator'")
+    assert commas.count() > 0 and commas.filter("coalesce(try_cast(split(units_sold, ' ')[0] AS bigint), 0) <= 0").count() == 0
+    ev = clean.select(*fl.RAW_EVENT_COLUMNS).withColumns({"units_sold": F.lit("0"), "units_transferred": F.lit(0).cast("bigint"), "units_rto": F.lit(0).cast("bigint")})
+    ev = fl._with_context(ev.withColumn("_uid", fl.row_key(fl.RAW_EVENT_COLUMNS)), tables.dim_scanner, tables.dim_product, tables.dim_supplier, tables.dim_node, fl.DEFAULTS)
+    assert {r["fault"] for r in fl._count_candidates(ev, plan).select("fault").distinct().collect()} == {"uom_mismatch", "fat_finger"}
