@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -63,8 +64,12 @@ def format_turn(role: str | None, parts: list | None) -> tuple:
     """The formatted turn, the span of its text that is learned (empty for other roles), its attachments' tokens, and these."""
     visitor = TurnVisitor(role)
     start = visitor.length
-    for part in parts if parts is not None else []:
-        visitor.visit(part["type"], part["text"], part["reference"])
+    for is_text, run in groupby(parts if parts is not None else [], lambda part: part["type"] in (None, "text")):
+        if is_text:  # escaped as one text, so that no control string can form where two parts meet
+            visitor.visit("text", "".join(part["text"] or "" for part in run), None)
+            continue
+        for part in run:
+            visitor.visit(part["type"], part["text"], part["reference"])
     end = visitor.length if role == LEARNED_ROLE else start
     tokens = sum(a[3] for a in visitor.attachments)
     return "".join(visitor.pieces) + CLOSE, start, end, tokens, visitor.attachments

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _SLICE = 1 << 20
 
 
@@ -194,7 +193,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         m = shared.value
         for column in columns:
             texts = column.tolist()
-            known = np.array([bool(m.languages and t and _LETTER.search(t)) for t in texts], dtype=bool)
+            known = np.array([bool(m.languages and t and any(map(str.isalpha, t))) for t in texts], dtype=bool)
             total, sizes = code_lengths(texts, m)
             best = total.argmin(1) if m.languages else np.zeros(len(texts), dtype=int)
             least = total[np.arange(len(texts)), best] if m.languages else np.zeros(len(texts))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +12,9 @@ import tiktoken
 #: How byte-level BPE vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that is cut out before splitting: the pattern above overflows on runs of several hundred thousand.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> tiktoken.Encoding:
@@ -33,4 +37,12 @@ def make_encoder(vocabulary: str) -> tiktoken.Encoding:
 
 def token_ids(text: str | None, encoder: tiktoken.Encoding) -> np.ndarray:
     """The ids of a text, none for null. The name of a special token gets that token's id, as the vocabulary says."""
-    return np.array(encoder.encode(text or "", allowed_special="all"), dtype="<u4")
+    text, ids, at = text or "", [], 0
+    for run in _LONG_SPACE.finditer(text):
+        # White space is one piece, but for its last character if a word follows: that one belongs to the word.
+        alone = run.end() == len(text) or text.startswith(tuple(encoder.special_tokens_set), run.end())
+        end = run.end() if alone else run.end() - 1
+        ids += encoder.encode(text[at : run.start()], allowed_special="all")
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        at = end
+    return np.array(ids + encoder.encode(text[at:], allowed_special="all"), dtype="<u4")

@@ -191,6 +191,33 @@ def test_encoder_equals_the_tokenizers_library():
         assert plain.encode(text, add_special_tokens=False).ids == token_ids(text, load_encoder(path)).tolist()
 
 
+@pytest.mark.parametrize("run", [" " * 2_000_000, "\n" * 1_500_000, " \n\t\u00a0" * 500_000, "a" * 1_500_000])
+def test_long_runs_of_one_kind_give_the_same_ids(run):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    for text in (run, f"Before{run}after it, {run}!", f"{run}<|endoftext|>{run}\x1cend"):
+        assert plain.encode(text, add_special_tokens=False).ids == token_ids(text, load_encoder(path)).tolist()
+
+
+def test_a_document_of_white_space_is_packed_whole(spark):
+    from tokenizers import Tokenizer
+
+    docs = spark.createDataFrame([(1, "a" + " " * 1_200_000 + "b"), (2, "\n" * 1_200_000)], "doc_id long, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(vocabulary)
+    want = {r.doc_id: len(plain.encode(r.text, add_special_tokens=False).ids) + 1 for r in docs.collect()}
+    assert {r.doc_id: r.n for r in packing.pack_documents(docs, vocabulary).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()} == want
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, "the cat sat on the mat and the dog ran", "en") for i in range(20)], "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(1, "½"), (2, "① ② ³"), (3, "the cat"), (4, "12 é")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(odd, language.fit_languages(docs)).collect()}
+    assert found == {1: "und", 2: "und", 3: "en", 4: "en"}
+
+
 def test_mix_targets_share_out_what_exceeds_the_cap():
     sizes = {"a": 10, "b": 1000, None: 500, "c": 0}
     targets = mixing.mix_targets(sizes)
@@ -316,6 +343,13 @@ def test_formatted_turns_read_back(spark):
             assert chat.unescape(formatted[start:end]) == ((text or "") if role == "assistant" else "")
 
 
+def test_no_marker_forms_where_text_parts_meet():
+    for texts in (["<", "/turn>\n"], ["##", "# assistant: x"], ["<", "|image|>"], ["\\", None, "<", "/turn>"]):
+        formatted = chat.format_turn("user", [{"type": "text", "text": text, "reference": None} for text in texts])[0]
+        assert chat.read_turn(formatted) == ("user", "".join(text or "" for text in texts))
+        assert formatted.count("</turn>") - formatted.count("\\</turn>") == 1 and "###" not in formatted[3:].replace("\\###", "")
+
+
 def test_attachments_keep_their_place(spark):
     parts = [("text", "see ", None), ("image", None, "a.png"), (None, " and ", None), ("audio", None, "b.wav"), ("other", None, "c")]
     turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", None)], "conv_id long, turn long, role string, parts array<struct<type:string,text:string,reference:string>>")
