@@ -9,7 +9,7 @@ two Fibonacci numbers, which gives every block one slot of its own, worked out f
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,21 +112,29 @@ def mix_sources(docs: DataFrame, params: MixParams = MixParams()) -> Mix:
     return Mix(numbered, pieces)
 
 
+def _first_slot() -> Column:
+    return F.min_by("slot", F.struct("turn", "first_word"))
+
+
 def words_taken(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
-    """For each doc_id its ``size``, ``source_size``, the ``target`` of its source, and the words ``taken`` from it."""
+    """For each doc_id its ``size``, ``source_size``, the ``target`` of its source, the words ``taken`` from it, and
+    ``first_slot``, the place of its first word in the mix, null if nothing is taken.
+    """
     mix = mix_sources(docs, params)
-    taken = mix.pieces.groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
+    taken = mix.pieces.groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"), _first_slot().alias("first_slot"))
     found = mix.documents.join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")
 
 
 def mixed_documents(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, in the columns of ``docs``.
+    """The rows of ``docs`` as often as the mix takes them, in the order of their slots and the columns of ``docs``.
 
-    Texts stay whole. The document in which a source reaches its target is kept or left out, whichever is nearer to the
-    target.
+    Any stretch of the rows that is long against ``block_words`` has about the target weights. Texts stay whole: a document
+    goes where its first word goes. The one in which a source reaches its target is kept or left out, whichever is nearer
+    to the target.
     """
-    pieces = mix_sources(docs, params).pieces
-    turns = pieces.groupBy(F.col("doc_id").alias("taken_id"), "turn").agg(F.sum("words").alias("taken"), F.max("size").alias("held"))
-    turns = turns.where("2 * taken >= held").select("taken_id")
-    return docs.join(turns, docs["doc_id"].eqNullSafe(turns["taken_id"])).select(*[docs[c] for c in docs.columns])
+    pieces = mix_sources(docs, replace(params, slots=1)).pieces  # full blocks, which hold several documents
+    turns = pieces.groupBy(F.col("doc_id").alias("taken_id"), "turn").agg(F.sum("words").alias("taken"), F.max("size").alias("held"), _first_slot().alias("first"))
+    turns = turns.where("2 * taken >= held").select("taken_id", "first")
+    found = docs.join(turns, docs["doc_id"].eqNullSafe(turns["taken_id"])).orderBy(turns["first"], docs["doc_id"])
+    return found.select(*[docs[c] for c in docs.columns])

@@ -279,6 +279,22 @@ def test_any_stretch_of_the_mix_has_the_target_weights(spark):
         assert all(abs(part[s] - whole[s]) < 0.03 for s in whole)
 
 
+def test_mixed_rows_come_in_the_order_of_the_schedule(spark):
+    docs = documents(spark, [f"{i} " + "w " * (20 + i % 30) for i in range(3000)], source=["a", "b", "c"] * 1000)
+    mix = mixing.mixed_documents(docs, mixing.MixParams(block_words=100)).collect()
+    sizes = [(r.source, len(r.text.split())) for r in mix]
+    total = Counter()
+    for source, size in sizes:
+        total[source] += size
+    for lo in range(0, len(sizes) - 400, 400):
+        part = Counter()
+        for source, size in sizes[lo : lo + 400]:
+            part[source] += size
+        assert all(abs(part[s] / part.total() - total[s] / total.total()) < 0.03 for s in total)
+    slots = [r.first_slot for r in mixing.words_taken(docs).collect() if r.taken]
+    assert None not in slots and len(set(slots)) == len(slots) == len({r.doc_id for r in mix})
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(9)
     a, b = made_up_text(rng, 3000), made_up_text(rng, 3000)
