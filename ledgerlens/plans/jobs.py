@@ -715,6 +715,14 @@ def hub_chain_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hub_chain_breaks(nd.bronze_nodes(t.node_feed, t.dim_node), t.dim_node)
 
 
+def node_coordinates_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Coordinates of every delivered node; nodes that can't be placed are also listed in ``gold/unplaced_nodes``."""
+    t = _tables(spark, data_dir)
+    placed = nd.node_coordinates(nd.bronze_nodes(t.node_feed, t.dim_node), t.dim_node)
+    layer_write(placed.filter("coordinate_source = 'none'").select("node_id"), root or _layer_root(spark), "gold", "unplaced_nodes")
+    return placed
+
+
 def midnight_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of events stamped at midnight per scanner."""
     from ledgerlens.operators.detectors import midnight_share
@@ -831,6 +839,17 @@ def stream_daily_totals_job(spark: SparkSession, data_dir: str, workspace: str |
     return st.latest_totals(spark, updates)
 
 
+def stream_closed_days_job(spark: SparkSession, data_dir: str, workspace: str | None = None, delay_hours: float = 24.0) -> DataFrame:
+    """Each day's sales in time for its report, and the late ones, from the feed read as a stream."""
+    from ledgerlens.streaming import jobs as st
+
+    t = _tables(spark, data_dir)
+    ws = workspace or st.stream_workspace(spark, "closed_days")
+    st.run_closed_days_stream(spark, f"{t.data_dir}/scan_events.parquet", t.dim_scanner, t.dim_product, t.dim_supplier, ws, delay_hours=delay_hours)
+    st.close_days(spark, ws)
+    return st.closed_days(spark, ws)
+
+
 def raw_landing_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the eight source tables unchanged in the raw layer; rows per table."""
     from ledgerlens.plans.layers import raw_landing

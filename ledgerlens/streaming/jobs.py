@@ -13,10 +13,14 @@ instead of adding to it: each input row lands in the result exactly once.
   RocksDB state store for large feeds).
 * ``stream_daily_totals``: daily sales of drift-corrected, unquarantined
   rows, in update mode; the state is one row per calendar day.
+* ``stream_closed_days``: the same days closed once each, with later uploads
+  as corrections. Whether a row is in time depends on the row alone, so no
+  watermark is needed that a far-future clock could move.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -32,6 +36,7 @@ from ledgerlens.sources.schemas import SCAN_EVENTS
 
 FLAG_OUTPUT = ["event_id", "node_id", "product_id", "event_timestamp", *ROW_LOCAL_FLAGS, "any_flag"]
 MAX_FILES = 64
+CLOSED_DAYS = "event_date date, closed_rows bigint, closed_units bigint"
 DEDUPE_KEY = ["event_id", "node_id", "product_id", "event_timestamp"]
 DEDUPE_OUTPUT = DEDUPE_KEY + ["event_type", "device_id", "units_sold", "stock_on_hand", "processing_lag_hours"]
 
@@ -131,16 +136,17 @@ def run_dedupe_stream(spark: SparkSession, feed_folder: str, workspace: str, max
     return sink
 
 
-def daily_totals_stream(stream: DataFrame, scanners: DataFrame, products: DataFrame, suppliers: DataFrame, params: Params = DEFAULTS, delay_hours: float = 72.0) -> DataFrame:
-    """Running daily totals of counted sales: kept, drift-corrected, not quarantined
-    and uploaded within ``delay_hours``."""
+def timed_sales(stream: DataFrame, scanners: DataFrame, products: DataFrame, suppliers: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """Kept sales with a drift-corrected time that is not quarantined."""
     flagged = flag_stream(stream, scanners, products, suppliers, params).filter(F.col("rejection_reason").isNull())
     silver = quarantine_timestamps(correct_clock_drift(flagged, params))
+    return silver.filter((F.col("event_type") == SALE) & ~F.col("ts_quarantined") & F.col("event_timestamp").isNotNull())
+
+
+def daily_totals_stream(stream: DataFrame, scanners: DataFrame, products: DataFrame, suppliers: DataFrame, params: Params = DEFAULTS, delay_hours: float = 72.0) -> DataFrame:
+    """Running daily totals of sales uploaded within ``delay_hours``."""
     lag = F.col("processing_lag_hours")
-    counted = silver.filter(
-        (F.col("event_type") == SALE) & ~F.col("ts_quarantined") & F.col("event_timestamp").isNotNull()
-        & (lag.isNull() | (lag <= delay_hours))
-    )
+    counted = timed_sales(stream, scanners, products, suppliers, params).filter(lag.isNull() | (lag <= delay_hours))
     return counted.groupBy(F.to_date("event_timestamp").alias("event_date")).agg(
         F.count(F.lit(1)).alias("sales_rows"), F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold")
     )
@@ -170,3 +176,59 @@ def latest_totals(spark: SparkSession, updates: str) -> DataFrame:
     return u.groupBy("event_date").agg(
         F.max_by(F.struct("sales_rows", "units_sold"), F.col("batch_id")).alias("t")
     ).select("event_date", "t.sales_rows", "t.units_sold")
+
+
+def _daily(rows: DataFrame, *keys: str) -> DataFrame:
+    units = F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint")
+    return rows.groupBy("event_date", *keys).agg(F.count(F.lit(1)).alias("sales_rows"), units.alias("units_sold"))
+
+
+def run_closed_days_stream(
+    spark: SparkSession, feed_folder: str, scanners: DataFrame, products: DataFrame, suppliers: DataFrame,
+    workspace: str, params: Params = DEFAULTS, delay_hours: float = 24.0, max_files: int = MAX_FILES,
+) -> None:
+    """Sort the arriving sales into those in time for their day's report and late ones.
+
+    A day closes ``delay_hours`` after its last midnight, and a sale arrives at its corrected time plus its lag. Each batch
+    adds its daily sums to ``<workspace>/sums`` and its late sales to ``<workspace>/corrections``.
+    """
+    day = F.to_date("event_timestamp")
+    left = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.date_add(day, 1).cast("timestamp_ntz")) + F.lit(delay_hours * 3.6e9)
+    in_time = F.coalesce("processing_lag_hours", F.lit(0.0)) * 3.6e9 <= left  # NaN is larger than any number
+    sales = timed_sales(read_event_stream(spark, feed_folder, max_files), scanners, products, suppliers, params)
+    sales = sales.withColumns({"event_date": day, "in_time": in_time})
+    late = ["event_id", "node_id", "product_id", "event_date", "event_timestamp", "processing_lag_hours", "units_sold"]
+    outputs = {
+        "sums": (os.path.join(workspace, "sums"), lambda b: _daily(b, "in_time")),
+        "corrections": (os.path.join(workspace, "corrections"), lambda b: b.filter(~F.col("in_time")).select(*late)),
+    }
+    q = (
+        sales.writeStream.foreachBatch(_batch_writer(outputs))
+        .option("checkpointLocation", os.path.join(workspace, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def close_days(spark: SparkSession, workspace: str, before: dt.date = dt.date.max) -> None:
+    """Give out the figures of all days before ``before`` that were not given out yet, in ``<workspace>/closed``.
+
+    Hold a day back for as long as files with its sales may be under way: its figures never change afterwards, and whatever
+    comes in for it is late. Every day is one row, so a run that stopped halfway can be repeated.
+    """
+    path = os.path.join(workspace, "closed")
+    spark.createDataFrame([], CLOSED_DAYS).write.mode("ignore").parquet(path)
+    given = spark.read.schema(CLOSED_DAYS).parquet(path).select("event_date")
+    in_time = [F.sum(F.when(F.col("in_time"), F.col(c)).otherwise(0)) for c in ("sales_rows", "units_sold")]
+    days = spark.read.parquet(os.path.join(workspace, "sums")).filter(F.col("event_date") < F.lit(before)).groupBy("event_date")
+    days = days.agg(in_time[0].alias("closed_rows"), in_time[1].alias("closed_units"))
+    days.join(given, "event_date", "left_anti").write.mode("append").parquet(path)
+
+
+def closed_days(spark: SparkSession, workspace: str) -> DataFrame:
+    """The closed days as they were given out, with the late sales that came in for them so far."""
+    closed = spark.read.schema(CLOSED_DAYS).parquet(os.path.join(workspace, "closed"))
+    totals = spark.read.parquet(os.path.join(workspace, "sums")).groupBy("event_date").agg(F.sum("sales_rows").alias("rows"), F.sum("units_sold").alias("units"))
+    late = [(F.col("rows") - F.col("closed_rows")).alias("late_rows"), (F.col("units") - F.col("closed_units")).alias("late_units")]
+    return closed.join(totals, "event_date").select("event_date", "closed_rows", "closed_units", *late)
