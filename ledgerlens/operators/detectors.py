@@ -239,7 +239,7 @@ def unmatched_transfers(silver: DataFrame, dispatches: DataFrame, window_hours:
     ).filter(F.col("_kind") == 1)
     lo = F.col("event_timestamp") - F.make_dt_interval(F.lit(0), F.lit(window_hours))
     matched = false_if_null(
-        F.col("source_node").isNotNull() & F.col("product_id").isNotNull() & (F.col("_last_at") >= lo)
+        F.col("node_id").isNotNull() & F.col("source_node").isNotNull() & F.col("product_id").isNotNull() & (F.col("_last_at") >= lo)
     )
     return looked.filter(~matched).select(
         "event_id", "node_id", "source_node", "product_id", "event_timestamp", "units_transferred"

@@ -65,6 +65,18 @@ def _silver_table(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
     return _silver(t, params) if t.layers else _written(t.spark, _silver(t, params), "silver")
 
 
+def _movements(t: SourceTables, params: Params = DEFAULTS) -> DataFrame:
+    """Silver without its flags, for jobs that follow stock. They cost most of silver, so only the rest is built and written."""
+    from ledgerlens.operators.repaired import EVENT_COLUMNS
+
+    if t.layers:
+        return _silver(t, params).select(*EVENT_COLUMNS)
+    kept = _kept_with_cohorts(t, params)
+    flagged = kept.withColumns({**ef.clock_flag_exprs(params), **ef.lag_flag_exprs(params)})
+    repaired = sv.impute_lag(sv.quarantine_timestamps(sv.correct_clock_drift(flagged, params)), params)
+    return _written(t.spark, repaired.select(*EVENT_COLUMNS), "movements")
+
+
 def _repaired(t: SourceTables, silver: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Repaired events. The outlier threshold needs all sales, so the rows are written before it is taken."""
     from ledgerlens.operators.repaired import cap_and_round, repair_values
@@ -528,7 +540,7 @@ def phantom_replenishment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbound transfers missing from the next stock count."""
     from ledgerlens.operators.detectors import phantom_replenishment
 
-    return phantom_replenishment(_silver_table(_tables(spark, data_dir)))
+    return phantom_replenishment(_movements(_tables(spark, data_dir)))
 
 
 def unmatched_transfers_job(spark: SparkSession, data_dir: str, window_hours: int = 48) -> DataFrame:
@@ -536,7 +548,7 @@ def unmatched_transfers_job(spark: SparkSession, data_dir: str, window_hours: in
     from ledgerlens.operators.detectors import unmatched_transfers
 
     t = _tables(spark, data_dir)
-    return unmatched_transfers(_silver_table(t), t.dispatch_log, window_hours)
+    return unmatched_transfers(_movements(t), t.dispatch_log, window_hours)
 
 
 def sku_succession_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -632,14 +644,14 @@ def stock_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running stock per node and product from signed legs."""
     from ledgerlens.operators.inventory import stock_ledger
 
-    return stock_ledger(_silver_table(_tables(spark, data_dir)))
+    return stock_ledger(_movements(_tables(spark, data_dir)))
 
 
 def stock_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported stock against ledger stock per store, product and day."""
     from ledgerlens.operators.inventory import stock_ledger, stock_reconciliation
 
-    return stock_reconciliation(stock_ledger(_silver_table(_tables(spark, data_dir))))
+    return stock_reconciliation(stock_ledger(_movements(_tables(spark, data_dir))))
 
 
 def worst_missing_stores_job(spark: SparkSession, data_dir: str, top: int = 10, params: Params = DEFAULTS) -> DataFrame:
@@ -655,7 +667,7 @@ def scheduled_snapshots_job(spark: SparkSession, data_dir: str, params: Params =
     from ledgerlens.operators.inventory import scheduled_snapshots, stock_ledger
 
     t = _tables(spark, data_dir)
-    silver = _silver_table(t, params)
+    silver = _movements(t, params)
     ledger = _written(spark, stock_ledger(silver, params, with_opening=True), "ledger")
     return scheduled_snapshots(ledger, t.dim_node, silver, params)
 
