@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import false_if_null
+from ledgerlens.operators.repaired import session_day
 from ledgerlens.params import DEFAULTS, SALE, Params
 
 
@@ -78,3 +79,37 @@ def tax_flag_accuracy(audit: DataFrame) -> DataFrame:
     return counts.withColumns(
         {"precision": F.try_divide("hit", F.col("hit") + F.col("false_alarm")), "recall": F.try_divide("hit", F.col("hit") + F.col("missed"))}
     )
+
+
+def settled_sales(repaired: DataFrame, invoices: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sale once, from its bill where there is one: its store, product, true day, quantity and amount.
+
+    A line with an event id covers all reported sales with that id. A line without one covers one sale of the same store,
+    product and day that is not covered yet: lines by number and sales by event id and units are paired in order. ``basis``
+    tells what a row rests on: ``both``, the ``bill`` alone, or the ``scanner`` alone. Copies of a line count once.
+
+    Reads the repaired events several times, so give it a written table.
+    """
+    spot = ["node_id", "product_id", "sale_date"]
+    day = F.coalesce(session_day(F.col("session_id")), F.to_date("event_timestamp"))
+    sales = repaired.filter(F.col("event_type") == SALE).select("event_id", "node_id", "product_id", day.alias("sale_date"), "units_sold")
+    lines = invoices.dropDuplicates(["invoice_line_id"]).select(
+        "event_id", "invoice_line_id", "node_id", "product_id", F.to_date("billed_at").alias("sale_date"), F.col("units_billed").cast("bigint").alias("units_billed"), "revenue"
+    )
+    named = lines.filter(F.col("event_id").isNotNull())
+    reported = sales.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.max("units_sold").alias("units_sold"), F.lit(True).alias("_sold"))
+    by_id = named.join(reported, "event_id", "left")
+
+    place = F.row_number()
+    open_lines = lines.filter(F.col("event_id").isNull()).drop("event_id").withColumn("_n", place.over(Window.partitionBy(*spot).orderBy("invoice_line_id")))
+    uncovered = sales.join(named.select("event_id").distinct(), "event_id", "left_anti")
+    uncovered = uncovered.withColumns({"_n": place.over(Window.partitionBy(*spot).orderBy("event_id", "units_sold")), "_sold": F.lit(True)})
+    # Equal NULLs share a window but meet in no join, so a sale without a store or a day stays alone.
+    by_spot = open_lines.join(uncovered, [*spot, "_n"], "full").drop("_n")
+
+    units = F.coalesce("units_billed", "units_sold")
+    basis = F.when(F.col("invoice_line_id").isNull(), "scanner").when(F.col("_sold"), "both").otherwise("bill")
+    priced = by_id.unionByName(by_spot).join(products.select("product_id", "base_price").dropDuplicates(["product_id"]), "product_id", "left")
+    return priced.select(
+        "event_id", "invoice_line_id", *spot, units.alias("units"), F.coalesce("revenue", units * F.col("base_price")).alias("revenue"), basis.alias("basis")
+    )

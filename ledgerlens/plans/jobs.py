@@ -895,6 +895,31 @@ def clock_repaired_events_job(spark: SparkSession, data_dir: str, params: Params
     return spark.read.parquet(layer_write(rows, root or _layer_root(spark), "silver", "clock_repaired_events"))
 
 
+def fault_causes_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The hardware, firmware or supplier feed that each kind of fault is tied to most."""
+    from ledgerlens.operators.causes import fault_causes
+
+    t = _tables(spark, data_dir)
+    return fault_causes(_silver(t, params), t.dim_scanner, co.product_cohorts(t.dim_product, t.dim_supplier))
+
+
+def scanner_fault_forecast_job(spark: SparkSession, data_dir: str, month: str = DEFAULTS.attribution_month, params: Params = DEFAULTS) -> DataFrame:
+    """Scanners by the share of faulty events to expect in a month, learned from the months before."""
+    from ledgerlens.operators.causes import scanner_fault_forecast
+
+    t = _tables(spark, data_dir)
+    return scanner_fault_forecast(_silver(t, params), t.dim_scanner, month)
+
+
+def settled_sales_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
+    """Every sale once, from scanners and bills, written as ``gold/settled_sales``."""
+    from ledgerlens.operators.billing import settled_sales
+
+    t = _tables(spark, data_dir)
+    repaired = _written(spark, _repaired(t, _silver(t, params), params), "settling")
+    return spark.read.parquet(layer_write(settled_sales(repaired, t.sale_invoice, t.dim_product), root or _layer_root(spark), "gold", "settled_sales"))
+
+
 def taxed_sales_audit_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, root: str | None = None) -> DataFrame:
     """The tax flag against the bills, sale by sale; its precision and recall per supplier go to ``gold/tax_flag_accuracy``."""
     from ledgerlens.operators.billing import tax_flag_accuracy, taxed_sales_audit

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from ledgerlens.operators.billing import tax_flag_accuracy, taxed_sales_audit
+from ledgerlens.operators.billing import settled_sales, tax_flag_accuracy, taxed_sales_audit
 from ledgerlens.operators.settlement import first_dispatches, settle_transfers
 from ledgerlens.params import SALE
 
@@ -75,3 +75,47 @@ def test_tax_flag_against_the_bills(spark):
     (row,) = tax_flag_accuracy(audit).collect()
     assert (row.supplier_id, row.precision, row.recall) == ("SUP", 0.5, 0.5)
     assert [tuple(r) for r in tax_flag_accuracy(audit.filter("verdict = 'unbilled'")).select("precision", "recall").collect()] == [(None, None)]
+
+
+def plain_settled(sales, lines, prices):
+    """Lines with an event id first, then the others in order, each taking the first sale that is left."""
+    lines, rows, covered = sorted(set(lines), key=lambda n: n[0]), [], set()
+
+    def row(event_id, line, spot, units, revenue, basis):
+        price = prices.get(spot[1])
+        rows.append((event_id, line, *spot, units, revenue if revenue is not None else None if None in (units, price) else units * price, basis))
+
+    for n, event_id, *spot, units, revenue in lines:
+        if event_id is not None:
+            own = [i for i, s in enumerate(sales) if s[0] == event_id]
+            covered |= set(own)
+            sold = [sales[i][4] for i in own if sales[i][4] is not None]
+            row(event_id, n, spot, units if units is not None else max(sold, default=None), revenue, "both" if own else "bill")
+    for n, event_id, *spot, units, revenue in lines:
+        if event_id is None:
+            own = [i for i, s in enumerate(sales) if i not in covered and list(s[1:4]) == spot]
+            first = min(own, key=lambda i: ((sales[i][0] is not None, sales[i][0]), (sales[i][4] is not None, sales[i][4])), default=None)
+            covered |= {first}
+            sale = sales[first] if own else (None,) * 5
+            row(sale[0], n, spot, units if units is not None else sale[4], revenue, "both" if own else "bill")
+    for i, (event_id, *spot, units) in enumerate(sales):
+        if i not in covered:
+            row(event_id, None, spot, units, None, "scanner")
+    return rows
+
+
+def test_settled_sales_equal_a_plain_loop(spark):
+    rng = random.Random(4)
+    days = [DAY, DAY + dt.timedelta(1)]
+    sales = [(rng.choice([None, *(f"E{i:02}" for i in range(60))]), rng.choice(["A", "B", None]), rng.choice("PQ"), rng.choice(days), rng.choice([None, 1, 2, 3])) for _ in range(90)]
+    lines = [(n, rng.choice([None, None, f"E{rng.randrange(90):02}"]), rng.choice("AB"), rng.choice("PQ"), rng.choice(days), rng.choice([None, 0, 4]), rng.choice([None, 2.5])) for n in range(80)]
+    noon = dt.time(12)
+    # The clock is a day late: the session tells the day.
+    rows = [(SALE, e, n, p, f"SES_{n}_{d:%Y%m%d}_POS", dt.datetime.combine(d + dt.timedelta(1), noon), u) for e, n, p, d, u in sales]
+    events = spark.createDataFrame(rows, "event_type string, event_id string, node_id string, product_id string, session_id string, event_timestamp timestamp_ntz, units_sold bigint")
+    bills = [(n, e, s, p, dt.datetime.combine(d, noon), u, r) for n, e, s, p, d, u, r in lines]
+    bills = spark.createDataFrame(bills + bills[:9], "invoice_line_id bigint, event_id string, node_id string, product_id string, billed_at timestamp_ntz, units_billed int, revenue double")
+    products = spark.createDataFrame([("P", 1.5)], "product_id string, base_price double")
+    found = [tuple(r) for r in settled_sales(events, bills, products).collect()]
+    want = plain_settled(sales, lines, {"P": 1.5})
+    assert sorted(map(str, found)) == sorted(map(str, want)) and {r[-1] for r in want} == {"both", "bill", "scanner"}
