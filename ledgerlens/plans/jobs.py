@@ -876,6 +876,30 @@ def layered_run_job(spark: SparkSession, data_dir: str, root: str | None = None,
     return LayeredRun(spark, data_dir, root or _layer_root(spark)).run(layers)
 
 
+def incremental_run_job(spark: SparkSession, data_dir: str, root: str | None = None, params: Params = DEFAULTS) -> DataFrame:
+    """Load the feed month by month into bronze and silver; rows read, rejected, kept and flagged after each batch.
+
+    Name a ``root`` to continue an earlier run there: batches that it has are left as they are. Without one, every run
+    starts a new folder in the warehouse.
+    """
+    import uuid
+
+    from ledgerlens.plans.incremental import IncrementalLayers, delivery_month
+    from ledgerlens.session import checkpoint_dir
+
+    t = _tables(spark, data_dir)
+    feed = t.scan_events.withColumn("batch", delivery_month(F.col("session_id")))
+    months = sorted(r.batch for r in feed.select("batch").distinct().collect())  # one row a month
+    deliveries = f"{checkpoint_dir(spark)}/deliveries-{uuid.uuid4().hex[:12]}"
+    feed.write.partitionBy("batch").parquet(deliveries)
+    layers = IncrementalLayers(spark, root or f"{_layer_root(spark)}/batches-{uuid.uuid4().hex[:12]}", t.dim_scanner, t.dim_product, t.dim_supplier, params)
+    for month in months:
+        layers.load(month, spark.read.schema(t.scan_events.schema).parquet(f"{deliveries}/batch={month}"))
+    if months:
+        layers.publish()
+    return layers.summary()
+
+
 def scanner_clock_offsets_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """How far each scanner's clock was off on each day, and how sure that is."""
     from ledgerlens.operators.clocks import scanner_clock_offsets
