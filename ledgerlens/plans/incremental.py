@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.windows import group_key
 from ledgerlens.operators.event_flags import EVENT_FLAGS, ROW_LOCAL_FLAGS, duplicate_flags, flag_rollup, gst_drift, row_local_flags
@@ -27,6 +28,7 @@ from ledgerlens.params import DEFAULTS, Params
 from ledgerlens.plans.bronze import BRONZE_COLUMNS, REJECT_COLUMNS, with_cohorts
 from ledgerlens.plans.silver import silver_events
 from ledgerlens.sources.commits import CommitLog
+from ledgerlens.sources.schemas import DECLARED
 from ledgerlens.sources.tables import layer_write
 
 PAIR_FLAGS = ["flag_exact_duplicate", "flag_near_duplicate"]
@@ -68,10 +70,19 @@ class IncrementalLayers:
     def _parts(self) -> list[str]:
         return [entry["part"] for entry in self.batches()]
 
+    def _stored_schema(self) -> T.StructType:
+        """Stated, because a batch whose rows are all rejected leaves no file to take it from."""
+        schema = typed_events(self.spark.createDataFrame([], DECLARED["scan_events"])).schema
+        for name in [*ROW_LOCAL_FLAGS, *PAIR_FLAGS, "prod_sftp_xml"]:
+            schema = schema.add(name, "boolean")
+        schema = schema.add("ingested_at", "timestamp").add("source_file", "string").add("row_hash", "string")
+        address = T.StructType().add("part", "string").add("row", "long")
+        return schema.add("replaces", address).add("row", "long").add("part", "string").add("month", "string")
+
     def _rows(self, parts: list[str]) -> DataFrame:
         """Stored rows that no later row replaces."""
         folder = f"{self.root}/rows"
-        rows = self.spark.read.option("basePath", folder).parquet(*[f"{folder}/part={part}" for part in parts])
+        rows = self.spark.read.schema(self._stored_schema()).option("basePath", folder).parquet(*[f"{folder}/part={part}" for part in parts])
         replaced = rows.where(F.col("replaces").isNotNull()).select("replaces.*")
         return rows.drop("replaces").join(replaced, ADDRESS, "left_anti")
 

@@ -65,6 +65,15 @@ def test_a_stopped_load_changes_nothing_and_can_be_repeated(spark, tmp_path, mon
     assert again == layers.batches()[0] and len(layers.batches()) == 2
 
 
+def test_a_first_batch_without_a_good_row(spark, tmp_path):
+    t = SourceTables(spark, os.path.join(data_root(), "odd"))
+    layers = IncrementalLayers(spark, str(tmp_path), t.dim_scanner, t.dim_product, t.dim_supplier)
+    bad = t.scan_events.limit(5).selectExpr("* except (node_id)", "'made-up node' as node_id")
+    entry = layers.load("bad", bad.select(t.scan_events.columns))
+    assert (entry["input_rows"], entry["rejected_rows"], entry["bronze_rows"], entry["flagged_rows"]) == (5, 5, 0, 0)
+    assert layers.load("good", t.scan_events.where("node_id like 'DS%'").limit(7))["bronze_rows"] == 7 == layers.silver().count()
+
+
 def test_monthly_run_continues_where_it_was(spark, tmp_path):
     data_dir = os.path.join(data_root(), "odd")
     first = jobs.incremental_run_job(spark, data_dir, str(tmp_path)).collect()
