@@ -11,10 +11,9 @@ a half and have equal or adjacent lengths. Crowded groups are cut into parts, an
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,6 @@ from ledgerlens.llm.batches import starts, whole_groups
 from ledgerlens.llm.storage import saved
 
 LETTERS = "A-Za-zÀ-ÿ"
-_LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 CELL = ["length", "side", "half", "low", "high"]
 
 
@@ -44,23 +42,13 @@ def count_words(docs: DataFrame, params: SpellingParams = SpellingParams()) -> D
 
     A word is a run of Latin letters (code points C0 to FF included), as long as it goes. Null texts have none.
     """
-    runs, other = re.compile(f"[{LETTERS}]{{{params.shortest},}}"), re.compile(f"[^{LETTERS}]")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: Counter[str] = Counter()
-            for text in batch["text"]:
-                at = 0
-                while text and at < len(text):
-                    cut = other.search(text, at + params.piece_chars)
-                    end = cut.start() if cut else len(text)
-                    found.update(runs.findall(text, at, end))
-                    at = end
-            words = pd.Series([w.translate(_LOWER) for w in found], dtype=object)
-            yield pd.DataFrame({"word": words, "n": list(found.values())})
-
-    counted = docs.select("text").mapInPandas(count, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= params.rarest)
+    # A piece ends where its last word ends.
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{params.piece_chars}}}+[{LETTERS}]*+"), F.lit(0))
+    pieces = F.when(F.length("text") > params.piece_chars, pieces).otherwise(F.array("text"))
+    words = F.regexp_extract_all("piece", F.lit(f"[{LETTERS}]{{{params.shortest},}}+"), F.lit(0))
+    found = docs.select(F.explode(pieces).alias("piece")).select(F.explode(words).alias("word"))
+    lower = F.when(F.col("word").rlike("[A-Z]"), F.translate("word", ascii_uppercase, ascii_lowercase)).otherwise(F.col("word"))
+    return found.groupBy(lower.alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= params.rarest)
 
 
 def _half(length: Column, side: str) -> Column:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerlens.llm.spelling import SpellingParams, one_edit, spelling_variants
+from ledgerlens.llm.spelling import SpellingParams, count_words, one_edit, spelling_variants
 
 SCHEMA = "doc_id long, text string"
 
@@ -67,5 +67,11 @@ def test_variants_equal_those_of_all_edits(spark, params):
     assert any(r[2] != (r[1] or r[0]) for r in want), "some chain has two steps"
 
 
+def test_counting_words_starts_no_python_worker(spark, capsys):
+    count_words(spark.createDataFrame([(1, "wording")], SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Pandas" not in plan and "EvalPython" not in plan
+
+
 def test_empty_table(spark):
     assert spelling_variants(spark.createDataFrame([], SCHEMA)).collect() == []
