@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.event_flags import ROW_LOCAL_FLAGS
 from ledgerlens.plans import jobs
 from ledgerlens.plans.silver import correct_clock_drift, quarantine_timestamps
+from ledgerlens.sources.schemas import SCAN_EVENTS
 from ledgerlens.sources.tables import SourceTables
 from ledgerlens.streaming import jobs as st
 from tests.conftest import data_root, normalize
@@ -93,3 +94,15 @@ def test_daily_totals_stream_equals_batch(spark, tmp_path, dataset):
         F.count(F.lit(1)).alias("sales_rows"), F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold")
     )
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_dedupe_state_is_on_disk_and_settings_come_back(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    feed = tmp_path / "feed"
+    row = {"event_id": "e", "event_type": "customer_fulfillment", "node_id": "DS_1", "device_id": "d", "session_id": "s"}
+    spark.createDataFrame([row, row], SCAN_EVENTS).coalesce(1).write.parquet(str(feed))
+    sink = st.run_dedupe_stream(spark, str(feed), str(tmp_path / "ws"))
+    assert spark.read.parquet(sink).count() == 1
+    assert list((tmp_path / "ws" / "checkpoint" / "state").rglob("*.changelog"))
+    assert spark.conf.get(provider) == before
