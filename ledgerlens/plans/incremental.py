@@ -24,7 +24,7 @@ from ledgerlens.functions.windows import group_key
 from ledgerlens.operators.event_flags import EVENT_FLAGS, ROW_LOCAL_FLAGS, duplicate_flags, flag_rollup, gst_drift, row_local_flags
 from ledgerlens.operators.repaired import session_day
 from ledgerlens.operators.typing import TYPED_COLUMNS, run_time_literal, split_rejects, stamp_lineage, typed_events
-from ledgerlens.params import DEFAULTS, Params
+from ledgerlens.params import DEFAULTS, SALE, Params
 from ledgerlens.plans.bronze import BRONZE_COLUMNS, REJECT_COLUMNS, with_cohorts
 from ledgerlens.plans.silver import silver_events
 from ledgerlens.sources.commits import CommitLog
@@ -37,6 +37,7 @@ ADDRESS = ["part", "row"]
 BATCH_COLUMNS = "batch string, input_rows bigint, rejected_rows bigint, bronze_rows bigint, flagged_rows bigint"
 HOUR_US = 3_600_000_000
 UNTIMED = "none"
+FEW = 1_000_000  # addresses that are sent to every task
 
 
 def _hour() -> Column:
@@ -67,9 +68,6 @@ class IncrementalLayers:
         """What each loaded batch brought, oldest first."""
         return self._log.entries()
 
-    def _parts(self) -> list[str]:
-        return [entry["part"] for entry in self.batches()]
-
     def _stored_schema(self) -> T.StructType:
         """Stated, because a batch whose rows are all rejected leaves no file to take it from."""
         schema = typed_events(self.spark.createDataFrame([], DECLARED["scan_events"])).schema
@@ -79,30 +77,45 @@ class IncrementalLayers:
         address = T.StructType().add("part", "string").add("row", "long")
         return schema.add("replaces", address).add("row", "long").add("part", "string").add("month", "string")
 
-    def _rows(self, parts: list[str]) -> DataFrame:
-        """Stored rows that no later row replaces."""
+    def _stored(self, entries: list[dict]) -> DataFrame:
         folder = f"{self.root}/rows"
-        rows = self.spark.read.schema(self._stored_schema()).option("basePath", folder).parquet(*[f"{folder}/part={part}" for part in parts])
-        replaced = rows.where(F.col("replaces").isNotNull()).select("replaces.*")
-        return rows.drop("replaces").join(replaced, ADDRESS, "left_anti")
+        return self.spark.read.schema(self._stored_schema()).option("basePath", folder).parquet(*[f"{folder}/part={e['part']}" for e in entries])
 
-    def _bronze(self, parts: list[str]) -> DataFrame:
-        rows = gst_drift(self._rows(parts), self.params).withColumn("flag_out_of_order", F.lit(False))
-        return flag_rollup(rows, EVENT_FLAGS).select(*BRONZE_COLUMNS)
+    def _rows(self, entries: list[dict]) -> DataFrame:
+        """Stored rows that no later row replaces.
+
+        Commits tell how many rows each batch replaced. If they are few, the other rows need no shuffle to leave them out.
+        """
+        rows = self._stored(entries).drop("replaces")
+        replacing = [e for e in entries if e.get("replaced_rows") != 0]
+        if not replacing:
+            return rows
+        replaced = self._stored(replacing).where(F.col("replaces").isNotNull()).select("replaces.*")
+        few = sum(e.get("replaced_rows", FEW + 1) for e in replacing) <= FEW
+        return rows.join(F.broadcast(replaced) if few else replaced, ADDRESS, "left_anti")
+
+    def _counts(self, entries: list[dict]) -> tuple[int, int]:
+        """Rows and flagged rows of bronze. Only sales that the tax flag can hit are brought together for their medians."""
+        flagged = F.greatest(*ROW_LOCAL_FLAGS, *PAIR_FLAGS).alias("_flagged")
+        rows = self._rows(entries).select("node_id", "product_id", "event_type", "units_sold", "prod_sftp_xml", flagged)
+        total, known = rows.agg(F.count(F.lit(1)), F.count_if("_flagged")).first()
+        taxed = gst_drift(rows.where((F.col("event_type") == SALE) & F.col("prod_sftp_xml")), self.params)
+        return total, known + taxed.where(F.col("flag_gst_drift") & ~F.col("_flagged")).count()
 
     def events(self) -> DataFrame:
         """Bronze events of all loaded batches."""
-        return self._bronze(self._parts())
+        rows = gst_drift(self._rows(self.batches()), self.params).withColumn("flag_out_of_order", F.lit(False))
+        return flag_rollup(rows, EVENT_FLAGS).select(*BRONZE_COLUMNS)
 
     def rejected(self) -> DataFrame:
         """Rejected events of all loaded batches."""
-        return self.spark.read.parquet(*[f"{self.root}/rejected/{part}" for part in self._parts()])
+        return self.spark.read.parquet(*[f"{self.root}/rejected/{entry['part']}" for entry in self.batches()])
 
     def silver(self) -> DataFrame:
         """Silver events of all loaded batches."""
         return silver_events(self.events(), self.params)
 
-    def _judged_again(self, fresh: DataFrame, parts: list[str]) -> DataFrame:
+    def _judged_again(self, fresh: DataFrame, loaded: list[dict]) -> DataFrame:
         """Earlier rows in the hours of ``fresh`` and one hour around, with their address in ``replaces``.
 
         ``_settled`` tells rows whose neighbours are all present from those that are only here as neighbours.
@@ -114,7 +127,7 @@ class IncrementalLayers:
         months = [r[0] for r in fresh.select(F.explode(F.array(_month(at - hour), _month(at), _month(at + hour)))).distinct().collect()]
         around = F.explode(F.array(*[F.struct((_hour() + k).alias("_hour"), F.lit(k >= 0).alias("settled")) for k in (-1, 0, 1)]))
         touched = fresh.select(key, around.alias("near")).groupBy("_key", F.col("near._hour").alias("_hour")).agg(F.max("near.settled").alias("_settled"))
-        old = self._rows(parts).where(F.col("month").isin(months)).withColumns({"_key": key, "_hour": _hour()})
+        old = self._rows(loaded).where(F.col("month").isin(months)).withColumns({"_key": key, "_hour": _hour()})
         was = F.struct(*PAIR_FLAGS).alias("_was")
         return old.join(touched, ["_key", "_hour"]).select(*STORED, F.struct(*ADDRESS).alias("replaces"), was, "_settled").drop(*PAIR_FLAGS)
 
@@ -127,7 +140,7 @@ class IncrementalLayers:
         if known := [entry for entry in loaded if entry["batch"] == batch]:
             return known[0]
         run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        part, parts = f"load-{uuid.uuid4().hex}", [entry["part"] for entry in loaded]
+        part = f"load-{uuid.uuid4().hex}"
 
         kept, rejected = split_rejects(typed_events(raw))
         stamps = {"ingested_at": run_time_literal(run_ts), "source_file": F.lit(source)}
@@ -136,8 +149,8 @@ class IncrementalLayers:
         fresh = stamp_lineage(row_local_flags(with_cohorts(kept, *self._masters, self.params), self.params), source, run_ts)
         fresh = fresh.select(*[c for c in STORED if c not in PAIR_FLAGS])
         rows = fresh.withColumn("_settled", F.lit(True))
-        if parts:
-            rows = rows.unionByName(self._judged_again(fresh, parts), allowMissingColumns=True)
+        if loaded:
+            rows = rows.unionByName(self._judged_again(fresh, loaded), allowMissingColumns=True)
         else:
             nothing = F.lit(None)
             rows = rows.withColumns({"replaces": nothing.cast("struct<part:string,row:bigint>"), "_was": nothing.cast("struct<e:boolean,n:boolean>")})
@@ -147,11 +160,11 @@ class IncrementalLayers:
         out = judged.where(F.col("_settled") & news).select(*STORED, "replaces").withColumns(address)
         out.write.partitionBy("month").parquet(f"{self.root}/rows/part={part}")
 
-        bronze = self._bronze([*parts, part]).agg(F.count(F.lit(1)), F.count_if("any_flag")).first()
         entry = {
             "batch": batch, "part": part, "input_rows": raw.count(), "rejected_rows": self.spark.read.parquet(f"{self.root}/rejected/{part}").count(),
-            "bronze_rows": bronze[0], "flagged_rows": bronze[1],
+            "replaced_rows": self._stored([{"part": part}]).where(F.col("replaces").isNotNull()).count(),
         }
+        entry["bronze_rows"], entry["flagged_rows"] = self._counts([*loaded, entry])
         self._log.add(entry)
         return entry
 

@@ -10,6 +10,7 @@ from ledgerlens.plans.bronze import bronze_ingest
 from ledgerlens.plans.incremental import IncrementalLayers
 from ledgerlens.plans.silver import silver_events
 from ledgerlens.sources.commits import CommitLog
+from ledgerlens.sources.schemas import DECLARED
 from ledgerlens.sources.tables import SourceTables
 from tests.conftest import data_root, normalize
 
@@ -83,3 +84,23 @@ def test_monthly_run_continues_where_it_was(spark, tmp_path):
     assert [r.batch for r in first] == sorted({r.batch for r in first})
     assert jobs.incremental_run_job(spark, data_dir, str(tmp_path)).collect() == first
     assert rows_of(spark.read.parquet(str(tmp_path / "silver" / "events"))) == rows_of(jobs.silver_events_job(spark, data_dir))
+
+
+def test_few_replaced_rows_are_left_out_without_a_shuffle(spark, tmp_path, capsys):
+    masters = [spark.createDataFrame([], DECLARED[name]) for name in ("dim_scanner", "dim_product", "dim_supplier")]
+    layers = IncrementalLayers(spark, str(tmp_path), *masters)
+    row = {"event_id": "made-up", "event_type": "customer_fulfillment", "node_id": "DS_1", "device_id": "d", "session_id": "s"}
+    for batch in ("first", "copy"):
+        layers.load(batch, spark.createDataFrame([row | {"event_timestamp": dt.datetime(2026, 1, 5, 12)}], DECLARED["scan_events"]))
+    assert [entry["replaced_rows"] for entry in layers.batches()] == [0, 1]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # as if the tables were large
+    try:
+        rows = layers._rows(layers.batches())
+        rows.explain()
+        assert rows.count() == 2
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
