@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.plans import jobs
 from ledgerlens.plans.bronze import bronze_ingest
 from ledgerlens.plans.silver import impute_lag
 from ledgerlens.sources.schemas import DECLARED
@@ -42,3 +43,14 @@ def test_flags_of_single_rows_are_not_shuffled(spark, capsys):
         spark.conf.set(fields, before)
     plan = capsys.readouterr().out
     assert "flag_utc_drift" in plan and "flag_utc_drift" not in plan[plan.index("Window [") :]
+
+
+def test_gap_job_writes_silver_only_with_its_gaps(spark, tmp_path, monkeypatch):
+    written, labels = jobs._written, []
+    monkeypatch.setattr(jobs, "_written", lambda spark, df, label: labels.append(label) or written(spark, df, label))
+    rows = {"scan_events": [{"event_id": "e", "event_type": "customer_fulfillment", "node_id": "DS_1", "device_id": "d", "session_id": "s"}]}
+    for name, schema in DECLARED.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    jobs.gap_fill_job(spark, str(tmp_path), root=str(tmp_path / "lake"))
+    assert labels == ["gaps"]
+    assert spark.read.parquet(str(tmp_path / "lake" / "silver" / "events_with_gaps")).count() == 1
