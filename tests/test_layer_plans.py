@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from ledgerlens.operators.event_flags import cross_row_flags
 from ledgerlens.plans import jobs
 from ledgerlens.plans.bronze import bronze_ingest
 from ledgerlens.plans.silver import impute_lag
@@ -54,3 +57,10 @@ def test_gap_job_writes_silver_only_with_its_gaps(spark, tmp_path, monkeypatch):
     jobs.gap_fill_job(spark, str(tmp_path), root=str(tmp_path / "lake"))
     assert labels == ["gaps"]
     assert spark.read.parquet(str(tmp_path / "lake" / "silver" / "events_with_gaps")).count() == 1
+
+
+def test_bronze_does_not_shuffle_events_for_their_medians(spark, large_tables, capsys):
+    events = spark.createDataFrame([], "node_id string, product_id string, event_type string, event_timestamp timestamp_ntz, units_sold bigint, prod_sftp_xml boolean")
+    cross_row_flags(events).explain()
+    plan = capsys.readouterr().out
+    assert "Window [" in plan and "SortMergeJoin" not in plan

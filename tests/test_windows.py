@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.windows import GK, _with_keys, hour_bucket, last_matching, order_rank, previous_row, running_total
-from ledgerlens.operators.event_flags import duplicate_flags
+from ledgerlens.operators.event_flags import cross_row_flags, duplicate_flags, gst_drift
 
 KEYS = ["k"]
 
@@ -58,3 +58,23 @@ def test_a_repeat_is_seen_across_the_end_of_an_hour(spark):
     )
     got = {r.event_id: (r.flag_near_duplicate, r.flag_exact_duplicate) for r in duplicate_flags(events).collect()}
     assert got == {"0": (False, False), "1": (True, False), "2": (False, False), "3": (False, True), "4": (False, True)}
+
+
+@pytest.mark.parametrize("hot_rows", [0, 3, 10_000])
+def test_flags_found_in_one_shuffle_are_those_found_one_by_one(spark, hot_rows):
+    at = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.pmod(F.hash("id"), F.lit(9000)) / 2).cast("decimal(18,6)"))
+    events = spark.range(600).select(
+        F.col("id").cast("string").alias("event_id"),
+        F.when(F.col("id") % 7 > 0, F.concat(F.lit("DS_"), (F.col("id") % 3).cast("string"))).alias("node_id"),
+        F.when(F.col("id") % 11 > 0, F.concat(F.lit("P"), (F.col("id") % 4).cast("string"))).alias("product_id"),
+        F.when(F.col("id") % 5 > 0, "customer_fulfillment").otherwise("snapshot").alias("event_type"),
+        F.when(F.col("id") % 13 > 0, F.lit("2026-01-01 22:30:00").cast("timestamp_ntz") + at).alias("event_timestamp"),
+        F.when(F.col("id") % 17 > 0, F.pmod(F.hash("id", F.lit(1)), F.lit(6))).cast("bigint").alias("units_sold"),
+        (F.col("id") % 4 < 2).alias("prod_sftp_xml"),
+    )
+    events = events.unionByName(events.filter(F.col("event_id").endswith("8")))
+    flags = ["event_id", "flag_exact_duplicate", "flag_near_duplicate", "flag_gst_drift"]
+    one_by_one = duplicate_flags(gst_drift(events)).select(*flags)
+    together = cross_row_flags(events, hot_rows=hot_rows).select(*flags)
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, one_by_one.collect()))
+    assert all(together.filter(flag).count() > 0 for flag in flags[1:])
