@@ -64,3 +64,14 @@ def test_bronze_does_not_shuffle_events_for_their_medians(spark, large_tables, c
     cross_row_flags(events).explain()
     plan = capsys.readouterr().out
     assert "Window [" in plan and "SortMergeJoin" not in plan
+
+
+def test_sales_by_arrival_are_the_only_rows_written(spark, tmp_path, monkeypatch):
+    written, labels = jobs._written, []
+    monkeypatch.setattr(jobs, "_written", lambda spark, df, label: labels.append(label) or written(spark, df, label))
+    event = {"event_id": "e", "node_id": "DS_1", "device_id": "d", "session_id": "s", "event_timestamp": dt.datetime(2026, 1, 2)}
+    rows = {"scan_events": [event | {"event_type": kind} for kind in ("customer_fulfillment", "snapshot")]}
+    for name, schema in DECLARED.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    days = jobs.as_known_at_job(spark, str(tmp_path), root=str(tmp_path / "lake"))
+    assert labels == [] and [(str(r.event_date), r.final_rows) for r in days.collect()] == [("2026-01-02", 1)]
