@@ -233,13 +233,16 @@ def dataset_checks(typed: DataFrame, baseline: int | None = None, params: Params
     delivered = [x for x in SOURCE_COLUMNS if x not in ("units_sold", "processing_lag_hours")] + [
         "units_sold_raw", "processing_lag_hours_raw"
     ]
-    distinct = typed.select(*delivered).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    out = stats.crossJoin(distinct)
+    # Rows can only be equal if their hashes are. So tasks gather hashes, and whole rows only where a hash comes twice.
+    rows = typed.select(F.xxhash64(*delivered).alias("_hash"), *delivered)
+    twice = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select("_hash")
+    copies = rows.join(twice, "_hash", "left_semi").groupBy(*delivered).agg((F.count(F.lit(1)) - 1).alias("_surplus"))
+    out = stats.crossJoin(copies.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).alias("surplus_duplicates")))
     delta = (c("total_rows") - F.lit(baseline)) if baseline is not None else F.lit(None).cast("bigint")
     return out.select(
         "total_rows", "earliest_timestamp", "latest_timestamp", "distinct_nodes", delta.alias("row_delta"),
         "null_stock", "negative_stock", "missing_reasons", "ghost_rows", "poisoned_rows", "future_rows",
-        "extreme_lag_rows", "old_sku_rows", (c("total_rows") - c("_distinct")).alias("surplus_duplicates"),
+        "extreme_lag_rows", "old_sku_rows", "surplus_duplicates",
     )
 
 

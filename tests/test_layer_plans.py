@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from ledgerlens.operators.event_flags import cross_row_flags
+from ledgerlens.operators.profiles import dataset_checks
+from ledgerlens.operators.typing import typed_events
 from ledgerlens.plans import jobs
 from ledgerlens.plans.bronze import bronze_ingest
 from ledgerlens.plans.silver import impute_lag
@@ -75,3 +77,12 @@ def test_sales_by_arrival_are_the_only_rows_written(spark, tmp_path, monkeypatch
         spark.createDataFrame(rows.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     days = jobs.as_known_at_job(spark, str(tmp_path), root=str(tmp_path / "lake"))
     assert labels == [] and [(str(r.event_date), r.final_rows) for r in days.collect()] == [("2026-01-02", 1)]
+
+
+def test_health_counts_gather_hashes_not_rows(spark, capsys):
+    rows = [("e", 1), ("e", 1), ("e", 1), ("f", None), ("f", None), ("g", 2)]
+    events = [{"event_id": i, "units_rto": n, "event_type": "snapshot", "device_id": "d", "session_id": "s"} for i, n in rows]
+    checks = dataset_checks(typed_events(spark.createDataFrame(events, DECLARED["scan_events"])))
+    assert checks.first().surplus_duplicates == 3
+    checks.explain()
+    assert "keys=[_hash" in capsys.readouterr().out
