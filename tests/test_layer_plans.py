@@ -13,6 +13,7 @@ from ledgerlens.plans import jobs
 from ledgerlens.plans.bronze import bronze_ingest
 from ledgerlens.plans.silver import impute_lag
 from ledgerlens.sources.schemas import DECLARED
+from ledgerlens.sources.tables import SourceTables
 
 
 @pytest.fixture
@@ -86,3 +87,19 @@ def test_health_counts_gather_hashes_not_rows(spark, capsys):
     assert checks.first().surplus_duplicates == 3
     checks.explain()
     assert "keys=[_hash" in capsys.readouterr().out
+
+
+def test_repairs_shuffle_no_rows_for_duplicates(spark, tmp_path, capsys):
+    event = {"event_id": "e", "node_id": "DS_1", "device_id": "d", "session_id": "s", "product_id": "P", "event_timestamp": dt.datetime(2026, 1, 2)}
+    rows = {
+        "scan_events": [event | {"event_type": "customer_fulfillment", "units_sold": n} for n in ("2", "2", "9")] + [event | {"event_type": "snapshot"}],
+        "dim_product": [{"product_id": "P", "supplier_id": "S"}], "dim_supplier": [{"supplier_id": "S", "edi_format": "sftp_xml"}],
+    }
+    for name, schema in DECLARED.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    events = jobs._repairable(SourceTables(spark, str(tmp_path)))
+    assert sorted((r.event_type, r.units_sold or 0, r.flag_gst_drift) for r in events.collect()) == [
+        ("customer_fulfillment", 2, False), ("customer_fulfillment", 2, False), ("customer_fulfillment", 9, True), ("snapshot", 0, False)
+    ]
+    events.explain()
+    assert "Window" not in capsys.readouterr().out
