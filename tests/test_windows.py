@@ -78,3 +78,13 @@ def test_flags_found_in_one_shuffle_are_those_found_one_by_one(spark, hot_rows):
     together = cross_row_flags(events, hot_rows=hot_rows).select(*flags)
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, one_by_one.collect()))
     assert all(together.filter(flag).count() > 0 for flag in flags[1:])
+
+
+def test_duplicates_and_repeats_sort_by_the_hour_first(spark):
+    from ledgerlens.operators.repaired import EVENT_COLUMNS, drop_repeats
+
+    event = ", ".join(f"{c} {'timestamp_ntz' if c == 'event_timestamp' else 'string'}" for c in EVENT_COLUMNS)
+    events = spark.createDataFrame([], event)
+    for found, hour in ((duplicate_flags(events), "_sb"), (drop_repeats(events), "_hour")):
+        sorts = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [" in line]
+        assert sorts and all(f"Sort [{hour}#" in line for line in sorts)
