@@ -232,3 +232,18 @@ def test_faults_take_the_rows_that_they_should(tables, clean, spark):
     ev = clean.select(*fl.RAW_EVENT_COLUMNS).withColumns({"units_sold": F.lit("0"), "units_transferred": F.lit(0).cast("bigint"), "units_rto": F.lit(0).cast("bigint")})
     ev = fl._with_context(ev.withColumn("_uid", fl.row_key(fl.RAW_EVENT_COLUMNS)), tables.dim_scanner, tables.dim_product, tables.dim_supplier, tables.dim_node, fl.DEFAULTS)
     assert {r["fault"] for r in fl._count_candidates(ev, plan).select("fault").distinct().collect()} == {"uom_mismatch", "fat_finger"}
+
+
+def test_rows_are_picked_below_a_limit_as_by_their_pick_values(spark):
+    limits = [0, 1, 2**20, 2**28, 2**31, 2**32 - 1, 2**32]
+    key = F.col("id").cast("string")
+    below = [fl.picked_below(42, "lag_smear", key, n).alias(str(n)) for n in limits]
+    rows = spark.range(500).select(fl.pick_value(42, "lag_smear", key).alias("h"), *below).collect()
+    assert all(row[str(n)] == (row["h"] < n) for row in rows for n in limits)
+
+
+def test_the_corrupted_events_are_written_once(tables, tmp_path, monkeypatch):
+    written, labels = jobs._written, []
+    monkeypatch.setattr(jobs, "_written", lambda spark, df, label: labels.append(label) or written(spark, df, label))
+    report, delivered = jobs._fault_run(tables, work_dir=str(tmp_path / "work"), root=str(tmp_path / "lake"))
+    assert labels == ["bronze"] and report.count() == 25 and delivered.count() > 0
