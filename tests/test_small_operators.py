@@ -49,3 +49,14 @@ def test_cluster_conf_sizes_partitions_from_the_input():
     assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 * 1024 * 1024))
     assert cluster_conf(10**6)["spark.sql.shuffle.partitions"] == "200"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_sessions_over_several_days_are_dealt_out_by_rows(spark):
+    from ledgerlens.operators.detectors import session_date_span
+
+    at = "timestamp_ntz'2026-01-01 23:00:00' + make_dt_interval(0, cast(id % 3 as int))"
+    events = spark.range(600).selectExpr("concat('s', id div 3) session_id", f"if(id < 300, {at}, timestamp_ntz'2026-01-05 10:00:00') event_timestamp")
+    found = session_date_span(events, task_rows=20)
+    assert "hashpartitioning(session_id" in found._jdf.queryExecution().toString() and found.rdd.getNumPartitions() == 30
+    assert {(r.date_count, str(r.first_date), str(r.last_date), r.events) for r in found.collect()} == {(2, "2026-01-01", "2026-01-02", 3)}
+    assert found.count() == 100
